@@ -82,19 +82,27 @@ def _byte_at(hexed: Column, pos: Column) -> Column:
     return F.conv(F.substr(hexed, pos * 2 + 1, F.lit(2)), 16, 10).cast("long")
 
 
-def _varint_at(hexed: Column, pos: Column) -> tuple[Column, Column]:
-    """(value, byte length) of the variable-length integer at byte ``pos``;
-    both null when it runs past the data or over 5 bytes."""
-    bytes_ = [_byte_at(hexed, pos + i) for i in range(MAX_VARINT_BYTES)]
+def _with_varint(df: DataFrame, hexed: str, pos: Column, prefix: str) -> DataFrame:
+    """Adds ``<prefix>v`` and ``<prefix>l``: value and byte length of the
+    variable-length integer at byte ``pos``; both null when it runs past the
+    data or over 5 bytes. Bytes, length and value are separate projections
+    (plain columns, not struct fields) so the optimizer never re-expands one
+    inside another."""
+    names = [f"{prefix}b{i}" for i in range(MAX_VARINT_BYTES)]
+    out = df.withColumns(
+        {name: _byte_at(F.col(hexed), pos + i) for i, name in enumerate(names)}
+    )
     length = None
-    for i, b in enumerate(bytes_):
-        cond = b < F.lit(0x80)
+    for i, name in enumerate(names):
+        cond = F.col(name) < F.lit(0x80)
         length = F.when(cond, F.lit(i + 1)) if length is None else length.when(cond, F.lit(i + 1))
+    out = out.withColumn(f"{prefix}l", length)
     value = F.lit(0).cast("long")
-    for i, b in enumerate(bytes_):
-        part = F.shiftleft(b.bitwiseAND(F.lit(0x7F)), 7 * i)
-        value = value + F.when(length > i, part).otherwise(F.lit(0).cast("long"))
-    return F.when(length.isNotNull(), value), length
+    for i, name in enumerate(names):
+        part = F.shiftleft(F.col(name).bitwiseAND(F.lit(0x7F)), 7 * i)
+        value = value + F.when(F.col(f"{prefix}l") > i, part).otherwise(F.lit(0).cast("long"))
+    out = out.withColumn(f"{prefix}v", F.when(F.col(f"{prefix}l").isNotNull(), value))
+    return out.drop(*names)
 
 
 def decode_record(
@@ -108,44 +116,51 @@ def decode_record(
 
     Adds ``<prefix><field>`` columns and ``<prefix>ok``, which is true only when
     the body is exactly one record of that schema using every byte. ``when``
-    limits decoding to the rows it holds for (others get nulls). Each step is its
-    own projection so that positions are computed once, not re-expanded.
+    limits decoding to the rows it holds for (others get nulls). Positions move
+    from field to field through plain columns, one projection per step.
     """
     guard = F.lit(True) if when is None else when
     hx, n, pos, ok = f"{prefix}_hex", f"{prefix}_n", f"{prefix}_pos", f"{prefix}ok"
-    out = df.withColumn(hx, F.when(guard, F.hex(F.col(value)))).withColumn(
-        n, F.octet_length(F.col(value)).cast("long")
+    out = df.withColumns(
+        {hx: F.when(guard, F.hex(F.col(value))), n: F.octet_length(F.col(value)).cast("long")}
+    )
+    out = out.withColumns(
+        {
+            pos: F.when(F.col(hx).isNotNull(), F.lit(5).cast("long")),
+            ok: F.col(hx).isNotNull(),
+        }
     )
-    out = out.withColumn(pos, F.when(F.col(hx).isNotNull(), F.lit(5).cast("long")))
-    out = out.withColumn(ok, F.col(hx).isNotNull())
     for f in fields:
-        h, p = F.col(hx), F.col(pos)
         name = f"{prefix}{f.name}"
+        br, ln = f"{name}__br_", f"{name}__len_"
+        start, null_next = f"{name}__s", f"{name}__nn"
         if f.nullable:
-            branch, blen = _varint_at(h, p)
-            out = out.withColumn(f"{name}__br", F.struct(branch.alias("v"), blen.alias("l")))
-            br = F.col(f"{name}__br")
-            is_null = br.v == 0
-            is_str = br.v == 2
-            out = out.withColumn(ok, F.col(ok) & F.coalesce(is_null | is_str, F.lit(False)))
-            start = F.when(is_str, p + br.l)
-            null_next = F.when(is_null, p + br.l)
+            out = _with_varint(out, hx, F.col(pos), br)
+            bv, bl = F.col(f"{br}v"), F.col(f"{br}l")
+            out = out.withColumns(
+                {
+                    ok: F.col(ok) & F.coalesce((bv == 0) | (bv == 2), F.lit(False)),
+                    start: F.when(bv == 2, F.col(pos) + bl),
+                    null_next: F.when(bv == 0, F.col(pos) + bl),
+                }
+            )
         else:
-            start = p
-            null_next = F.lit(None).cast("long")
-        lv, ll = _varint_at(h, start)
-        out = out.withColumn(f"{name}__len", F.struct(lv.alias("v"), ll.alias("l"), start.alias("s")))
-        ln = F.col(f"{name}__len")
-        nbytes = F.shiftright(ln.v, 1)
-        data_start = ln.s + ln.l
-        fits = (ln.v.bitwiseAND(F.lit(1)) == 0) & (data_start + nbytes <= F.col(n))
-        string_ok = ln.s.isNull() | F.coalesce(fits, F.lit(False))
-        out = out.withColumn(ok, F.col(ok) & string_ok)
-        text = F.decode(F.unhex(F.substr(h, data_start * 2 + 1, nbytes * 2)), "UTF-8")
-        out = out.withColumn(name, F.when(F.col(ok) & ln.s.isNotNull(), text))
+            out = out.withColumns({start: F.col(pos), null_next: F.lit(None).cast("long")})
+        out = _with_varint(out, hx, F.col(start), ln)
+        lv, ll = F.col(f"{ln}v"), F.col(f"{ln}l")
+        nbytes = F.shiftright(lv, 1)
+        data_start = F.col(start) + ll
+        fits = (lv.bitwiseAND(F.lit(1)) == 0) & (data_start + nbytes <= F.col(n))
         out = out.withColumn(
-            pos, F.when(F.col(ok), F.coalesce(data_start + nbytes, null_next))
+            ok, F.col(ok) & (F.col(start).isNull() | F.coalesce(fits, F.lit(False)))
+        )
+        text = F.decode(F.unhex(F.substr(F.col(hx), data_start * 2 + 1, nbytes * 2)), "UTF-8")
+        out = out.withColumns(
+            {
+                name: F.when(F.col(ok) & F.col(start).isNotNull(), text),
+                pos: F.when(F.col(ok), F.coalesce(data_start + nbytes, F.col(null_next))),
+            }
         )
-        out = out.drop(f"{name}__br", f"{name}__len")
+        out = out.drop(f"{br}v", f"{br}l", f"{ln}v", f"{ln}l", start, null_next)
     out = out.withColumn(ok, F.coalesce(F.col(ok) & (F.col(pos) == F.col(n)), F.lit(False)))
     return out.drop(hx, n, pos)

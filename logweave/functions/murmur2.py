@@ -52,37 +52,54 @@ def murmur2_unsigned(key: Column | str) -> Column:
     """MurmurHash2 of a binary key, as an unsigned 32-bit value.
 
     A string key is hashed by its UTF-8 bytes (``hex`` and ``octet_length`` of a
-    string work on its UTF-8 encoding)."""
+    string work on its UTF-8 encoding). The key is read once into the fold's
+    accumulator, so the expression stays small however the key is computed:
+    the words are mixed in the fold, the tail bytes and the final avalanche in
+    its finishing step."""
     k = F.col(key) if isinstance(key, str) else key
-    hexed = F.hex(k)
     n = F.octet_length(k).cast("long")
+    start = F.struct(
+        _xor(F.lit(SEED).cast("long"), n).bitwiseAND(F.lit(MASK32)).alias("h"),
+        F.hex(k).alias("x"),
+        n.alias("n"),
+    )
     nwords = F.shiftright(n, 2).cast("int")
     indexes = F.when(nwords > 0, F.sequence(F.lit(0), nwords - 1)).otherwise(
         F.array().cast("array<int>")
     )
-    h0 = _xor(F.lit(SEED).cast("long"), n).bitwiseAND(F.lit(MASK32))
 
-    def step(h: Column, i: Column) -> Column:
-        w = _mul(_word(hexed, i))
+    def step(acc: Column, i: Column) -> Column:
+        w = _mul(_word(acc["x"], i))
         w = _mul(_xor(w, F.shiftrightunsigned(w, SHIFT)))
-        return _xor(_mul(h), w)
-
-    h = F.aggregate(indexes, h0, step)
-    base = nwords.cast("long") * 4
-    rem = n % 4
-    h = F.when(rem == 3, _xor(h, F.shiftleft(_byte(hexed, base + 2), 16))).otherwise(h)
-    h = F.when(rem >= 2, _xor(h, F.shiftleft(_byte(hexed, base + 1), 8))).otherwise(h)
-    h = F.when(rem >= 1, _mul(_xor(h, _byte(hexed, base)))).otherwise(h)
-    h = _xor(h, F.shiftrightunsigned(h, 13))
-    h = _mul(h)
-    h = _xor(h, F.shiftrightunsigned(h, 15))
-    return h
+        return F.struct(_xor(_mul(acc["h"]), w).alias("h"), acc["x"].alias("x"), acc["n"].alias("n"))
+
+    def finish(acc: Column) -> Column:
+        x, size, h = acc["x"], acc["n"], acc["h"]
+        base = F.shiftright(size, 2) * 4
+        rem = size % 4
+        tail = (
+            F.when(rem == 3, F.shiftleft(_byte(x, base + 2), 16)).otherwise(F.lit(0).cast("long"))
+            .bitwiseXOR(F.when(rem >= 2, F.shiftleft(_byte(x, base + 1), 8)).otherwise(F.lit(0).cast("long")))
+            .bitwiseXOR(F.when(rem >= 1, _byte(x, base)).otherwise(F.lit(0).cast("long")))
+        )
+        mixed = F.when(rem >= 1, _mul(_xor(h, tail))).otherwise(h)
+        # Final avalanche h ^= h >>> 13; h *= m; h ^= h >>> 15, one stage per element.
+        return F.aggregate(
+            F.array(F.lit(13), F.lit(0), F.lit(15)),
+            mixed,
+            lambda v, s: F.when(s == 0, _mul(v))
+            .when(s == 13, _xor(v, F.shiftrightunsigned(v, 13)))
+            .otherwise(_xor(v, F.shiftrightunsigned(v, 15))),
+        )
+
+    return F.when(k.isNotNull(), F.aggregate(indexes, start, step, finish))
 
 
 def murmur2(key: Column | str) -> Column:
     """MurmurHash2 of the key as a signed 32-bit integer (null for a null key)."""
-    h = murmur2_unsigned(key)
-    return F.when(h >= F.lit(2**31), h - F.lit(2**32)).otherwise(h).cast("int")
+    # Flipping the top bit and subtracting 2^31 maps [0, 2^32) onto the signed range.
+    flipped = murmur2_unsigned(key).bitwiseXOR(F.lit(0x80000000))
+    return (flipped - F.lit(0x80000000)).cast("int")
 
 
 def murmur2_positive(key: Column | str) -> Column:

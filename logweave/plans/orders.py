@@ -370,11 +370,11 @@ def product_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_changelog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the running totals to the ``customer_revenue_updates`` log keyed
+    """Publish the running totals to the ``customer_revenue_log`` log keyed
     by customer id; returns the updates."""
     updates = revenue_changelog(*_inputs(spark, tables_dir))
     published = publish_table(
-        updates.withColumn("key", long_key("id")), "customer.revenue", ["order_partition", "order_offset"]
+        updates.withColumn("key", long_key("id")), "customer.revenue.log", ["order_partition", "order_offset"]
     )
     return published.select("order_partition", "order_offset", "id", "name", "revenue")
 

@@ -55,19 +55,24 @@ def _table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def publish_table(df: DataFrame, name: str, sort_by: list[str] | None = None) -> DataFrame:
+def publish_table(
+    df: DataFrame, name: str, sort_by: list[str] | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Write ``df`` as the new version of catalog table ``name`` and switch the
-    table to it atomically; returns the published table."""
+    table to it atomically; returns the published table. ``sort_by`` orders rows
+    within each written file (for example a log by partition and offset), which
+    keeps Parquet min/max statistics tight for later range filters."""
     spark = df.sparkSession
     tname = table_name(name)
     location = f"{warehouse_root(spark)}/logweave/{tname}/v-{uuid.uuid4().hex}"
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    out.write.mode("errorifexists").parquet(location)
+    out.write.mode("errorifexists").format(fmt).save(location)
     if _table_exists(spark, tname):
         spark.sql(f"ALTER TABLE {tname} SET LOCATION '{location}'")
         spark.catalog.refreshTable(tname)
     else:
-        spark.sql(f"CREATE TABLE {tname} USING parquet LOCATION '{location}'")
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        spark.sql(f"CREATE TABLE {tname} ({ddl}) USING {fmt} LOCATION '{location}'")
     return spark.read.table(tname)
 
 
