@@ -99,7 +99,9 @@ def session_starts(
         F.when(F.col("__prev").isNull() | ((F.col("__t") - F.col("__prev")) > gap), F.col("__t")),
     ).drop("__carry", "__prev")
     opened_before = _carry(opens, keys, bucket, F.max("__open"), "max")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A range frame takes in every row at the same time, so rows tied with a
+    # session-opening row see it whatever order the tie is read in.
+    running = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         opens.join(opened_before, [*keys, bucket], "inner")
         .withColumn(
