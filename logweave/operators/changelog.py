@@ -2,16 +2,21 @@
 to tables: the current snapshot, the snapshot as of a moment, and the validity
 interval of every version.
 
-All of these are keyed aggregates or per-key windows over the changelog, which
-is a compacted lookup topic: small next to the fact logs that are looked up in
-it, and bounded by keys x versions.
+All of these are keyed aggregates (combined map-side) or two-level ordered
+scans per key (``logweave.operators.ordered``), so a key with a large share of
+the versions is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweave.operators.ordered import next_value, running_max
+
+# Offsets per block in the two-level scan over a key's versions.
+OFFSET_BLOCK = 65_536
+
 
 def distinct_records(log: DataFrame, position: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """One row per log position: redelivered copies (identical rows at the same
@@ -44,19 +49,25 @@ def snapshot_asof(changelog: DataFrame, as_of: Column | str, key: str = "key") -
     return table_snapshot(changelog.filter(F.col("timestamp") <= moment), key)
 
 
+def _hour(ts: str) -> Column:
+    return F.floor(F.unix_seconds(F.col(ts)) / 3600)
+
+
 def version_history(changelog: DataFrame, key: str = "key") -> DataFrame:
     """Every live version with its validity interval ``[valid_from, valid_to)``.
 
     Versions of a key are ordered by offset; a version is valid from its own
     timestamp until the timestamp of the key's next record (another version or a
     tombstone), open-ended (null) for the last one. Tombstones produce no row.
+    The next record is found by a two-level scan over offset blocks, so a key
+    with very many versions is not read by one task.
     """
-    records = distinct_records(changelog)
-    w = Window.partitionBy(key).orderBy("offset")
-    return (
-        records.withColumn("valid_to", F.lead("timestamp").over(w))
-        .filter(F.col("value").isNotNull())
-        .select(key, "offset", "value", F.col("timestamp").alias("valid_from"), "valid_to")
+    records = distinct_records(changelog).withColumn(
+        "__blk", F.floor(F.col("offset") / F.lit(OFFSET_BLOCK))
+    )
+    nexts = next_value(records, [key], "__blk", ["offset"], "timestamp", "valid_to")
+    return nexts.filter(F.col("value").isNotNull()).select(
+        key, "offset", "value", F.col("timestamp").alias("valid_from"), "valid_to"
     )
 
 
@@ -70,15 +81,20 @@ def effective_versions(changelog: DataFrame, key: str = "key") -> DataFrame:
     it until the key's next timestamp. Rows: ``key, valid_from, valid_to``
     (null when open-ended), ``offset`` of the version in effect and its
     ``value`` (null while the key is deleted).
+
+    Both the running maximum and the next timestamp are two-level scans over
+    hours of append time, so a key with very many versions is spread over many
+    tasks.
     """
     per_time = changelog.groupBy(key, "timestamp").agg(
         F.max(F.struct("offset", "value")).alias("latest")
-    )
-    w = Window.partitionBy(key).orderBy("timestamp")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_time.select(
+    ).withColumn("__hour", _hour("timestamp"))
+    running = running_max(per_time, [key], "__hour", "timestamp", F.col("latest"), "version")
+    timed = next_value(running, [key], "__hour", ["timestamp"], "timestamp", "valid_to")
+    return timed.select(
         F.col(key),
         F.col("timestamp").alias("valid_from"),
-        F.lead("timestamp").over(w).alias("valid_to"),
-        F.max("latest").over(running).alias("version"),
-    ).select(key, "valid_from", "valid_to", "version.offset", "version.value")
+        "valid_to",
+        F.col("version.offset").alias("offset"),
+        F.col("version.value").alias("value"),
+    )

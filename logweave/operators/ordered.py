@@ -56,6 +56,51 @@ def running_sum(
     )
 
 
+def running_max(
+    df: DataFrame,
+    keys: list[str],
+    bucket: str,
+    order: str,
+    value: Column,
+    out: str,
+) -> DataFrame:
+    """Adds ``out``: the largest ``value`` over the key's rows whose ``order`` is
+    at or before this row's (ties included, so tied rows agree)."""
+    staged = df.withColumn("__v", value)
+    carry = _carry(staged, keys, bucket, F.max("__v"), "max")
+    w = (
+        Window.partitionBy(*keys, bucket)
+        .orderBy(order)
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    here = F.max("__v").over(w)
+    best = F.when(F.col("__carry").isNull() | (here > F.col("__carry")), here).otherwise(F.col("__carry"))
+    return staged.join(carry, [*keys, bucket], "inner").withColumn(out, best).drop("__v", "__carry")
+
+
+def next_value(
+    df: DataFrame,
+    keys: list[str],
+    bucket: str,
+    order: list[str],
+    value: str,
+    out: str,
+) -> DataFrame:
+    """Adds ``out``: ``value`` of the key's next row in ``order`` (null for the
+    last row). A bucket's last row takes the first row of the next non-empty
+    bucket, found over the small per-bucket table."""
+    first = F.min(F.struct(*[F.col(c) for c in order], F.col(value).alias("__val")))
+    per_bucket = df.groupBy(*keys, bucket).agg(first.alias("__first"))
+    later = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(1, Window.unboundedFollowing)
+    carry = per_bucket.select(*keys, bucket, F.min("__first").over(later)["__val"].alias("__carry"))
+    w = Window.partitionBy(*keys, bucket).orderBy(*order)
+    return (
+        df.join(carry, [*keys, bucket], "inner")
+        .withColumn(out, F.coalesce(F.lead(value).over(w), F.col("__carry")))
+        .drop("__carry")
+    )
+
+
 def sequence_numbers(
     df: DataFrame,
     keys: list[str],

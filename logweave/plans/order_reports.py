@@ -2,11 +2,9 @@
 reuse, approximate dashboards and the de-duplication of producer retries.
 
 Redelivered copies are identical rows at the same position. Reports that need
-exact counts collapse them first; where the report's own grouping key is
-carried by every copy and is not skewed (an order id or a whole order
-identity), the log is hash-partitioned once by that key and both the collapse
-and the grouping run inside that one shuffle. Reports keyed by customer or hour
-(which can be hot) collapse by position and then aggregate partially.
+exact counts collapse them first with a partial (map-side) aggregate on the
+position, then group with partial aggregates again, so neither a hot grouping
+key nor a record copied many times is ever gathered into one task.
 """
 
 from __future__ import annotations
@@ -81,10 +79,8 @@ def late_orders(orders: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFr
 
 def order_id_reuse(orders: DataFrame) -> DataFrame:
     """Order ids carried by two or more different payloads (a restarted producer
-    reissuing ids). One shuffle by id serves both the copy collapse and the
-    per-id grouping."""
-    by_id = orders.select("id", "partition", "offset", *ORDER_PAYLOAD).repartition("id")
-    records = by_id.dropDuplicates(["id", "partition", "offset"])
+    reissuing ids): distinct records, then distinct payloads per id, then ids."""
+    records = distinct_records(orders.select("id", "partition", "offset", *ORDER_PAYLOAD))
     payloads = records.groupBy("id", *ORDER_PAYLOAD).agg(F.count(F.lit(1)).alias("n"))
     per_id = payloads.groupBy("id").agg(
         F.sum("n").cast("long").alias("records"),
@@ -100,8 +96,7 @@ def dedupe_orders(orders: DataFrame) -> DataFrame:
     createdMs)``: the earliest copy (by timestamp, partition, offset) and the
     number of distinct positions carrying it. Records sharing an id but not the
     identity are different orders and all stay."""
-    by_identity = orders.repartition(*ORDER_IDENTITY)
-    positions = by_identity.dropDuplicates([*ORDER_IDENTITY, "partition", "offset"])
+    positions = orders.dropDuplicates([*ORDER_IDENTITY, "partition", "offset"])
     first = F.min(F.struct("timestamp", "partition", "offset", "valid")).alias("first")
     grouped = positions.groupBy(*ORDER_IDENTITY).agg(first, F.count(F.lit(1)).alias("copies"))
     return grouped.select(

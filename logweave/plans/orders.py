@@ -149,16 +149,16 @@ def revenue_changelog(
     """The revenue table as a stream of updates: after each priced order (in
     order of timestamp, partition, offset) the customer's running total.
 
-    The running total is a two-level ordered scan bucketed by hour of arrival,
-    so a hot customer is scanned by many tasks.
+    The running total is a two-level ordered scan bucketed by minute of
+    arrival, so a hot customer is scanned by many tasks.
     """
     priced = price_orders(valid_records(orders), product_changelog)
     named = _lookup_join(priced, live_customers(customer_changelog).withColumnRenamed("id", "customerId"), "customerId", "inner", customer_changelog)
-    bucketed = named.withColumn("__hour", F.floor(F.unix_seconds("timestamp") / 3600))
+    bucketed = named.withColumn("__minute", F.floor(F.unix_seconds("timestamp") / 60))
     running = running_sum(
         bucketed,
         ["customerId"],
-        "__hour",
+        "__minute",
         ["timestamp", "partition", "offset"],
         F.col("revenue"),
         "running",
@@ -309,11 +309,11 @@ def revenue_sessions(
     """Revenue per customer per activity session (closed after ``gap_seconds``
     without orders; exactly ``gap_seconds`` apart stays in the session). The
     session of each order is found by a two-level ordered scan bucketed by
-    event hour, then sessions are a keyed aggregate."""
+    event minute, then sessions are a keyed aggregate."""
     priced = _event_time_priced(orders, product_changelog).withColumn(
-        "__hour", F.floor(F.col("createdMs") / 3_600_000)
+        "__minute", F.floor(F.col("createdMs") / 60_000)
     )
-    tagged = session_starts(priced, ["customerId"], "__hour", "event_time", gap_seconds)
+    tagged = session_starts(priced, ["customerId"], "__minute", "event_time", gap_seconds)
     return tagged.groupBy("customerId", "session_start").agg(
         (F.max("event_time") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("session_end"),
         F.count(F.lit(1)).alias("orders"),

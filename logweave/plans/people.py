@@ -28,6 +28,8 @@ from logweave.sources.sinks import publish_table
 from logweave.sources.tables import read_table
 
 PUBLISH_PARTITIONS = 3
+# Drafts per numbering block within one request time.
+DRAFT_BLOCK = 65_536
 PEOPLE_POSITION = ("topic", "partition", "offset")
 
 
@@ -53,7 +55,8 @@ def publish_records(
     and offsets from 0 per partition in request order (requested_at, draft_id).
 
     Offsets are dense numbers per partition, computed by a two-level scan over
-    hours of request time, so no partition is numbered by a single task."""
+    blocks of (request time, draft id), so no partition -- not even one huge
+    request -- is numbered by a single task."""
     keyed = drafts.select(
         "draft_id",
         "requested_at",
@@ -61,9 +64,9 @@ def publish_records(
         key.alias("key"),
         value.alias("value"),
     ).withColumn("partition", default_partition(F.col("key"), partitions))
-    bucketed = keyed.withColumn("__hour", F.floor(F.unix_seconds("requested_at") / 3600))
+    block = F.struct(F.col("requested_at"), F.floor(F.col("draft_id") / DRAFT_BLOCK).alias("b"))
     numbered = sequence_numbers(
-        bucketed, ["partition"], "__hour", ["requested_at", "draft_id"], "offset"
+        keyed.withColumn("__block", block), ["partition"], "__block", ["requested_at", "draft_id"], "offset"
     )
     return numbered.select("draft_id", "topic", "partition", "offset", "key", "value")
 
