@@ -44,3 +44,36 @@ def draw_from(
 def uniform_int(seq: Column, salt: str, low: int, high: int, seed: int) -> Column:
     """Pseudo-random integer in ``[low, high]`` for row ``seq``."""
     return (F.pmod(F.xxhash64(F.lit(seed), F.lit(salt), seq), F.lit(high - low + 1)) + low).cast("int")
+
+
+def generate_records(spark, n: int, spec: dict[str, tuple], seed: int) -> DataFrame:
+    """A table of ``n`` synthetic rows (``seq`` 0..n-1 plus one column per spec):
+
+    * ``("options", df, column)`` -- uniform draw from the distinct values of a
+      DataFrame column (the option list stays distributed);
+    * ``("range", low, high)`` -- uniform integer in ``[low, high]``;
+    * ``("sequence", start)`` -- ``start + seq``;
+    * ``("uuid",)`` -- a UUID-shaped id derived from the seed and ``seq``.
+    Draws are independent per column."""
+    rows = spark.range(n).withColumnRenamed("id", "seq")
+    for name, kind in spec.items():
+        if kind[0] == "options":
+            rows = draw_from(rows, indexed_options(kind[1], kind[2]), name, name, seed)
+        elif kind[0] == "range":
+            rows = rows.withColumn(name, uniform_int(F.col("seq"), name, kind[1], kind[2], seed))
+        elif kind[0] == "sequence":
+            rows = rows.withColumn(name, F.col("seq") + F.lit(kind[1]))
+        elif kind[0] == "uuid":
+            digest = F.sha2(F.concat_ws(":", F.lit(seed), F.lit(name), F.col("seq").cast("string")), 256)
+            uuid = F.concat_ws(
+                "-",
+                F.substring(digest, 1, 8),
+                F.substring(digest, 9, 4),
+                F.concat(F.lit("4"), F.substring(digest, 14, 3)),
+                F.concat(F.lit("8"), F.substring(digest, 18, 3)),
+                F.substring(digest, 21, 12),
+            )
+            rows = rows.withColumn(name, uuid)
+        else:
+            raise ValueError(f"unknown column spec {kind[0]!r}")
+    return rows

@@ -125,9 +125,11 @@ def totals_with_names(priced: DataFrame, customer_changelog: DataFrame) -> DataF
     )
 
 
-def product_orders(orders: DataFrame, product_changelog: DataFrame) -> DataFrame:
+def product_orders(
+    orders: DataFrame, product_changelog: DataFrame, rule: Column | None = None
+) -> DataFrame:
     """Product-order records of valid orders, priced at order time."""
-    priced = price_orders(valid_records(orders), product_changelog)
+    priced = price_orders(valid_records(orders, rule), product_changelog)
     return priced.select(
         "partition",
         "offset",
@@ -145,6 +147,7 @@ def revenue_changelog(
     orders: DataFrame,
     product_changelog: DataFrame,
     customer_changelog: DataFrame,
+    rule: Column | None = None,
 ) -> DataFrame:
     """The revenue table as a stream of updates: after each priced order (in
     order of timestamp, partition, offset) the customer's running total.
@@ -152,8 +155,9 @@ def revenue_changelog(
     The running total is a two-level ordered scan bucketed by minute of
     arrival, so a hot customer is scanned by many tasks.
     """
-    priced = price_orders(valid_records(orders), product_changelog)
-    named = _lookup_join(priced, live_customers(customer_changelog).withColumnRenamed("id", "customerId"), "customerId", "inner", customer_changelog)
+    priced = price_orders(valid_records(orders, rule), product_changelog)
+    customers = live_customers(customer_changelog).withColumnRenamed("id", "customerId")
+    named = _lookup_join(priced, customers, "customerId", "inner", customer_changelog)
     bucketed = named.withColumn("__minute", F.floor(F.unix_seconds("timestamp") / 60))
     running = running_sum(
         bucketed,
@@ -277,18 +281,24 @@ def flow_metrics(orders: DataFrame, product_changelog: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- windows
 
 
-def _event_time_priced(orders: DataFrame, product_changelog: DataFrame) -> DataFrame:
-    priced = price_orders(valid_records(orders), product_changelog)
+def _event_time_priced(
+    orders: DataFrame, product_changelog: DataFrame, rule: Column | None = None
+) -> DataFrame:
+    priced = price_orders(valid_records(orders, rule), product_changelog)
     return priced.withColumn("event_time", millis_to_timestamp("createdMs"))
 
 
 def revenue_windows(
-    orders: DataFrame, product_changelog: DataFrame, size: str = "1 hour", slide: str | None = None
+    orders: DataFrame,
+    product_changelog: DataFrame,
+    size: str = "1 hour",
+    slide: str | None = None,
+    rule: Column | None = None,
 ) -> DataFrame:
     """Revenue per customer in epoch-aligned event-time windows ``[start, end)``;
     tumbling when ``slide`` is None, hopping otherwise (an order falls in every
     window that contains it). Aggregation is partial + final, so skew is harmless."""
-    priced = _event_time_priced(orders, product_changelog)
+    priced = _event_time_priced(orders, product_changelog, rule)
     win = F.window("event_time", size) if slide is None else F.window("event_time", size, slide)
     return (
         priced.groupBy("customerId", win.alias("w"))
@@ -304,13 +314,16 @@ def revenue_windows(
 
 
 def revenue_sessions(
-    orders: DataFrame, product_changelog: DataFrame, gap_seconds: int = 1800
+    orders: DataFrame,
+    product_changelog: DataFrame,
+    gap_seconds: int = 1800,
+    rule: Column | None = None,
 ) -> DataFrame:
     """Revenue per customer per activity session (closed after ``gap_seconds``
     without orders; exactly ``gap_seconds`` apart stays in the session). The
     session of each order is found by a two-level ordered scan bucketed by
     event minute, then sessions are a keyed aggregate."""
-    priced = _event_time_priced(orders, product_changelog).withColumn(
+    priced = _event_time_priced(orders, product_changelog, rule).withColumn(
         "__minute", F.floor(F.col("createdMs") / 60_000)
     )
     tagged = session_starts(priced, ["customerId"], "__minute", "event_time", gap_seconds)
