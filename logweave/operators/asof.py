@@ -53,7 +53,8 @@ def asof_lookup(
     any version by their time are dropped; with ``how="left"`` they are kept
     with nulls.
     """
-    versions = effective_versions(changelog).select(
+    small = fits_broadcast(changelog, broadcast_limit)
+    versions = effective_versions(changelog, small=small).select(
         F.col("key").alias("__k"),
         F.col("valid_from").alias("__from"),
         F.col("valid_to").alias("__to"),
@@ -62,7 +63,7 @@ def asof_lookup(
     )
     t = F.col(fact_time)
     in_range = (t >= F.col("__from")) & (F.col("__to").isNull() | (t < F.col("__to")))
-    if fits_broadcast(changelog, broadcast_limit):
+    if small:
         joined = facts.join(F.broadcast(versions), (F.col(fact_key) == F.col("__k")) & in_range, how)
         return joined.drop("__k", "__from", "__to")
 

@@ -9,7 +9,7 @@ the versions is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.operators.ordered import next_value, running_max
@@ -71,7 +71,7 @@ def version_history(changelog: DataFrame, key: str = "key") -> DataFrame:
     )
 
 
-def effective_versions(changelog: DataFrame, key: str = "key") -> DataFrame:
+def effective_versions(changelog: DataFrame, key: str = "key", small: bool = False) -> DataFrame:
     """Intervals over which one version of a key is in effect, for as-of lookups.
 
     The version in effect at time ``t`` is the key's record with the largest
@@ -84,11 +84,22 @@ def effective_versions(changelog: DataFrame, key: str = "key") -> DataFrame:
 
     Both the running maximum and the next timestamp are two-level scans over
     hours of append time, so a key with very many versions is spread over many
-    tasks.
+    tasks. When the caller has proven the whole changelog small (``small``), no
+    key can be large and one window per key does the same in fewer stages.
     """
     per_time = changelog.groupBy(key, "timestamp").agg(
         F.max(F.struct("offset", "value")).alias("latest")
-    ).withColumn("__hour", _hour("timestamp"))
+    )
+    if small:
+        w = Window.partitionBy(key).orderBy("timestamp")
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return per_time.select(
+            F.col(key),
+            F.col("timestamp").alias("valid_from"),
+            F.lead("timestamp").over(w).alias("valid_to"),
+            F.max("latest").over(upto).alias("version"),
+        ).select(key, "valid_from", "valid_to", "version.offset", "version.value")
+    per_time = per_time.withColumn("__hour", _hour("timestamp"))
     running = running_max(per_time, [key], "__hour", "timestamp", F.col("latest"), "version")
     timed = next_value(running, [key], "__hour", ["timestamp"], "timestamp", "valid_to")
     return timed.select(

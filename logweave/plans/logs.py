@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.operators.asof import asof_lookup
 from logweave.operators.changelog import distinct_records
 from logweave.operators.maintenance import log_retain, retention_cutoff
 from logweave.operators.offsets import (
@@ -163,3 +164,42 @@ def log_topic_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         _read(spark, tables_dir, "customer_changelog"),
         _read(spark, tables_dir, "people_log"),
     )
+
+
+def log_positions(orders: DataFrame, people: DataFrame) -> DataFrame:
+    """Positions of every stored record: ``topic, partition, offset, timestamp``."""
+    order_pos = orders.select(F.lit(ORDER_TOPIC).alias("topic"), "partition", "offset", "timestamp")
+    return order_pos.unionByName(people.select("topic", "partition", "offset", "timestamp"))
+
+
+def lag_history(commits: DataFrame, positions: DataFrame) -> DataFrame:
+    """Lag of a group right after each of its commits: the partition's end
+    offset at the commit time (one past the largest offset appended by then)
+    minus the committed offset.
+
+    The end offset at a moment is an as-of lookup: each partition's offsets,
+    read as a changelog of its end position, are turned into validity
+    intervals, and every commit finds the interval holding its commit time."""
+    key = F.concat_ws("\u0000", F.col("topic"), F.col("partition").cast("string"))
+    ends = positions.select(
+        key.alias("key"), "offset", "timestamp", F.lit(True).alias("value")
+    )
+    facts = commits.select("group", "topic", "partition", "offset", "committed_at").distinct()
+    facts = facts.withColumn("__pk", key)
+    looked = asof_lookup(facts, ends, "__pk", "committed_at", how="left", prefix="end_")
+    end = F.coalesce(F.col("end_offset") + 1, F.lit(0))
+    return looked.select(
+        "group",
+        "topic",
+        "partition",
+        "committed_at",
+        F.col("offset").alias("committed"),
+        end.alias("end_offset"),
+        (end - F.col("offset")).alias("lag"),
+    )
+
+
+def consumer_lag_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lag after every commit of every group, against the log as it stood then."""
+    positions = log_positions(_read(spark, tables_dir, "order_created"), _read(spark, tables_dir, "people_log"))
+    return lag_history(_read(spark, tables_dir, "consumer_offsets"), positions)

@@ -38,13 +38,14 @@ def price_stream(orders: DataFrame, product_changelog: DataFrame) -> DataFrame:
     """Stream-static as-of pricing: each order takes the product version in
     effect at its timestamp. The version intervals are broadcast when the
     changelog is proven small, else joined per batch."""
-    versions = effective_versions(product_changelog).filter(F.col("value").isNotNull()).select(
+    small = fits_broadcast(product_changelog, DEFAULT_BROADCAST_LIMIT)
+    versions = effective_versions(product_changelog, small=small).filter(F.col("value").isNotNull()).select(
         F.col("key").alias("__k"),
         F.col("valid_from").alias("__from"),
         F.col("valid_to").alias("__to"),
         F.col("value.price").alias("price"),
     )
-    if fits_broadcast(product_changelog, DEFAULT_BROADCAST_LIMIT):
+    if small:
         versions = F.broadcast(versions)
     t = F.col("timestamp")
     cond = (

@@ -187,3 +187,26 @@ def test_flagship_plan(spark, sf001):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     scan = [line for line in plan.splitlines() if "order_created" in line and "FileScan" in line]
     assert scan and "valid" not in scan[0].split("ReadSchema")[1]
+
+
+@pytest.mark.parametrize("scale", ["sf0001", "odd"])
+def test_lag_history_matches_python(spark, request, scale):
+    from logweave.plans import logs
+
+    folder = request.getfixturevalue(scale)
+    positions = defaultdict(list)
+    for r in brute.read_rows(folder, "order_created"):
+        positions[("order.created", r["partition"])].append((r["timestamp"], r["offset"]))
+    for r in brute.read_rows(folder, "people_log"):
+        positions[(r["topic"], r["partition"])].append((r["timestamp"], r["offset"]))
+    expected = set()
+    for c in {tuple(sorted(r.items())) for r in brute.read_rows(folder, "consumer_offsets")}:
+        c = dict(c)
+        seen = [o for t, o in positions.get((c["topic"], c["partition"]), []) if t <= c["committed_at"]]
+        end = max(seen) + 1 if seen else 0
+        expected.add((c["group"], c["topic"], c["partition"], c["offset"], end, end - c["offset"]))
+    got = {
+        (r.group, r.topic, r.partition, r.committed, r.end_offset, r.lag)
+        for r in logs.consumer_lag_history_job(spark, folder).collect()
+    }
+    assert got == expected
