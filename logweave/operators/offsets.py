@@ -8,9 +8,11 @@ reset and wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.operators.ordered import previous_value
+
 GROUP_KEY = ["group", "topic", "partition"]
 
 
@@ -51,10 +53,17 @@ def consumer_lag(commits: DataFrame, bounds: DataFrame) -> DataFrame:
 
 def commit_resets(commits: DataFrame) -> DataFrame:
     """Every commit that moved a group's position backwards, with the number of
-    records it will read again."""
-    distinct = commits.select(*GROUP_KEY, "committed_at", "offset").distinct()
-    w = Window.partitionBy(*GROUP_KEY).orderBy("committed_at", "offset")
-    prev = distinct.withColumn("from_offset", F.lag("offset").over(w))
+    records it will read again.
+
+    A group that commits after every record has a commit log as long as the
+    data log, so the previous commit is found by a two-level scan over hours of
+    commit time rather than one window per partition."""
+    distinct = commits.select(*GROUP_KEY, "committed_at", "offset").distinct().withColumn(
+        "__hour", F.floor(F.unix_seconds("committed_at") / 3600)
+    )
+    prev = previous_value(
+        distinct, GROUP_KEY, "__hour", ["committed_at", "offset"], "offset", "from_offset"
+    )
     return prev.filter(F.col("offset") < F.col("from_offset")).select(
         *GROUP_KEY,
         "committed_at",

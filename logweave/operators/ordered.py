@@ -101,6 +101,29 @@ def next_value(
     )
 
 
+def previous_value(
+    df: DataFrame,
+    keys: list[str],
+    bucket: str,
+    order: list[str],
+    value: str,
+    out: str,
+) -> DataFrame:
+    """Adds ``out``: ``value`` of the key's previous row in ``order`` (null for
+    the first row). A bucket's first row takes the last row of the nearest
+    earlier non-empty bucket, found over the small per-bucket table."""
+    last = F.max(F.struct(*[F.col(c) for c in order], F.col(value).alias("__val")))
+    per_bucket = df.groupBy(*keys, bucket).agg(last.alias("__last"))
+    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*keys, bucket, F.max("__last").over(earlier)["__val"].alias("__carry"))
+    w = Window.partitionBy(*keys, bucket).orderBy(*order)
+    return (
+        df.join(carry, [*keys, bucket], "inner")
+        .withColumn(out, F.coalesce(F.lag(value).over(w), F.col("__carry")))
+        .drop("__carry")
+    )
+
+
 def sequence_numbers(
     df: DataFrame,
     keys: list[str],

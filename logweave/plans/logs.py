@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.operators.asof import asof_lookup
 from logweave.operators.changelog import distinct_records
 from logweave.operators.maintenance import log_retain, retention_cutoff
 from logweave.operators.offsets import (
@@ -18,6 +17,7 @@ from logweave.operators.offsets import (
     partition_bounds,
     replay_starts,
 )
+from logweave.operators.ordered import running_max
 from logweave.operators.records import ORDER_COLUMNS
 from logweave.schemas import CUSTOMER_TOPIC, ORDER_TOPIC, PRODUCT_TOPIC
 from logweave.sources.sinks import publish_table
@@ -177,25 +177,32 @@ def lag_history(commits: DataFrame, positions: DataFrame) -> DataFrame:
     offset at the commit time (one past the largest offset appended by then)
     minus the committed offset.
 
-    The end offset at a moment is an as-of lookup: each partition's offsets,
-    read as a changelog of its end position, are turned into validity
-    intervals, and every commit finds the interval holding its commit time."""
-    key = F.concat_ws("\u0000", F.col("topic"), F.col("partition").cast("string"))
-    ends = positions.select(
-        key.alias("key"), "offset", "timestamp", F.lit(True).alias("value")
-    )
-    facts = commits.select("group", "topic", "partition", "offset", "committed_at").distinct()
-    facts = facts.withColumn("__pk", key)
-    looked = asof_lookup(facts, ends, "__pk", "committed_at", how="left", prefix="end_")
-    end = F.coalesce(F.col("end_offset") + 1, F.lit(0))
-    return looked.select(
+    Commits are few and positions many, so the commits are merged into the
+    positions as markers and a running maximum of the offset per partition,
+    in time order, gives every marker the end as it stood. The scan is
+    two-level over hours, so no log partition is read by a single task."""
+    marks = commits.select("group", "topic", "partition", "offset", "committed_at").distinct().select(
         "group",
         "topic",
         "partition",
-        "committed_at",
+        F.col("committed_at").alias("__t"),
         F.col("offset").alias("committed"),
+        F.lit(None).cast("long").alias("offset"),
+    )
+    points = positions.select("topic", "partition", F.col("timestamp").alias("__t"), "offset")
+    merged = marks.unionByName(points, allowMissingColumns=True).withColumn(
+        "__hour", F.floor(F.unix_seconds("__t") / 3600)
+    )
+    scanned = running_max(merged, ["topic", "partition"], "__hour", "__t", F.col("offset"), "__last")
+    end = F.coalesce(F.col("__last") + 1, F.lit(0).cast("long"))
+    return scanned.filter(F.col("committed").isNotNull()).select(
+        "group",
+        "topic",
+        "partition",
+        F.col("__t").alias("committed_at"),
+        "committed",
         end.alias("end_offset"),
-        (end - F.col("offset")).alias("lag"),
+        (end - F.col("committed")).alias("lag"),
     )
 
 

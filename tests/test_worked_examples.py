@@ -83,7 +83,7 @@ def tables(spark):
 
 
 def valid():
-    """The stored flag as the validation rule, as in the reference examples."""
+    """The stored flag as the validation rule, so the examples choose which orders are valid."""
     return F.col("valid")
 
 
