@@ -222,3 +222,72 @@ def watermarked_tumbling_job(
         path,
     )
     return spark.read.parquet(path)
+
+
+# ------------------------------------------------------ flow observation
+
+FLOW_METRICS_DDL = "rows BIGINT, records BIGINT, valid_orders BIGINT, priced_orders BIGINT, revenue BIGINT"
+
+
+def flow_metrics_stream_job(
+    spark: SparkSession, tables_dir: str, max_files: int | None = None
+) -> DataFrame:
+    """Observe the order flow batch by batch without changing it.
+
+    The order records pass through unchanged (written per batch to the
+    ``order_flow`` sink); for every micro-batch the job publishes ``rows``
+    (records as delivered, copies included, counted by ``observe`` before the
+    de-duplication), ``records`` (positions first seen in the batch),
+    ``valid_orders``, ``priced_orders`` and ``revenue``. Returns the totals over
+    all batches; the per-batch rows are in the ``order_flow_metrics`` sink."""
+    name = "order_flow_metrics"
+    products = read_table(spark, tables_dir, "product_changelog")
+    raw = order_stream(spark, tables_dir, max_files).observe(
+        "order_flow_rows", F.count(F.lit(1)).alias("rows")
+    )
+    records = raw.dropDuplicates(["partition", "offset"])
+    rows_path = output_path(spark, name + "_rows", tables_dir)
+    metrics_path = output_path(spark, name, tables_dir)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()
+        write_batch(kept, rows_path, batch_id)
+        flagged = kept.withColumn("__valid", is_valid_order("id"))
+        priced = price_stream(flagged.filter("__valid"), products)
+        counts = flagged.agg(
+            F.count(F.lit(1)).alias("records"), F.count_if("__valid").alias("valid_orders")
+        )
+        sums = priced.agg(
+            F.count(F.lit(1)).alias("priced_orders"),
+            F.coalesce(F.sum("revenue"), F.lit(0)).cast("long").alias("revenue"),
+        )
+        write_batch(counts.join(sums, how="left"), metrics_path, batch_id)
+        kept.unpersist()
+
+    query = run_until_caught_up(
+        records.writeStream.foreachBatch(process), checkpoint_path(spark, name, tables_dir)
+    )
+    # Delivered-row counts are observed per batch; store them next to the
+    # batch metrics so a later run (which only sees its own progress) still
+    # reports every batch.
+    delivered_path = output_path(spark, name + "_delivered", tables_dir)
+    for progress in query.recentProgress:
+        observed = (progress.observedMetrics or {}).get("order_flow_rows")
+        if observed is not None:
+            count = spark.createDataFrame([(int(observed["rows"]),)], "rows BIGINT")
+            write_batch(count, delivered_path, progress.batchId)
+    metrics = read_batches(
+        spark, metrics_path, "records BIGINT, valid_orders BIGINT, priced_orders BIGINT, revenue BIGINT"
+    )
+    try:
+        delivered = read_batches(spark, delivered_path, "rows BIGINT")
+        metrics = metrics.join(delivered, "batch_id", "left")
+    except AnalysisException:
+        metrics = metrics.withColumn("rows", F.lit(None).cast("long"))
+    return metrics.agg(
+        F.sum("rows").cast("long").alias("rows"),
+        F.sum("records").cast("long").alias("records"),
+        F.sum("valid_orders").cast("long").alias("valid_orders"),
+        F.sum("priced_orders").cast("long").alias("priced_orders"),
+        F.sum("revenue").cast("long").alias("revenue"),
+    )

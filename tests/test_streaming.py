@@ -105,3 +105,15 @@ def test_people_consumers_resume_without_loss_or_repeats(spark, odd):
     assert rows_of_spark(avro_rows) == rows_of_spark(people_stream.avro_consume_job(spark, odd))
     keys = json_rows.groupBy("topic", "partition", "offset").count()
     assert keys.filter("count > 1").count() == 0
+
+
+def test_flow_metrics_per_batch_add_up_to_the_batch_totals(spark, odd):
+    folder, parts = stream_folder(odd, "order_created", ["product_changelog"])
+    publish(parts[:2])
+    revenue.flow_metrics_stream_job(spark, folder, max_files=1)
+    publish(parts[2:])
+    streamed = revenue.flow_metrics_stream_job(spark, folder, max_files=1)
+    again = revenue.flow_metrics_stream_job(spark, folder, max_files=1)
+    expected = orders.flow_metrics_job(spark, odd)
+    assert rows_of_spark(streamed) == rows_of_spark(expected)
+    assert rows_of_spark(again) == rows_of_spark(expected)
