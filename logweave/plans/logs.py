@@ -84,12 +84,14 @@ def replay_orders(orders: DataFrame, commits: DataFrame, group: str = REPLAY_GRO
 
 
 def order_log_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order records the revenue service has not processed yet, from its committed offsets."""
     return replay_orders(
         _read(spark, tables_dir, "order_created"), _read(spark, tables_dir, "consumer_offsets")
     )
 
 
 def committed_offsets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current position of every consumer group in every partition it committed."""
     return committed_offsets(_read(spark, tables_dir, "consumer_offsets"))
 
 
@@ -101,12 +103,14 @@ def all_partition_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def consumer_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every group is behind the end of every partition of the topics it reads."""
     return consumer_lag(
         _read(spark, tables_dir, "consumer_offsets"), all_partition_bounds(spark, tables_dir)
     )
 
 
 def commit_resets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every commit that moved a group backwards, with the records it will read again."""
     return commit_resets(_read(spark, tables_dir, "consumer_offsets"))
 
 
@@ -158,6 +162,7 @@ def log_topic_summary(
 
 
 def log_topic_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and partition: records, redeliveries, offsets, tombstones, keyless records, times."""
     return log_topic_summary(
         _read(spark, tables_dir, "order_created"),
         _read(spark, tables_dir, "product_changelog"),

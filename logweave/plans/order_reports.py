@@ -145,41 +145,51 @@ def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_count_by_customer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct order records per customer, valid or not."""
     return order_count_by_customer(_orders(spark, tables_dir))
 
 
 def customer_order_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-customer order profile: counts, valid share, units, products, first and last order time."""
     return customer_order_stats(_orders(spark, tables_dir))
 
 
 def hourly_order_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, distinct ids and units per hour of arrival."""
     return hourly_order_volume(_orders(spark, tables_dir))
 
 
 def validation_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of orders validation accepts per hour of event time."""
     return validation_rate(_orders(spark, tables_dir))
 
 
 def late_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders appended more than a minute after creation, with their lateness."""
     return late_orders(_orders(spark, tables_dir))
 
 
 def order_id_reuse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids reissued for different orders by a restarted producer."""
     return order_id_reuse(_orders(spark, tables_dir))
 
 
 def dedupe_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order log without retries and redeliveries: one row per order identity."""
     return dedupe_orders(_orders(spark, tables_dir))
 
 
 def distinct_customers_per_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct ordering customers per hour of event time."""
     return distinct_customers_per_hour(_orders(spark, tables_dir))
 
 
 def quantity_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of quantity per product."""
     return quantity_percentiles(_orders(spark, tables_dir))
 
 
 def order_event_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Creation time as a timestamp and append time as epoch milliseconds, per record."""
     return order_event_time(_orders(spark, tables_dir))
 

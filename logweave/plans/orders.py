@@ -378,6 +378,7 @@ def customer_revenue_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product-order records (order, product name and price at order time) of every valid order."""
     orders, products, _ = _inputs(spark, tables_dir)
     return product_orders(orders, products)
 
@@ -393,48 +394,58 @@ def revenue_changelog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per customer with every valid order priced at the product's current price."""
     return revenue_at_latest_prices(*_inputs(spark, tables_dir))
 
 
 def repricing_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer, revenue at order-time prices, at current prices, and the difference."""
     orders, products, _ = _inputs(spark, tables_dir)
     return repricing_impact(orders, products)
 
 
 def unmatched_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dead letters: valid orders the revenue job drops, with the reason (unknown product or customer)."""
     return unmatched_orders(*_inputs(spark, tables_dir))
 
 
 def top_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten customers with the highest revenue, ranked (ties by smaller id)."""
     return top_customers(customer_revenue(*_inputs(spark, tables_dir)))
 
 
 def product_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, units and revenue per product from valid orders priced at order time."""
     orders, products, _ = _inputs(spark, tables_dir)
     return product_revenue(orders, products)
 
 
 def orders_over_threshold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Priced valid orders whose revenue reaches 1,000,000 (cents): a stateless map and filter."""
     orders, products, _ = _inputs(spark, tables_dir)
     return orders_over_threshold(orders, products)
 
 
 def flow_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, records, valid orders, priced orders and revenue of the whole order log, in one row."""
     orders, products, _ = _inputs(spark, tables_dir)
     return flow_metrics(orders, products)
 
 
 def tumbling_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and orders per customer in one-hour event-time windows."""
     orders, products, _ = _inputs(spark, tables_dir)
     return revenue_windows(orders, products, "1 hour")
 
 
 def hopping_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and orders per customer over the last hour, every ten minutes of event time."""
     orders, products, _ = _inputs(spark, tables_dir)
     return revenue_windows(orders, products, "1 hour", "10 minutes")
 
 
 def session_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and orders per customer per session (closed after 30 minutes without orders)."""
     orders, products, _ = _inputs(spark, tables_dir)
     return revenue_sessions(orders, products, 1800)
 

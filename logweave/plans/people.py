@@ -119,24 +119,29 @@ def java_avro_records(drafts: DataFrame) -> DataFrame:
 
 
 def _publish_job(spark: SparkSession, tables_dir: str, build, topic: str) -> DataFrame:
+    """Quarantine drafts without a title, then publish the service's log atomically."""
     drafts = _drafts(spark, tables_dir)
     publish_table(rejected(drafts), f"{topic}.rejected")
     return publish_table(build(drafts), topic, ["partition", "offset"])
 
 
 def people_json_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish drafts as the Python JSON service does (people.basic.python)."""
     return _publish_job(spark, tables_dir, python_json_records, "people.basic.python")
 
 
 def people_java_json_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish drafts as the Java JSON service does (people.basic.java)."""
     return _publish_job(spark, tables_dir, java_json_records, "people.basic.java")
 
 
 def people_avro_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish drafts as the Python Avro service does (people.avro.python, schema 2)."""
     return _publish_job(spark, tables_dir, python_avro_records, "people.avro.python")
 
 
 def people_avro_java_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish drafts as the Java Avro producer does (people.avro.java, schema 3)."""
     return _publish_job(spark, tables_dir, java_avro_records, "people.avro.java")
 
 
@@ -144,22 +149,26 @@ def people_avro_java_publish_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def title_slug_alnum_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Python services' message key of every titled draft."""
     return accepted(_drafts(spark, tables_dir)).select("draft_id", slug_alnum("title").alias("slug"))
 
 
 def title_slug_whitespace_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Java service's message key of every titled draft."""
     return accepted(_drafts(spark, tables_dir)).select(
         "draft_id", slug_whitespace("title").alias("slug")
     )
 
 
 def full_name_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Java Avro producer's message key (joined names) of every draft."""
     return _drafts(spark, tables_dir).select(
         "draft_id", full_name_key("first_name", "last_name").alias("key")
     )
 
 
 def title_case_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every titled draft's title in title case, as the Python services publish it."""
     return accepted(_drafts(spark, tables_dir)).select("draft_id", title_case("title").alias("title"))
 
 
@@ -178,6 +187,7 @@ def key_rule_mismatch(drafts: DataFrame, partitions: int = PUBLISH_PARTITIONS) -
 
 
 def people_key_rule_mismatch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drafts whose two key rules send the same title to different partitions."""
     return key_rule_mismatch(_drafts(spark, tables_dir))
 
 
@@ -189,23 +199,27 @@ def people_records(people: DataFrame) -> DataFrame:
 
 
 def partition_assign_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default-partitioner placement (of three) of every people record's key."""
     placed = partition_assign(people_records(_people(spark, tables_dir)), PUBLISH_PARTITIONS)
     return placed.select("topic", "partition", "offset", "assigned")
 
 
 def partition_skew_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and distinct keys per partition slot of each people topic, empty slots included."""
     keyed = people_records(_people(spark, tables_dir)).filter(F.col("key").isNotNull())
     config = read_table(spark, tables_dir, "topic_config").select("topic", "partitions")
     return partition_skew(keyed.select("topic", "key"), config)
 
 
 def partition_resize_moves_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People keys that would change partition if their topic grew from three to six partitions."""
     keys = _people(spark, tables_dir).filter(F.col("key").isNotNull()).select("topic", "key").distinct()
     moved = resize_moves(keys, 3, 6)
     return moved.select("topic", key_text(F.col("key")).alias("key"), "from_partition", "to_partition")
 
 
 def key_partition_consistency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People keys written to more than one partition of the same topic."""
     keyed = people_records(_people(spark, tables_dir)).filter(F.col("key").isNotNull())
     spread = key_partition_spread(keyed)
     return spread.select("topic", key_text(F.col("key")).alias("key"), "partitions", "records")
@@ -235,4 +249,5 @@ def schema_versions(people: DataFrame) -> DataFrame:
 
 
 def people_schema_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per people topic and writer format or schema id, with tombstones and corrupt values."""
     return schema_versions(_people(spark, tables_dir))
