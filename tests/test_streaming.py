@@ -18,14 +18,24 @@ from logweave.streaming import revenue, tables
 PARTS = 4
 
 
-def split_table(src_dir: str, name: str, dst_dir: str, parts: int = PARTS) -> list[str]:
-    """Write the table as ``parts`` files with rows dealt round-robin, so copies
-    of one record usually land in different files. Returns the file paths."""
+def split_table(
+    src_dir: str, name: str, dst_dir: str, parts: int = PARTS, in_time_order: bool = False
+) -> list[str]:
+    """Write the table as ``parts`` files. By default rows are dealt
+    round-robin, so copies of one record usually land in different files; with
+    ``in_time_order`` the files hold consecutive ranges of append time, as a
+    log delivers them. Returns the file paths."""
     table = pq.read_table(os.path.join(src_dir, f"{name}.parquet"))
+    if in_time_order:
+        table = table.sort_by("timestamp")
     idx = list(range(table.num_rows))
+    size = -(-len(idx) // parts)
     paths = []
     for p in range(parts):
-        chunk = table.take([i for i in idx if i % parts == p])
+        if in_time_order:
+            chunk = table.slice(p * size, size)
+        else:
+            chunk = table.take([i for i in idx if i % parts == p])
         path = os.path.join(dst_dir, f"{name}-part{p}.parquet")
         pq.write_table(chunk, path + ".tmp")
         paths.append(path)
@@ -38,11 +48,13 @@ def publish(paths: list[str]) -> None:
         os.replace(path + ".tmp", path)
 
 
-def stream_folder(src_dir: str, split: str, keep: list[str]) -> tuple[str, list[str]]:
+def stream_folder(
+    src_dir: str, split: str, keep: list[str], in_time_order: bool = False
+) -> tuple[str, list[str]]:
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in keep:
         shutil.copy(os.path.join(src_dir, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
-    return folder, split_table(src_dir, split, folder)
+    return folder, split_table(src_dir, split, folder, in_time_order=in_time_order)
 
 
 @pytest.mark.parametrize("scale", ["sf0001", "odd"])
@@ -117,3 +129,34 @@ def test_flow_metrics_per_batch_add_up_to_the_batch_totals(spark, odd):
     expected = orders.flow_metrics_job(spark, odd)
     assert rows_of_spark(streamed) == rows_of_spark(expected)
     assert rows_of_spark(again) == rows_of_spark(expected)
+
+
+def test_watermarked_windows_are_a_subset_of_batch_windows(spark, sf0001):
+    """Closing windows at the watermark may drop late orders and hold back the
+    last windows, but never invents revenue."""
+    folder, parts = stream_folder(sf0001, "order_created", ["product_changelog"], in_time_order=True)
+    publish(parts)
+    streamed = {
+        (r.customerId, r.window_start): r.revenue
+        for r in revenue.watermarked_tumbling_job(spark, folder, max_files=1).collect()
+    }
+    batch = {
+        (r.customerId, r.window_start): r.revenue
+        for r in orders.tumbling_revenue_job(spark, sf0001).collect()
+    }
+    assert streamed
+    assert set(streamed) <= set(batch)
+    assert all(v <= batch[k] for k, v in streamed.items())
+
+
+def test_bounded_dedupe_keeps_every_identity_once(spark, odd):
+    """Delivered in time order, every order is at most hours late, well inside
+    the de-duplication horizon: each identity comes out exactly once."""
+    from logweave.plans import order_reports
+
+    folder, parts = stream_folder(odd, "order_created", [], in_time_order=True)
+    publish(parts)
+    streamed = revenue.order_dedupe_stream_job(spark, folder, max_files=1)
+    identity = ["id", "customerId", "productId", "productQty", "createdMs"]
+    got = rows_of_spark(streamed.select(*identity))
+    assert got == rows_of_spark(order_reports.dedupe_orders_job(spark, odd).select(*identity))
