@@ -160,3 +160,45 @@ def test_bounded_dedupe_keeps_every_identity_once(spark, odd):
     identity = ["id", "customerId", "productId", "productQty", "createdMs"]
     got = rows_of_spark(streamed.select(*identity))
     assert got == rows_of_spark(order_reports.dedupe_orders_job(spark, odd).select(*identity))
+
+
+def test_streaming_sessions_match_batch_sessions(spark, sf0001):
+    """On a stream, sessions come from Spark's session_window; with every
+    session closed they equal the batch two-level result."""
+    from pyspark.sql import functions as F
+
+    from logweave.operators.streams import window_session
+    from logweave.sources.tables import read_table_stream
+
+    folder, parts = stream_folder(sf0001, "order_created", [], in_time_order=True)
+    publish(parts)
+    aggs = [F.count(F.lit(1)).alias("orders")]
+    stream = read_table_stream(spark, folder, "order_created", 1).withColumn(
+        "t", F.timestamp_millis("createdMs")
+    )
+    sessions = window_session(stream, "t", 1800, ["customerId"], aggs, watermark="1 day")
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = os.path.join(scratch, "sessions")
+    query = (
+        sessions.writeStream.outputMode("complete")
+        .foreachBatch(lambda b, i: b.write.mode("overwrite").parquet(out))
+        .option("checkpointLocation", os.path.join(scratch, "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    streamed = spark.read.parquet(out).select("customerId", "window_start", "orders")
+    batch_src = spark.read.parquet(os.path.join(sf0001, "order_created.parquet")).withColumn(
+        "t", F.timestamp_millis("createdMs")
+    )
+    batch = window_session(batch_src, "t", 1800, ["customerId"], aggs).select("customerId", "window_start", "orders")
+    assert rows_of_spark(streamed) == rows_of_spark(batch)
+
+
+def test_log_scan_decodes_keys(spark, sf0001):
+    from logweave.sources.logs import log_scan
+
+    people = log_scan(spark, os.path.join(sf0001, "people_log.parquet"), key_type="string")
+    assert dict(people.dtypes)["key"] == "string"
+    raw = spark.read.parquet(os.path.join(sf0001, "people_log.parquet"))
+    assert people.count() == raw.count()
