@@ -130,6 +130,31 @@ def quantity_percentiles(orders: DataFrame, accuracy: int = 10_000) -> DataFrame
     )
 
 
+def lateness_percentiles(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per hour of arrival: records, approximate median, 90th and 99th
+    percentile and the exact maximum of lateness (append time minus creation
+    time, in milliseconds) -- what a watermark's allowed lateness must cover.
+    Lateness is a property of each row, so copies share it; records are still
+    collapsed first so a redelivered burst does not skew the percentiles."""
+    records = distinct_records(orders).select(
+        hour_start("timestamp").alias("hour_start"),
+        (timestamp_to_millis("timestamp") - F.col("createdMs")).alias("lateness_ms"),
+    )
+    q = F.percentile_approx("lateness_ms", [0.5, 0.9, 0.99], accuracy)
+    return records.groupBy("hour_start").agg(
+        F.count(F.lit(1)).alias("records"),
+        q.alias("q"),
+        F.max("lateness_ms").alias("max_ms"),
+    ).select(
+        "hour_start",
+        "records",
+        F.col("q")[0].alias("p50_ms"),
+        F.col("q")[1].alias("p90_ms"),
+        F.col("q")[2].alias("p99_ms"),
+        "max_ms",
+    )
+
+
 def order_event_time(orders: DataFrame) -> DataFrame:
     """Creation time as a timestamp and append time as epoch milliseconds."""
     return distinct_records(orders).select(
@@ -189,6 +214,11 @@ def quantity_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quantity_percentiles(_orders(spark, tables_dir))
 
 
+def lateness_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate lateness percentiles per hour of arrival, for sizing watermarks."""
+    return lateness_percentiles(_orders(spark, tables_dir))
+
+
 def order_event_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Creation time as a timestamp and append time as epoch milliseconds, per record."""
     return order_event_time(_orders(spark, tables_dir))

@@ -20,6 +20,8 @@ from logweave.sources.people import (
     PERSON_CAMEL,
     PERSON_V2,
     avro_value,
+    decode_avro_people,
+    decode_json_people,
     json_value,
     key_text,
     writer_format,
@@ -251,3 +253,59 @@ def schema_versions(people: DataFrame) -> DataFrame:
 def people_schema_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per people topic and writer format or schema id, with tombstones and corrupt values."""
     return schema_versions(_people(spark, tables_dir))
+
+
+def publish_round_trip(drafts: DataFrame) -> DataFrame:
+    """Publish every titled draft with each service's rules, read it back with
+    the consumer of its format, and count per topic what survives the trip:
+    ``published``, ``readable``, ``names_lost`` (the draft had a name but the
+    consumed person has none -- the Java JSON writer's ``surname`` and the
+    camel-case Avro fields do not match the readers' field names) and
+    ``titles_changed`` (the consumed title differs from the draft's title, as
+    title-casing does). Aggregates only, so no decoded row is filtered."""
+    original = drafts.select(
+        "draft_id",
+        F.col("full_name").alias("d_full"),
+        F.col("first_name").alias("d_first"),
+        F.col("last_name").alias("d_last"),
+        F.col("title").alias("d_title"),
+    )
+    requested = drafts.select("draft_id", F.col("requested_at").alias("timestamp"))
+    formats = [
+        (python_json_records(drafts).unionByName(java_json_records(drafts)), decode_json_people, "json"),
+        (python_avro_records(drafts).unionByName(java_avro_records(drafts)), decode_avro_people, "avro"),
+    ]
+    outcomes = []
+    for records, decode, fmt in formats:
+        decoded = decode(records.join(requested, "draft_id").drop("draft_id")).join(
+            records.select("topic", "partition", "offset", "draft_id"), ["topic", "partition", "offset"]
+        )
+        if fmt == "json":
+            had_name, kept_name = F.col("d_full").isNotNull(), F.col("name").isNotNull()
+        else:
+            had_name = F.col("d_first").isNotNull() | F.col("d_last").isNotNull()
+            kept_name = F.col("first_name").isNotNull() | F.col("last_name").isNotNull()
+        outcomes.append(
+            decoded.join(original, "draft_id").select(
+                "topic",
+                "readable",
+                (F.col("readable") & had_name & ~kept_name).alias("__lost"),
+                (F.col("readable") & (F.col("title") != F.col("d_title"))).alias("__changed"),
+            )
+        )
+    return (
+        outcomes[0]
+        .unionByName(outcomes[1])
+        .groupBy("topic")
+        .agg(
+            F.count(F.lit(1)).alias("published"),
+            F.count_if("readable").alias("readable"),
+            F.count_if("__lost").alias("names_lost"),
+            F.count_if("__changed").alias("titles_changed"),
+        )
+    )
+
+
+def people_publish_round_trip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What survives publishing the drafts and reading them back, per service."""
+    return publish_round_trip(_drafts(spark, tables_dir))

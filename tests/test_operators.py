@@ -210,3 +210,23 @@ def test_lag_history_matches_python(spark, request, scale):
         for r in logs.consumer_lag_history_job(spark, folder).collect()
     }
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_lateness_percentiles_within_rank_error(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    rows = brute.distinct_positions(brute.read_rows(folder, "order_created"), ("partition", "offset"))
+    late = defaultdict(list)
+    for r in rows:
+        ms = (r["timestamp"] - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(milliseconds=1)
+        hour = r["timestamp"].replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        late[hour].append(ms - r["createdMs"])
+    got = order_reports.lateness_percentiles_job(spark, folder).collect()
+    assert {r.hour_start.replace(tzinfo=None) for r in got} == set(late)
+    for r in got:
+        values = sorted(late[r.hour_start.replace(tzinfo=None)])
+        n = len(values)
+        assert r.records == n and r.max_ms == values[-1]
+        for q, v in ((0.5, r.p50_ms), (0.9, r.p90_ms), (0.99, r.p99_ms)):
+            assert sum(1 for x in values if x <= v) >= q * n - 0.01 * n - 1
+            assert sum(1 for x in values if x < v) <= q * n + 0.01 * n + 1

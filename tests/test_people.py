@@ -237,3 +237,18 @@ def test_technologist_export_and_generate(spark, folder):
         counts = Counter(r.lastName for r in generated)
         expected = len(generated) / len(options[1])
         assert all(abs(c - expected) < 6 * expected**0.5 + 1 for c in counts.values())
+
+
+def test_publish_round_trip(spark, folder):
+    drafts = [d for d in brute.read_rows(folder, "person_draft") if d["title"] is not None]
+    n = len(drafts)
+    retitled = sum(1 for d in drafts if brute.title_case(d["title"]) != d["title"])
+    named = sum(1 for d in drafts if d["first_name"] is not None or d["last_name"] is not None)
+    expected = {
+        ("people.basic.python", n, n, 0, retitled),
+        ("people.basic.java", n, n, n, 0),
+        ("people.avro.python", n, n, 0, retitled),
+        ("people.avro.java", n, n, named, 0),
+    }
+    got = {tuple(r) for r in people.people_publish_round_trip_job(spark, folder).collect()}
+    assert got == expected
