@@ -12,7 +12,7 @@ from logweave.operators.aggregates import (
     order_revenue,
     reduce_by_key,
 )
-from logweave.operators.asof import asof_lookup, fits_broadcast
+from logweave.operators.asof import asof_lookup, broadcast_if_small, fits_broadcast
 from logweave.operators.changelog import (
     distinct_records,
     effective_versions,
@@ -54,6 +54,7 @@ __all__ = [
     "order_revenue",
     "reduce_by_key",
     "asof_lookup",
+    "broadcast_if_small",
     "fits_broadcast",
     "distinct_records",
     "effective_versions",

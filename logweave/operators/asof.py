@@ -38,6 +38,13 @@ def fits_broadcast(df: DataFrame, limit: int, max_bytes: int = DEFAULT_BROADCAST
     return stats["n"] <= limit and (stats["b"] or 0) <= max_bytes
 
 
+def broadcast_if_small(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint when ``fits_broadcast`` proves it small;
+    otherwise unchanged, so the planner picks a shuffle join (and adaptive
+    execution can still switch to a broadcast at run time)."""
+    return F.broadcast(df) if fits_broadcast(df, limit) else df
+
+
 def _bucket(ts, seconds: int):
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
 

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.operators.asof import broadcast_if_small
 from logweave.operators.changelog import distinct_records
 from logweave.operators.maintenance import log_retain, retention_cutoff
 from logweave.operators.offsets import (
@@ -44,12 +45,12 @@ def retain_orders(orders: DataFrame, topic_config: DataFrame) -> DataFrame:
 def retain_people(people: DataFrame, topic_config: DataFrame) -> DataFrame:
     """Records of the people topics within each topic's own retention; topics
     that are not ``delete`` topics are kept whole. The configuration holds one
-    row per topic, so it is broadcast."""
+    row per topic, so it is broadcast (after the size check)."""
     as_of = people.select(F.max("timestamp")).scalar()
     policy = topic_config.filter(F.col("cleanup_policy") == "delete").select(
         "topic", F.col("retention_ms").alias("__ret")
     )
-    joined = people.join(F.broadcast(policy), "topic", "left")
+    joined = people.join(broadcast_if_small(policy), "topic", "left")
     keep = F.col("__ret").isNull() | (F.col("timestamp") >= retention_cutoff(as_of, F.col("__ret")))
     return distinct_records(joined.filter(keep).drop("__ret"), ("topic", "partition", "offset")).select(
         *people.columns
@@ -73,11 +74,12 @@ def people_log_retain_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_orders(orders: DataFrame, commits: DataFrame, group: str = REPLAY_GROUP) -> DataFrame:
     """Order records a group has not processed yet: from its committed offset
     (inclusive) in each partition, or the whole partition when never committed.
-    The starts table has one row per log partition and is broadcast."""
+    The starts table has one row per log partition; it is broadcast after the
+    size check."""
     bounds = partition_bounds(orders.select("partition", "offset"), ORDER_TOPIC)
     starts = replay_starts(commits.filter(F.col("topic") == ORDER_TOPIC), bounds, group)
     starts = starts.select("partition", "start_offset")
-    joined = orders.join(F.broadcast(starts), "partition", "inner")
+    joined = orders.join(broadcast_if_small(starts), "partition", "inner")
     return distinct_records(joined.filter(F.col("offset") >= F.col("start_offset"))).select(
         *ORDER_COLUMNS
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.operators.asof import broadcast_if_small
 from logweave.operators.records import int_key, long_key, utf8_key
 from logweave.schemas import ENVELOPE
 
@@ -71,7 +72,7 @@ def log_replay(
     has one) giving the first offset to read; partitions it does not name are
     read from their beginning. ``end`` is a DataFrame of the same shape with
     exclusive end offsets. Position tables have one row per log partition, so
-    they are broadcast."""
+    they are broadcast once their size is checked."""
     if isinstance(start, str):
         if start == "earliest":
             out = log
@@ -82,13 +83,13 @@ def log_replay(
     else:
         on = [c for c in ("topic", "partition") if c in start.columns]
         starts = start.select(*on, F.col("offset").alias("__start"))
-        out = log.join(F.broadcast(starts), on, "left").filter(
+        out = log.join(broadcast_if_small(starts), on, "left").filter(
             F.col("__start").isNull() | (F.col("offset") >= F.col("__start"))
         ).drop("__start")
     if end is not None:
         on = [c for c in ("topic", "partition") if c in end.columns]
         ends = end.select(*on, F.col("offset").alias("__end"))
-        out = out.join(F.broadcast(ends), on, "left").filter(
+        out = out.join(broadcast_if_small(ends), on, "left").filter(
             F.col("__end").isNull() | (F.col("offset") < F.col("__end"))
         ).drop("__end")
     return out
