@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logweave.operators.asof import broadcast_if_small
 from logweave.operators.changelog import distinct_records
-from logweave.operators.maintenance import log_retain, retention_cutoff
+from logweave.operators.maintenance import log_retain
 from logweave.operators.offsets import (
     commit_resets,
     committed_offsets,
@@ -33,28 +33,40 @@ def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def retain_orders(orders: DataFrame, topic_config: DataFrame) -> DataFrame:
     """Records of the order log within its topic's retention, measured back from
-    the log's latest timestamp (never the clock). Both bounds are scalar
-    subqueries, so nothing is collected to the driver."""
-    as_of = orders.select(F.max("timestamp")).scalar()
-    retention = (
-        topic_config.filter(F.col("topic") == ORDER_TOPIC).select(F.max("retention_ms")).scalar()
-    )
-    return log_retain(orders, retention_cutoff(as_of, retention)).select(*ORDER_COLUMNS)
+    the log's latest timestamp (never the clock).
+
+    The cut-off is computed first (one scalar: a max over the timestamp column
+    and one configuration row) and then applied as a literal, so it reaches the
+    Parquet scan as a pushed filter and row groups wholly older than the cut-off
+    are skipped -- retention reads only the recent end of an append-ordered
+    log."""
+    as_of = orders.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+    retention = topic_config.filter(F.col("topic") == ORDER_TOPIC).agg(F.max("retention_ms")).first()[0]
+    if as_of is None or retention is None:
+        return distinct_records(orders).select(*ORDER_COLUMNS)
+    cutoff = F.timestamp_micros(F.lit(as_of - retention * 1000))
+    return log_retain(orders, cutoff).select(*ORDER_COLUMNS)
 
 
 def retain_people(people: DataFrame, topic_config: DataFrame) -> DataFrame:
     """Records of the people topics within each topic's own retention; topics
-    that are not ``delete`` topics are kept whole. The configuration holds one
-    row per topic, so it is broadcast (after the size check)."""
-    as_of = people.select(F.max("timestamp")).scalar()
-    policy = topic_config.filter(F.col("cleanup_policy") == "delete").select(
-        "topic", F.col("retention_ms").alias("__ret")
-    )
-    joined = people.join(broadcast_if_small(policy), "topic", "left")
-    keep = F.col("__ret").isNull() | (F.col("timestamp") >= retention_cutoff(as_of, F.col("__ret")))
-    return distinct_records(joined.filter(keep).drop("__ret"), ("topic", "partition", "offset")).select(
-        *people.columns
+    that are not ``delete`` topics are kept whole.
+
+    The configuration has one row per topic, so its ``delete`` rows are read
+    on the driver and turned, with the log's latest time (one scalar), into a
+    literal predicate per topic that the Parquet scan can push down."""
+    as_of = people.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+    policies = (
+        topic_config.filter(F.col("cleanup_policy") == "delete")
+        .select("topic", "retention_ms")
+        .collect()
     )
+    keep = ~F.col("topic").isin(*[p.topic for p in policies]) if policies else F.lit(True)
+    if as_of is not None:
+        for policy in policies:
+            cutoff = F.timestamp_micros(F.lit(as_of - policy.retention_ms * 1000))
+            keep = keep | ((F.col("topic") == policy.topic) & (F.col("timestamp") >= cutoff))
+    return distinct_records(people.filter(keep), ("topic", "partition", "offset")).select(*people.columns)
 
 
 def order_log_retain_job(spark: SparkSession, tables_dir: str) -> DataFrame:
