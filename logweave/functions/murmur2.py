@@ -16,8 +16,11 @@ of such a value with the multiplier stays below 2^63, so it never overflows
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -143,6 +146,9 @@ def _hash_arrow(keys: pa.Array) -> pa.Array:
     return pa.array(h.astype(np.int64), mask=keys.is_null().to_numpy(zero_copy_only=False))
 
 
+# Ship the batch function to the Python workers by value: they then need only
+# numpy and pyarrow, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _murmur2_batch = arrow_udf(_hash_arrow, LongType())
 
 

@@ -277,9 +277,7 @@ def publish_round_trip(drafts: DataFrame) -> DataFrame:
     ]
     outcomes = []
     for records, decode, fmt in formats:
-        decoded = decode(records.join(requested, "draft_id").drop("draft_id")).join(
-            records.select("topic", "partition", "offset", "draft_id"), ["topic", "partition", "offset"]
-        )
+        decoded = decode(records.join(requested, "draft_id"), keep=["draft_id"])
         if fmt == "json":
             had_name, kept_name = F.col("d_full").isNotNull(), F.col("name").isNotNull()
         else:

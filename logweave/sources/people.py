@@ -75,14 +75,14 @@ PEOPLE_AVRO_COLUMNS = [
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "timestamp", "raw_key", "value", "reason"]
 
 
-def decode_json_people(records: DataFrame) -> DataFrame:
+def decode_json_people(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decode live records of the JSON people topics.
 
     Rows: ``topic, partition, offset, key, id, name, title, missing`` where
     ``missing`` lists the null fields among id, name, title, plus ``readable``
     (one UTF-8 JSON object) and, for the others, ``reason`` with the raw
-    ``raw_key``/``value``/``timestamp`` kept for quarantine. Use
-    ``split_readable`` to separate the two."""
+    ``raw_key``/``value``/``timestamp`` kept for quarantine, and any ``keep``
+    columns carried through. Use ``split_readable`` to separate the two."""
     live = records.filter(F.col("value").isNotNull())
     text = F.col("value").cast("string")
     parsed = live.withColumn("__p", parse_json_object(text)).withColumn(
@@ -110,6 +110,7 @@ def decode_json_people(records: DataFrame) -> DataFrame:
         missing.alias("missing"),
         "readable",
         F.when(~F.col("readable"), F.lit("not a JSON object")).alias("reason"),
+        *(keep or []),
     )
 
 
@@ -124,7 +125,7 @@ def split_readable(decoded: DataFrame, columns: list[str]) -> tuple[DataFrame, D
     return people, quarantine
 
 
-def decode_avro_people(records: DataFrame) -> DataFrame:
+def decode_avro_people(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decode live records of the Avro people topics.
 
     Each value is read with its writer schema (ids 1, 2 and 3) and projected to
@@ -132,7 +133,8 @@ def decode_avro_people(records: DataFrame) -> DataFrame:
     ``firstName``/``lastName`` have no counterpart, so ``first_name`` and
     ``last_name`` are null for them. A value is not ``readable`` when its
     header is bad, its schema id unknown, or its body is not exactly one
-    record; ``reason`` says which. Use ``split_readable`` to separate them."""
+    record; ``reason`` says which. ``keep`` columns are carried through. Use
+    ``split_readable`` to separate them."""
     live = records.filter(F.col("value").isNotNull()).withColumn(
         "__sid", header_schema_id(F.col("value"))
     )
@@ -165,6 +167,7 @@ def decode_avro_people(records: DataFrame) -> DataFrame:
         title.alias("title"),
         "readable",
         F.when(~F.col("readable"), reason).alias("reason"),
+        *(keep or []),
     )
 
 
