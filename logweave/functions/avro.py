@@ -82,27 +82,24 @@ def _byte_at(hexed: Column, pos: Column) -> Column:
     return F.conv(F.substr(hexed, pos * 2 + 1, F.lit(2)), 16, 10).cast("long")
 
 
-def _with_varint(df: DataFrame, hexed: str, pos: Column, prefix: str) -> DataFrame:
+def _with_varint(df: DataFrame, hexed: str, pos: Column, prefix: str) -> tuple[DataFrame, list[str]]:
     """Adds ``<prefix>v`` and ``<prefix>l``: value and byte length of the
     variable-length integer at byte ``pos``; both null when it runs past the
-    data or over 5 bytes. Bytes, length and value are separate projections
-    (plain columns, not struct fields) so the optimizer never re-expands one
-    inside another."""
+    data or over 5 bytes. Two projections: the bytes, then length and value
+    (plain columns, never struct fields, so the optimizer does not re-expand
+    one inside another). Returns the frame and its temporary byte columns."""
     names = [f"{prefix}b{i}" for i in range(MAX_VARINT_BYTES)]
-    out = df.withColumns(
-        {name: _byte_at(F.col(hexed), pos + i) for i, name in enumerate(names)}
-    )
+    out = df.withColumns({name: _byte_at(F.col(hexed), pos + i) for i, name in enumerate(names)})
     length = None
     for i, name in enumerate(names):
         cond = F.col(name) < F.lit(0x80)
         length = F.when(cond, F.lit(i + 1)) if length is None else length.when(cond, F.lit(i + 1))
-    out = out.withColumn(f"{prefix}l", length)
     value = F.lit(0).cast("long")
     for i, name in enumerate(names):
         part = F.shiftleft(F.col(name).bitwiseAND(F.lit(0x7F)), 7 * i)
-        value = value + F.when(F.col(f"{prefix}l") > i, part).otherwise(F.lit(0).cast("long"))
-    out = out.withColumn(f"{prefix}v", F.when(F.col(f"{prefix}l").isNotNull(), value))
-    return out.drop(*names)
+        value = value + F.when(length > i, part).otherwise(F.lit(0).cast("long"))
+    out = out.withColumns({f"{prefix}l": length, f"{prefix}v": F.when(length.isNotNull(), value)})
+    return out, names
 
 
 def decode_record(
@@ -117,7 +114,7 @@ def decode_record(
     Adds ``<prefix><field>`` columns and ``<prefix>ok``, which is true only when
     the body is exactly one record of that schema using every byte. ``when``
     limits decoding to the rows it holds for (others get nulls). Positions move
-    from field to field through plain columns, one projection per step.
+    from field to field through plain columns, a few projections per field.
     """
     guard = F.lit(True) if when is None else when
     hx, n, pos, ok = f"{prefix}_hex", f"{prefix}_n", f"{prefix}_pos", f"{prefix}ok"
@@ -130,12 +127,13 @@ def decode_record(
             ok: F.col(hx).isNotNull(),
         }
     )
+    temporary: list[str] = []
     for f in fields:
         name = f"{prefix}{f.name}"
         br, ln = f"{name}__br_", f"{name}__len_"
         start, null_next = f"{name}__s", f"{name}__nn"
         if f.nullable:
-            out = _with_varint(out, hx, F.col(pos), br)
+            out, tmp = _with_varint(out, hx, F.col(pos), br)
             bv, bl = F.col(f"{br}v"), F.col(f"{br}l")
             out = out.withColumns(
                 {
@@ -144,23 +142,24 @@ def decode_record(
                     null_next: F.when(bv == 0, F.col(pos) + bl),
                 }
             )
+            temporary += tmp + [f"{br}v", f"{br}l", start, null_next]
+            begin, after_null = F.col(start), F.col(null_next)
         else:
-            out = out.withColumns({start: F.col(pos), null_next: F.lit(None).cast("long")})
-        out = _with_varint(out, hx, F.col(start), ln)
+            begin, after_null = F.col(pos), F.lit(None).cast("long")
+        out, tmp = _with_varint(out, hx, begin, ln)
+        temporary += tmp + [f"{ln}v", f"{ln}l"]
         lv, ll = F.col(f"{ln}v"), F.col(f"{ln}l")
         nbytes = F.shiftright(lv, 1)
-        data_start = F.col(start) + ll
+        data_start = begin + ll
         fits = (lv.bitwiseAND(F.lit(1)) == 0) & (data_start + nbytes <= F.col(n))
-        out = out.withColumn(
-            ok, F.col(ok) & (F.col(start).isNull() | F.coalesce(fits, F.lit(False)))
-        )
+        still_ok = F.col(ok) & (begin.isNull() | F.coalesce(fits, F.lit(False)))
         text = F.decode(F.unhex(F.substr(F.col(hx), data_start * 2 + 1, nbytes * 2)), "UTF-8")
         out = out.withColumns(
             {
-                name: F.when(F.col(ok) & F.col(start).isNotNull(), text),
-                pos: F.when(F.col(ok), F.coalesce(data_start + nbytes, F.col(null_next))),
+                ok: still_ok,
+                name: F.when(still_ok & begin.isNotNull(), text),
+                pos: F.when(still_ok, F.coalesce(data_start + nbytes, after_null)),
             }
         )
-        out = out.drop(f"{br}v", f"{br}l", f"{ln}v", f"{ln}l", start, null_next)
     out = out.withColumn(ok, F.coalesce(F.col(ok) & (F.col(pos) == F.col(n)), F.lit(False)))
-    return out.drop(hx, n, pos)
+    return out.drop(hx, n, pos, *temporary)

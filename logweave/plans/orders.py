@@ -63,7 +63,8 @@ def price_orders(orders: DataFrame, product_changelog: DataFrame, how: str = "in
     and ``priced`` (a live version was found). With ``how="inner"`` unpriced
     orders are dropped; with ``how="left"`` they are kept with nulls.
     """
-    looked_up = asof_lookup(orders, product_changelog, "productId", "timestamp", how="left" if how == "left" else "inner")
+    join = "left" if how == "left" else "inner"
+    looked_up = asof_lookup(orders, product_changelog, "productId", "timestamp", how=join)
     priced = F.col("v_value").isNotNull()
     out = looked_up.select(
         *orders.columns,

@@ -46,26 +46,15 @@ def _people(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ publishing
 
 
-def publish_records(
-    drafts: DataFrame,
-    topic: str,
-    key: Column,
-    value: Column,
-    partitions: int = PUBLISH_PARTITIONS,
-) -> DataFrame:
-    """Keyed log records for the drafts: partition by the default partitioner
-    and offsets from 0 per partition in request order (requested_at, draft_id).
+def publish_records(encoded: DataFrame, partitions: int = PUBLISH_PARTITIONS) -> DataFrame:
+    """Keyed log records for encoded drafts (``draft_id, requested_at, topic,
+    key, value``): partition by the default partitioner and offsets from 0 per
+    partition in request order (requested_at, draft_id).
 
     Offsets are dense numbers per partition, computed by a two-level scan over
     blocks of (request time, draft id), so no partition -- not even one huge
     request -- is numbered by a single task."""
-    keyed = drafts.select(
-        "draft_id",
-        "requested_at",
-        F.lit(topic).alias("topic"),
-        key.alias("key"),
-        value.alias("value"),
-    ).withColumn("partition", default_partition(F.col("key"), partitions))
+    keyed = encoded.withColumn("partition", default_partition(F.col("key"), partitions))
     block = F.struct(F.col("requested_at"), F.floor(F.col("draft_id") / DRAFT_BLOCK).alias("b"))
     numbered = sequence_numbers(
         keyed.withColumn("__block", block), ["partition"], "__block", ["requested_at", "draft_id"], "offset"
@@ -81,17 +70,22 @@ def rejected(drafts: DataFrame) -> DataFrame:
     return drafts.filter(F.col("title").isNull()).withColumn("reason", F.lit("null title"))
 
 
-def python_json_records(drafts: DataFrame) -> DataFrame:
+def _encoded(drafts: DataFrame, topic: str, key: Column, value: Column) -> DataFrame:
+    return drafts.select(
+        "draft_id", "requested_at", F.lit(topic).alias("topic"), key.alias("key"), value.alias("value")
+    )
+
+
+def python_json_values(drafts: DataFrame) -> DataFrame:
     """Python JSON service: title-cased title, alphanumeric slug key, JSON
     ``{id, name, title}``."""
-    t = title_case("title")
-    ok = accepted(drafts).withColumn("__t", t)
+    ok = accepted(drafts).withColumn("__t", title_case("title"))
     value = json_value({"id": F.col("person_id"), "name": F.col("full_name"), "title": F.col("__t")})
     key = F.encode(slug_alnum(F.col("__t")), "UTF-8")
-    return publish_records(ok, "people.basic.python", key, value)
+    return _encoded(ok, "people.basic.python", key, value)
 
 
-def java_json_records(drafts: DataFrame) -> DataFrame:
+def java_json_values(drafts: DataFrame) -> DataFrame:
     """Java JSON service: whitespace slug of the raw title as key, JSON
     ``{id, surname, title}`` with the title unchanged."""
     ok = accepted(drafts)
@@ -99,25 +93,41 @@ def java_json_records(drafts: DataFrame) -> DataFrame:
         {"id": F.col("person_id"), "surname": F.col("full_name"), "title": F.col("title")}
     )
     key = F.encode(slug_whitespace("title"), "UTF-8")
-    return publish_records(ok, "people.basic.java", key, value)
+    return _encoded(ok, "people.basic.java", key, value)
 
 
-def python_avro_records(drafts: DataFrame) -> DataFrame:
+def python_avro_values(drafts: DataFrame) -> DataFrame:
     """Python Avro service: schema-2 records keyed by the alphanumeric slug of
     the title-cased title."""
     ok = accepted(drafts).withColumn("__t", title_case("title"))
     value = avro_value(2, PERSON_V2, [F.col("first_name"), F.col("last_name"), F.col("__t")])
     key = F.encode(slug_alnum(F.col("__t")), "UTF-8")
-    return publish_records(ok, "people.avro.python", key, value)
+    return _encoded(ok, "people.avro.python", key, value)
 
 
-def java_avro_records(drafts: DataFrame) -> DataFrame:
+def java_avro_values(drafts: DataFrame) -> DataFrame:
     """Java Avro producer: schema-3 (camel-case) records keyed by the joined
     first and last name."""
     ok = accepted(drafts)
     value = avro_value(3, PERSON_CAMEL, [F.col("first_name"), F.col("last_name"), F.col("title")])
     key = F.encode(full_name_key("first_name", "last_name"), "UTF-8")
-    return publish_records(ok, "people.avro.java", key, value)
+    return _encoded(ok, "people.avro.java", key, value)
+
+
+def python_json_records(drafts: DataFrame) -> DataFrame:
+    return publish_records(python_json_values(drafts))
+
+
+def java_json_records(drafts: DataFrame) -> DataFrame:
+    return publish_records(java_json_values(drafts))
+
+
+def python_avro_records(drafts: DataFrame) -> DataFrame:
+    return publish_records(python_avro_values(drafts))
+
+
+def java_avro_records(drafts: DataFrame) -> DataFrame:
+    return publish_records(java_avro_values(drafts))
 
 
 def _publish_job(spark: SparkSession, tables_dir: str, build, topic: str) -> DataFrame:
@@ -256,7 +266,7 @@ def people_schema_versions_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def publish_round_trip(drafts: DataFrame) -> DataFrame:
-    """Publish every titled draft with each service's rules, read it back with
+    """Encode every titled draft as each service publishes it, read it back with
     the consumer of its format, and count per topic what survives the trip:
     ``published``, ``readable``, ``names_lost`` (the draft had a name but the
     consumed person has none -- the Java JSON writer's ``surname`` and the
@@ -270,21 +280,33 @@ def publish_round_trip(drafts: DataFrame) -> DataFrame:
         F.col("last_name").alias("d_last"),
         F.col("title").alias("d_title"),
     )
-    requested = drafts.select("draft_id", F.col("requested_at").alias("timestamp"))
     formats = [
-        (python_json_records(drafts).unionByName(java_json_records(drafts)), decode_json_people, "json"),
-        (python_avro_records(drafts).unionByName(java_avro_records(drafts)), decode_avro_people, "avro"),
+        (python_json_values(drafts).unionByName(java_json_values(drafts)), decode_json_people, "json"),
+        (python_avro_values(drafts).unionByName(java_avro_values(drafts)), decode_avro_people, "avro"),
     ]
     outcomes = []
-    for records, decode, fmt in formats:
-        decoded = decode(records.join(requested, "draft_id"), keep=["draft_id"])
+    keep = ["draft_id", "d_full", "d_first", "d_last", "d_title"]
+    for encoded, decode, fmt in formats:
+        # Each draft stands at its own position; the partitioner plays no part
+        # here. Joining the draft's own fields first also keeps the encoding
+        # and decoding expressions in separate stages.
+        positioned = encoded.join(original, "draft_id").select(
+            "topic",
+            F.lit(0).alias("partition"),
+            F.col("draft_id").alias("offset"),
+            F.col("requested_at").alias("timestamp"),
+            "key",
+            "value",
+            *keep,
+        )
+        decoded = decode(positioned, keep=keep)
         if fmt == "json":
             had_name, kept_name = F.col("d_full").isNotNull(), F.col("name").isNotNull()
         else:
             had_name = F.col("d_first").isNotNull() | F.col("d_last").isNotNull()
             kept_name = F.col("first_name").isNotNull() | F.col("last_name").isNotNull()
         outcomes.append(
-            decoded.join(original, "draft_id").select(
+            decoded.select(
                 "topic",
                 "readable",
                 (F.col("readable") & had_name & ~kept_name).alias("__lost"),
