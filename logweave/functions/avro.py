@@ -82,14 +82,20 @@ def _byte_at(hexed: Column, pos: Column) -> Column:
     return F.conv(F.substr(hexed, pos * 2 + 1, F.lit(2)), 16, 10).cast("long")
 
 
-def _with_varint(df: DataFrame, hexed: str, pos: Column, prefix: str) -> tuple[DataFrame, list[str]]:
-    """Adds ``<prefix>v`` and ``<prefix>l``: value and byte length of the
-    variable-length integer at byte ``pos``; both null when it runs past the
-    data or over 5 bytes. Two projections: the bytes, then length and value
-    (plain columns, never struct fields, so the optimizer does not re-expand
-    one inside another). Returns the frame and its temporary byte columns."""
-    names = [f"{prefix}b{i}" for i in range(MAX_VARINT_BYTES)]
-    out = df.withColumns({name: _byte_at(F.col(hexed), pos + i) for i, name in enumerate(names)})
+def _byte_names(prefix: str) -> list[str]:
+    return [f"{prefix}b{i}" for i in range(MAX_VARINT_BYTES)]
+
+
+def _varint_bytes(hexed: str, pos: Column, prefix: str) -> dict[str, Column]:
+    """The up to 5 bytes of a variable-length integer at byte ``pos``."""
+    return {name: _byte_at(F.col(hexed), pos + i) for i, name in enumerate(_byte_names(prefix))}
+
+
+def _varint_value(prefix: str) -> dict[str, Column]:
+    """``<prefix>l`` and ``<prefix>v`` (byte length and value) from the byte
+    columns of ``_varint_bytes``; both null when the integer runs past the data
+    or over 5 bytes."""
+    names = _byte_names(prefix)
     length = None
     for i, name in enumerate(names):
         cond = F.col(name) < F.lit(0x80)
@@ -98,68 +104,105 @@ def _with_varint(df: DataFrame, hexed: str, pos: Column, prefix: str) -> tuple[D
     for i, name in enumerate(names):
         part = F.shiftleft(F.col(name).bitwiseAND(F.lit(0x7F)), 7 * i)
         value = value + F.when(length > i, part).otherwise(F.lit(0).cast("long"))
-    out = out.withColumns({f"{prefix}l": length, f"{prefix}v": F.when(length.isNotNull(), value)})
-    return out, names
+    return {f"{prefix}l": length, f"{prefix}v": F.when(length.isNotNull(), value)}
 
 
-def decode_record(
+def decode_records(
     df: DataFrame,
     value: str,
-    fields: list[AvroField],
-    prefix: str,
-    when: Column | None = None,
+    schemas: dict[str, tuple[list[AvroField], Column | None]],
 ) -> DataFrame:
-    """Decode the body of schema-tagged ``value`` as one record of ``fields``.
-
-    Adds ``<prefix><field>`` columns and ``<prefix>ok``, which is true only when
-    the body is exactly one record of that schema using every byte. ``when``
-    limits decoding to the rows it holds for (others get nulls). Positions move
-    from field to field through plain columns, a few projections per field.
-    """
-    guard = F.lit(True) if when is None else when
-    hx, n, pos, ok = f"{prefix}_hex", f"{prefix}_n", f"{prefix}_pos", f"{prefix}ok"
-    out = df.withColumns(
-        {hx: F.when(guard, F.hex(F.col(value))), n: F.octet_length(F.col(value)).cast("long")}
-    )
+    """Decode ``value`` under several writer schemas at once.
+
+    ``schemas`` maps a column prefix to ``(fields, guard)``; each adds
+    ``<prefix><field>`` columns and ``<prefix>ok`` (true only when the body is
+    exactly one record of that schema using every byte), decoding only rows
+    where its guard holds. All schemas advance field by field in lock-step,
+    each step one projection for all of them, and positions move through plain
+    columns so the optimizer never re-expands one step inside the next."""
+    cols = {p: (f"{p}_hex", f"{p}_n", f"{p}_pos", f"{p}ok") for p in schemas}
+    out = df
+    first: dict[str, Column] = {}
+    for p, (_, guard) in schemas.items():
+        hx, n, _, _ = cols[p]
+        first[hx] = F.when(guard if guard is not None else F.lit(True), F.hex(F.col(value)))
+        first[n] = F.octet_length(F.col(value)).cast("long")
+    out = out.withColumns(first)
     out = out.withColumns(
         {
-            pos: F.when(F.col(hx).isNotNull(), F.lit(5).cast("long")),
-            ok: F.col(hx).isNotNull(),
+            name: expr
+            for p in schemas
+            for name, expr in (
+                (cols[p][2], F.when(F.col(cols[p][0]).isNotNull(), F.lit(5).cast("long"))),
+                (cols[p][3], F.col(cols[p][0]).isNotNull()),
+            )
         }
     )
     temporary: list[str] = []
-    for f in fields:
-        name = f"{prefix}{f.name}"
-        br, ln = f"{name}__br_", f"{name}__len_"
-        start, null_next = f"{name}__s", f"{name}__nn"
-        if f.nullable:
-            out, tmp = _with_varint(out, hx, F.col(pos), br)
-            bv, bl = F.col(f"{br}v"), F.col(f"{br}l")
-            out = out.withColumns(
-                {
-                    ok: F.col(ok) & F.coalesce((bv == 0) | (bv == 2), F.lit(False)),
-                    start: F.when(bv == 2, F.col(pos) + bl),
-                    null_next: F.when(bv == 0, F.col(pos) + bl),
-                }
-            )
-            temporary += tmp + [f"{br}v", f"{br}l", start, null_next]
-            begin, after_null = F.col(start), F.col(null_next)
-        else:
-            begin, after_null = F.col(pos), F.lit(None).cast("long")
-        out, tmp = _with_varint(out, hx, begin, ln)
-        temporary += tmp + [f"{ln}v", f"{ln}l"]
-        lv, ll = F.col(f"{ln}v"), F.col(f"{ln}l")
-        nbytes = F.shiftright(lv, 1)
-        data_start = begin + ll
-        fits = (lv.bitwiseAND(F.lit(1)) == 0) & (data_start + nbytes <= F.col(n))
-        still_ok = F.col(ok) & (begin.isNull() | F.coalesce(fits, F.lit(False)))
-        text = F.decode(F.unhex(F.substr(F.col(hx), data_start * 2 + 1, nbytes * 2)), "UTF-8")
-        out = out.withColumns(
-            {
-                ok: still_ok,
-                name: F.when(still_ok & begin.isNotNull(), text),
-                pos: F.when(still_ok, F.coalesce(data_start + nbytes, after_null)),
-            }
-        )
-    out = out.withColumn(ok, F.coalesce(F.col(ok) & (F.col(pos) == F.col(n)), F.lit(False)))
-    return out.drop(hx, n, pos, *temporary)
+    for i in range(max(len(fields) for fields, _ in schemas.values())):
+        active = {p: fields[i] for p, (fields, _) in schemas.items() if i < len(fields)}
+        nullable = {p: f for p, f in active.items() if f.nullable}
+        begins: dict[str, tuple[Column, Column]] = {}
+        if nullable:
+            steps_bytes, steps_value, steps_branch = {}, {}, {}
+            for p, f in nullable.items():
+                hx, _, pos, _ = cols[p]
+                br = f"{p}{f.name}__br_"
+                steps_bytes.update(_varint_bytes(hx, F.col(pos), br))
+                steps_value.update(_varint_value(br))
+            out = out.withColumns(steps_bytes).withColumns(steps_value)
+            for p, f in nullable.items():
+                _, _, pos, ok = cols[p]
+                br, start, null_next = f"{p}{f.name}__br_", f"{p}{f.name}__s", f"{p}{f.name}__nn"
+                bv, bl = F.col(f"{br}v"), F.col(f"{br}l")
+                steps_branch[ok] = F.col(ok) & F.coalesce((bv == 0) | (bv == 2), F.lit(False))
+                steps_branch[start] = F.when(bv == 2, F.col(pos) + bl)
+                steps_branch[null_next] = F.when(bv == 0, F.col(pos) + bl)
+                temporary += _byte_names(br) + [f"{br}v", f"{br}l", start, null_next]
+                begins[p] = (F.col(start), F.col(null_next))
+            out = out.withColumns(steps_branch)
+        for p, f in active.items():
+            if p not in begins:
+                begins[p] = (F.col(cols[p][2]), F.lit(None).cast("long"))
+        steps_bytes, steps_value = {}, {}
+        for p, f in active.items():
+            ln = f"{p}{f.name}__len_"
+            steps_bytes.update(_varint_bytes(cols[p][0], begins[p][0], ln))
+            steps_value.update(_varint_value(ln))
+            temporary += _byte_names(ln) + [f"{ln}v", f"{ln}l"]
+        out = out.withColumns(steps_bytes).withColumns(steps_value)
+        finish: dict[str, Column] = {}
+        for p, f in active.items():
+            hx, n, pos, ok = cols[p]
+            ln = f"{p}{f.name}__len_"
+            begin, after_null = begins[p]
+            lv, ll = F.col(f"{ln}v"), F.col(f"{ln}l")
+            nbytes = F.shiftright(lv, 1)
+            data_start = begin + ll
+            fits = (lv.bitwiseAND(F.lit(1)) == 0) & (data_start + nbytes <= F.col(n))
+            still_ok = F.col(ok) & (begin.isNull() | F.coalesce(fits, F.lit(False)))
+            text = F.decode(F.unhex(F.substr(F.col(hx), data_start * 2 + 1, nbytes * 2)), "UTF-8")
+            finish[ok] = still_ok
+            finish[f"{p}{f.name}"] = F.when(still_ok & begin.isNotNull(), text)
+            finish[pos] = F.when(still_ok, F.coalesce(data_start + nbytes, after_null))
+        out = out.withColumns(finish)
+    out = out.withColumns(
+        {
+            cols[p][3]: F.coalesce(F.col(cols[p][3]) & (F.col(cols[p][2]) == F.col(cols[p][1])), F.lit(False))
+            for p in schemas
+        }
+    )
+    helpers = [c for p in schemas for c in cols[p][:3]]
+    return out.drop(*helpers, *temporary)
+
+
+def decode_record(
+    df: DataFrame,
+    value: str,
+    fields: list[AvroField],
+    prefix: str,
+    when: Column | None = None,
+) -> DataFrame:
+    """Decode the body of schema-tagged ``value`` as one record of ``fields``:
+    adds ``<prefix><field>`` columns and ``<prefix>ok`` (see ``decode_records``)."""
+    return decode_records(df, value, {prefix: (fields, when)})

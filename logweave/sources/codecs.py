@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logweave.functions.avro import AvroField, decode_record, header_schema_id, schema_tagged_value
+from logweave.functions.avro import AvroField, decode_records, header_schema_id, schema_tagged_value
 
 
 def json_publish(df: DataFrame, key: Column, columns: list[str]) -> DataFrame:
@@ -63,9 +63,11 @@ def avro_ingest(
     before filtering on ``readable`` (see ``people.split_readable``)."""
     defaults = defaults or {}
     live = log.withColumn("__sid", header_schema_id(F.col("value")))
-    decoded = live
-    for sid, fields in writer_schemas.items():
-        decoded = decode_record(decoded, "value", fields, f"__w{sid}_", when=F.col("__sid") == sid)
+    decoded = decode_records(
+        live,
+        "value",
+        {f"__w{sid}_": (fields, F.col("__sid") == sid) for sid, fields in writer_schemas.items()},
+    )
     readable = F.lit(False)
     for sid in writer_schemas:
         readable = F.when(F.col("__sid") == sid, F.col(f"__w{sid}_ok")).otherwise(readable)

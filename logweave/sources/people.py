@@ -12,7 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.avro import AvroField, decode_record, header_schema_id, schema_tagged_value
+from logweave.functions.avro import (
+    AvroField,
+    decode_record,
+    decode_records,
+    header_schema_id,
+    schema_tagged_value,
+)
 
 # Writer schemas of person records, by schema id.
 PERSON_V1 = [AvroField("name"), AvroField("title")]
@@ -138,9 +144,11 @@ def decode_avro_people(records: DataFrame, keep: list[str] | None = None) -> Dat
     live = records.filter(F.col("value").isNotNull()).withColumn(
         "__sid", header_schema_id(F.col("value"))
     )
-    decoded = live
-    for sid, fields in PERSON_SCHEMAS.items():
-        decoded = decode_record(decoded, "value", fields, f"__s{sid}_", when=F.col("__sid") == sid)
+    decoded = decode_records(
+        live,
+        "value",
+        {f"__s{sid}_": (fields, F.col("__sid") == sid) for sid, fields in PERSON_SCHEMAS.items()},
+    )
     ok = F.coalesce(
         F.when(F.col("__sid") == 1, F.col("__s1_ok"))
         .when(F.col("__sid") == 2, F.col("__s2_ok"))
