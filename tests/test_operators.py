@@ -230,3 +230,15 @@ def test_lateness_percentiles_within_rank_error(spark, request, scale):
         for q, v in ((0.5, r.p50_ms), (0.9, r.p90_ms), (0.99, r.p99_ms)):
             assert sum(1 for x in values if x <= v) >= q * n - 0.01 * n - 1
             assert sum(1 for x in values if x < v) <= q * n + 0.01 * n + 1
+
+
+def test_broadcast_guard_checks_rows_and_bytes(spark):
+    from logweave.operators.asof import broadcast_if_small, fits_broadcast
+
+    wide = spark.range(50).select(F.col("id"), F.repeat(F.lit("x"), 1000).alias("name"))
+    assert fits_broadcast(wide, 100)
+    assert not fits_broadcast(wide, 49)
+    assert not fits_broadcast(wide, 100, max_bytes=10_000)
+    assert not fits_broadcast(wide, 0)
+    hinted = broadcast_if_small(wide, 100).join(spark.range(10), "id")
+    assert "BroadcastExchange" in hinted._jdf.queryExecution().executedPlan().toString()
