@@ -252,3 +252,21 @@ def test_publish_round_trip(spark, folder):
     }
     got = {tuple(r) for r in people.people_publish_round_trip_job(spark, folder).collect()}
     assert got == expected
+
+
+def test_generic_json_ingest_agrees_with_the_consumer(spark, folder):
+    from pyspark.sql import functions as F
+
+    from logweave.schemas import PERSON_JSON
+    from logweave.sources.codecs import json_ingest
+
+    log = spark.read.parquet(f"{folder}/people_log.parquet").filter(
+        F.col("topic").isin("people.basic.python", "people.basic.java") & F.col("value").isNotNull()
+    ).dropDuplicates(["topic", "partition", "offset"])
+    generic = json_ingest(log, PERSON_JSON).filter(~F.col("corrupt")).select(
+        "topic", "partition", "offset", "id", "name", "title"
+    )
+    consumer = people_stream.json_consume_job(spark, folder).select(
+        "topic", "partition", "offset", "id", "name", "title"
+    )
+    assert {tuple(r) for r in generic.collect()} == {tuple(r) for r in consumer.collect()}
