@@ -50,6 +50,7 @@ class ByteBpe:
     def __init__(self, tokens: list[bytes], split: str = SPLIT):
         self.tokens = tokens
         self.ranks = {token: i for i, token in enumerate(tokens)}
+        self.lengths = [len(token) for token in tokens]
         self.pieces = regex.compile(split).findall
         self.automaton = ahocorasick.Automaton()
         for i, token in enumerate(tokens):
@@ -57,8 +58,9 @@ class ByteBpe:
         self.automaton.make_automaton()
         self.fits: dict[tuple[int, int], bool] = {}
         self.growth: dict[int, tuple[list[int], list[int]] | None] = {}
-        self.shorter: dict[int, int | None] = {}
+        self.shorter: dict[int, int] = {}
         self.known: dict[str, bytes] = {}
+        self.known_pieces: dict[str, bytes] = {}
 
     def merged(self, piece: bytes, below: int) -> list[int]:
         """Merge the pair of lowest rank until none under ``below`` is left. For the
@@ -89,12 +91,10 @@ class ByteBpe:
 
         Merges come in order of rank, so both tokens grow independently until a pair
         across their border has a lower rank than the next step of either side."""
-        known = self.fits.get((left, right))
-        if known is None:
-            if len(self.fits) > REMEMBERED:
-                self.fits.clear()
-            known = self.fits[left, right] = self._fit(left, right)
-        return known
+        if len(self.fits) > 4 * REMEMBERED:
+            self.fits.clear()
+        self.fits[left, right] = found = self._fit(left, right)
+        return found
 
     def _fit(self, left: int, right: int) -> bool:
         if self.grown(right) is None or left < 0:
@@ -116,49 +116,64 @@ class ByteBpe:
             else:
                 j += 1
 
-    def next_shorter(self, token: int) -> int | None:
-        """The longest other token that ``token`` begins with."""
-        if token not in self.shorter:
+    def next_shorter(self, token: int) -> int:
+        """The longest other token that ``token`` begins with, or -1."""
+        found = self.shorter.get(token)
+        if found is None:
             text = self.tokens[token]
-            self.shorter[token] = next((self.ranks[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in self.ranks), None)
-        return self.shorter[token]
+            found = next((self.ranks[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in self.ranks), -1)
+            self.shorter[token] = found
+        return found
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """The ids of one piece."""
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        longest: list[int | None] = [None] * (len(piece) + 1)
+        lengths, fits, fit = self.lengths, self.fits, self.fit
+        longest = [-1] * (len(piece) + 1)
         for end, token in self.automaton.iter(piece.decode("latin-1")):
-            begin = end + 1 - len(self.tokens[token])
-            longest[begin] = token  # later matches from here are longer
+            longest[end + 1 - lengths[token]] = token  # later matches from here are longer
         out: list[int] = []
         dead: set[int] = set()  # places from which nothing fits
-        at, token = 0, longest[0]
+        at, last, token = 0, -1, longest[0]
         while at < len(piece):
-            last = out[-1] if out else -1
-            while token is not None and (at + len(self.tokens[token]) in dead or not self.fit(last, token)):
+            while token >= 0:
+                after = at + lengths[token]
+                if after not in dead:
+                    fitting = fits.get((last, token))
+                    if fit(last, token) if fitting is None else fitting:
+                        break
                 token = self.next_shorter(token)
-            if token is None:
-                dead.add(at)
-                token = out.pop()
-                at -= len(self.tokens[token])
-                token = self.next_shorter(token)
-            else:
+            if token >= 0:
                 out.append(token)
-                at += len(self.tokens[token])
-                token = longest[at]
+                at, last, token = after, token, longest[after]
+            else:
+                dead.add(at)
+                at -= lengths[last]
+                token = self.next_shorter(out.pop())
+                last = out[-1] if out else -1
         return out
 
     def _stretch(self, text: str) -> bytes:
-        ids = [i for piece in self.pieces(text) for i in self.encode_piece(piece.encode())]
-        return np.array(ids, np.int32).tobytes()
+        """The ids of a stretch, packed. Its pieces are remembered too: the same word comes
+        with other punctuation."""
+        packed = []
+        for piece in self.pieces(text):
+            found = self.known_pieces.get(piece)
+            if found is None:
+                found = np.array(self.encode_piece(piece.encode()), np.int32).tobytes()
+                if len(piece) <= LONG:
+                    self.known_pieces[piece] = found
+            packed.append(found)
+        return b"".join(packed)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, by stretches up to the next word: most are known."""
         known, ids = self.known, []
         if len(known) > REMEMBERED:
             known.clear()
+            self.known_pieces.clear()
         space = ""
         for word in _SURE_SPLIT.split(text):
             found = known.get(word) if space else None
@@ -213,7 +228,11 @@ def decoder(spark: SparkSession, vocabulary: str | None = None) -> Callable[[Col
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
         bpe = _on_worker(tokens.value)
-        return pa.array([None if row is None else bpe.decode(row) for row in (x.as_py() for x in ids)], pa.binary())
+        flat = ids.flatten().to_numpy()
+        ends = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])
+        size = np.concatenate([[0], np.cumsum(np.array(bpe.lengths)[flat])])
+        parts = [pa.array(size[ends].astype(np.int32)).buffers()[1], pa.py_buffer(bpe.decode(flat.tolist()))]
+        return pa.Array.from_buffers(pa.binary(), len(ids), [ids.is_valid().buffers()[1], *parts])
 
     return decode
 
