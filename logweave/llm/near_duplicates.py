@@ -163,7 +163,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
     texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text"))
     block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    sets = areas.join(texts, "node").select("node", "component", "blocks", block.alias("block"), packed_set("text").alias("shingles"))
+    # The areas grow with the corpus, so they are never broadcast.
+    sets = areas.join(texts.hint("merge"), "node").select("node", "component", "blocks", block.alias("block"), packed_set("text").alias("shingles"))
     pairs = sets.select("node", "shingles", "component", "block", other).select(
         "node", "shingles", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
     )
