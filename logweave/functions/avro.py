@@ -181,7 +181,9 @@ def decode_records(
             data_start = begin + ll
             fits = (lv.bitwiseAND(F.lit(1)) == 0) & (data_start + nbytes <= F.col(n))
             still_ok = F.col(ok) & (begin.isNull() | F.coalesce(fits, F.lit(False)))
-            text = F.decode(F.unhex(F.substr(F.col(hx), data_start * 2 + 1, nbytes * 2)), "UTF-8")
+            text = F.unhex(F.substr(F.col(hx), data_start * 2 + 1, nbytes * 2)).cast("string")
+            # A string field that is not UTF-8 makes the record unreadable.
+            still_ok = still_ok & F.coalesce(F.is_valid_utf8(text), F.lit(True))
             finish[ok] = still_ok
             finish[f"{p}{f.name}"] = F.when(still_ok & begin.isNotNull(), text)
             finish[pos] = F.when(still_ok, F.coalesce(data_start + nbytes, after_null))

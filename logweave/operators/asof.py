@@ -29,12 +29,12 @@ DEFAULT_BUCKET_SECONDS = 86_400
 
 def fits_broadcast(df: DataFrame, limit: int, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
     """True when ``df`` has at most ``limit`` rows and about ``max_bytes`` of
-    data (each row measured as its JSON text). At most ``limit + 1`` rows are
-    read, so the check stays cheap however large the input is."""
+    data (each row measured as its JSON text). Every task counts what it reads and
+    hands on two numbers."""
     if limit <= 0:
         return False
     size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
-    stats = df.limit(limit + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
     return stats["n"] <= limit and (stats["b"] or 0) <= max_bytes
 
 

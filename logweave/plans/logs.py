@@ -83,32 +83,20 @@ def people_log_retain_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_table(kept, "people_log", ["topic", "partition", "offset"])
 
 
-# Up to this many log partitions, replay starts become one literal predicate.
-LITERAL_START_LIMIT = 1000
-
-
 def replay_orders(orders: DataFrame, commits: DataFrame, group: str = REPLAY_GROUP) -> DataFrame:
     """Order records a group has not processed yet: from its committed offset
     (inclusive) in each partition, or the whole partition when never committed.
 
-    The starts table has one row per log partition. Up to a thousand
-    partitions it is read on the driver and becomes one literal predicate,
-    which the Parquet scan pushes down, so row groups wholly before the
-    committed offsets are skipped; beyond that it is joined (broadcast after
-    the size check)."""
+    Every partition's start is joined to its records. The lowest start is also a
+    literal predicate, so that the scan skips row groups that all partitions have
+    behind them."""
     bounds = partition_bounds(orders.select("partition", "offset"), ORDER_TOPIC)
     starts = replay_starts(commits.filter(F.col("topic") == ORDER_TOPIC), bounds, group)
     starts = starts.select("partition", "start_offset")
-    few = starts.limit(LITERAL_START_LIMIT + 1).collect()
-    if len(few) <= LITERAL_START_LIMIT:
-        keep = F.lit(False)
-        for row in few:
-            keep = keep | ((F.col("partition") == row.partition) & (F.col("offset") >= row.start_offset))
-        return distinct_records(orders.filter(keep)).select(*ORDER_COLUMNS)
-    joined = orders.join(broadcast_if_small(starts), "partition", "inner")
-    return distinct_records(joined.filter(F.col("offset") >= F.col("start_offset"))).select(
-        *ORDER_COLUMNS
-    )
+    lowest = starts.agg(F.min("start_offset")).first()[0]
+    ahead = orders.filter(F.col("offset") >= F.lit(lowest or 0))
+    joined = ahead.join(broadcast_if_small(starts), "partition", "inner")
+    return distinct_records(joined.filter(F.col("offset") >= F.col("start_offset"))).select(*ORDER_COLUMNS)
 
 
 def order_log_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def decode_key(key: Column, key_type: str) -> Column:
     if key_type == "binary":
         return key
     if key_type == "string":
-        return F.decode(key, "UTF-8")
+        return F.make_valid_utf8(key.cast("string"))
     if key_type in ("int", "long"):
         unsigned = F.conv(F.hex(key), 16, 10).cast("decimal(20,0)")
         width = 2**32 if key_type == "int" else 2**64

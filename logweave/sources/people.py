@@ -43,8 +43,22 @@ def avro_value(schema_id: int, fields: list[AvroField], values: list[Column]) ->
 
 
 def key_text(key: Column) -> Column:
-    """Key bytes as UTF-8 text (null stays null)."""
-    return F.decode(key, "UTF-8")
+    """Key bytes as UTF-8 text (null stays null); bytes that are not UTF-8 become
+    replacement characters, so that one bad key never stops a job."""
+    return F.make_valid_utf8(key.cast("string"))
+
+
+#: What standard JSON allows; Spark's parser accepts more by default.
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_one_value(text: Column) -> Column:
+    """True when nothing follows the first JSON value of ``text``. The parser stops after
+    that value, so the text must also parse as an array element and as a field."""
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
+    wrapped = F.concat(F.lit('{"v":'), text, F.lit("}"))
+    field = F.from_json(wrapped, "v STRING, `_corrupt` STRING", {**STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt"})
+    return F.coalesce((F.size(element) == 1) & field["_corrupt"].isNull(), F.lit(False))
 
 
 def parse_json_object(text: Column) -> Column:
@@ -52,7 +66,7 @@ def parse_json_object(text: Column) -> Column:
     by exact name, unknown fields are ignored, a non-string value keeps its JSON
     text, and ``_corrupt`` holds the input when it is not a JSON object."""
     return F.from_json(
-        text, JSON_PERSON_DDL, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+        text, JSON_PERSON_DDL, {**STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt"}
     )
 
 
@@ -60,10 +74,10 @@ def is_json_object(value: Column) -> Column:
     """True when the bytes are valid UTF-8 holding one JSON object."""
     text = value.cast("string")
     parsed = F.from_json(
-        text, "`_corrupt` STRING", {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+        text, "`_corrupt` STRING", {**STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt"}
     )
     return F.coalesce(
-        F.is_valid_utf8(text) & parsed.isNotNull() & parsed["_corrupt"].isNull(), F.lit(False)
+        F.is_valid_utf8(text) & parsed.isNotNull() & parsed["_corrupt"].isNull() & is_one_value(text), F.lit(False)
     )
 
 

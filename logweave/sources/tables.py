@@ -1,8 +1,8 @@
 """Readers for log tables stored as Parquet, one dataset per table under a folder.
 
 Tables are read with their declared schema (see ``logweave.schemas``), so a
-Parquet scan prunes columns and pushes filters down as usual. Streaming reads
-take the same folder and pick one table by file-name glob.
+Parquet scan prunes columns and pushes filters down as usual. A table is one file or
+a folder of part files, for batch and streaming reads alike.
 """
 
 from __future__ import annotations
@@ -33,10 +33,12 @@ def read_table_stream(
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming read of one table: every Parquet file in ``tables_dir`` whose name
-    starts with the table name is new input, so appending a file appends
-    records. A streaming file source needs a folder and an explicit schema."""
+    """Streaming read of one table: ``<name>.parquet`` and any ``<name>*.parquet`` beside
+    it, each a file or a folder of part files. A file added later is new input. A table
+    that isn't there raises the same error as a batch read."""
+    path = os.path.join(tables_dir, f"{name}*.parquet")
+    spark.read.schema(TABLES[name]).parquet(path)
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir)
+    return reader.parquet(path)

@@ -92,9 +92,9 @@ def customer_revenue_stream_job(
     spark: SparkSession, tables_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """Streaming flagship: a running revenue total per customer in streaming
-    state, emitting in each batch only the totals that changed, named from the
-    customer table as it stands when the batch runs, written idempotently per
-    batch. Returns the revenue table: the last emitted row per customer."""
+    state, emitting in each batch only the totals that changed, written idempotently
+    per batch. Returns the revenue table: the last total per customer, named from the
+    customer table as it stands now."""
     name = "customer_revenue_stream"
     products = read_table(spark, tables_dir, "product_changelog")
     valid = order_stream(spark, tables_dir, max_files).filter(is_valid_order("id"))
@@ -107,16 +107,15 @@ def customer_revenue_stream_job(
     path = output_path(spark, name, tables_dir)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        customers = live_customers(read_table(spark, tables_dir, "customer_changelog"))
-        write_batch(batch.join(customers, "id", "inner").select("id", "name", "revenue"), path, batch_id)
+        write_batch(batch.select("id", "revenue"), path, batch_id)
 
     run_until_caught_up(
         totals.writeStream.outputMode("update").foreachBatch(emit),
         checkpoint_path(spark, name, tables_dir),
     )
-    return latest_batch_rows(
-        read_batches(spark, path, "id BIGINT, name STRING, revenue BIGINT"), "id", ["name", "revenue"]
-    )
+    latest = latest_batch_rows(read_batches(spark, path, "id BIGINT, revenue BIGINT"), "id", ["revenue"])
+    customers = live_customers(read_table(spark, tables_dir, "customer_changelog"))
+    return latest.join(customers, "id", "inner").select("id", "name", "revenue")
 
 
 def live_lookup_job(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
@@ -170,19 +169,18 @@ def live_lookup_job(spark: SparkSession, tables_dir: str, max_files: int | None
 def order_dedupe_stream_job(
     spark: SparkSession, tables_dir: str, max_files: int | None = None
 ) -> DataFrame:
-    """Remove retried copies of an order (same identity) that arrive within
-    the de-duplication horizon of event time; the watermark lets the state of
-    older identities expire."""
+    """Remove retried copies of an order (same identity) that are appended within
+    the de-duplication horizon of each other; the watermark lets the state of
+    older identities expire. It follows the append time, so an order that was created
+    long before it reached the log is passed on like any other."""
     name = "order_dedupe_stream"
-    stream = order_stream(spark, tables_dir, max_files).withColumn(
-        "event_time", millis_to_timestamp("createdMs")
-    )
-    deduped = stream.withWatermark("event_time", DEDUPE_HORIZON).dropDuplicatesWithinWatermark(
+    stream = order_stream(spark, tables_dir, max_files)
+    deduped = stream.withWatermark("timestamp", DEDUPE_HORIZON).dropDuplicatesWithinWatermark(
         ORDER_IDENTITY
     )
     path = output_path(spark, name, tables_dir)
     run_until_caught_up(
-        deduped.drop("event_time").writeStream.format("parquet"),
+        deduped.writeStream.format("parquet"),
         checkpoint_path(spark, name, tables_dir),
         path,
     )
@@ -234,24 +232,21 @@ def flow_metrics_stream_job(
 ) -> DataFrame:
     """Observe the order flow batch by batch without changing it.
 
-    The order records pass through unchanged (written per batch to the
-    ``order_flow`` sink); for every micro-batch the job publishes ``rows``
-    (records as delivered, copies included, counted by ``observe`` before the
-    de-duplication), ``records`` (positions first seen in the batch),
-    ``valid_orders``, ``priced_orders`` and ``revenue``. Returns the totals over
-    all batches; the per-batch rows are in the ``order_flow_metrics`` sink."""
+    The order rows pass through as delivered, copies included, into the
+    ``order_flow_metrics_rows`` sink, by a query of their own; ``rows`` is their number.
+    A second query publishes for every micro-batch ``records`` (positions first seen in
+    the batch), ``valid_orders``, ``priced_orders`` and ``revenue``. Returns the totals
+    over all batches; the per-batch rows are in the ``order_flow_metrics`` sink."""
     name = "order_flow_metrics"
     products = read_table(spark, tables_dir, "product_changelog")
-    raw = order_stream(spark, tables_dir, max_files).observe(
-        "order_flow_rows", F.count(F.lit(1)).alias("rows")
-    )
-    records = raw.dropDuplicates(["partition", "offset"])
     rows_path = output_path(spark, name + "_rows", tables_dir)
     metrics_path = output_path(spark, name, tables_dir)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, rows_path, batch_id)
+
+    def measure(batch: DataFrame, batch_id: int) -> None:
         kept = batch.persist()
-        write_batch(kept, rows_path, batch_id)
         flagged = kept.withColumn("__valid", is_valid_order("id"))
         priced = price_stream(flagged.filter("__valid"), products)
         counts = flagged.agg(
@@ -264,30 +259,19 @@ def flow_metrics_stream_job(
         write_batch(counts.join(sums, how="left"), metrics_path, batch_id)
         kept.unpersist()
 
-    query = run_until_caught_up(
-        records.writeStream.foreachBatch(process), checkpoint_path(spark, name, tables_dir)
+    delivered = order_stream(spark, tables_dir, max_files)
+    run_until_caught_up(
+        delivered.writeStream.foreachBatch(pass_on), checkpoint_path(spark, name + "_rows", tables_dir)
+    )
+    records = order_stream(spark, tables_dir, max_files).dropDuplicates(["partition", "offset"])
+    run_until_caught_up(
+        records.writeStream.foreachBatch(measure), checkpoint_path(spark, name, tables_dir)
     )
-    # Delivered-row counts are observed per batch; store them next to the
-    # batch metrics so a later run (which only sees its own progress) still
-    # reports every batch.
-    delivered_path = output_path(spark, name + "_delivered", tables_dir)
-    for progress in query.recentProgress:
-        observed = (progress.observedMetrics or {}).get("order_flow_rows")
-        if observed is not None:
-            count = spark.createDataFrame([(int(observed["rows"]),)], "rows BIGINT")
-            write_batch(count, delivered_path, progress.batchId)
+    rows = read_batches(spark, rows_path, "partition INT").agg(F.count(F.lit(1)).alias("rows"))
     metrics = read_batches(
         spark, metrics_path, "records BIGINT, valid_orders BIGINT, priced_orders BIGINT, revenue BIGINT"
     )
-    try:
-        delivered = read_batches(spark, delivered_path, "rows BIGINT")
-        metrics = metrics.join(delivered, "batch_id", "left")
-    except AnalysisException:
-        metrics = metrics.withColumn("rows", F.lit(None).cast("long"))
-    return metrics.agg(
-        F.sum("rows").cast("long").alias("rows"),
-        F.sum("records").cast("long").alias("records"),
-        F.sum("valid_orders").cast("long").alias("valid_orders"),
-        F.sum("priced_orders").cast("long").alias("priced_orders"),
-        F.sum("revenue").cast("long").alias("revenue"),
+    sums = metrics.agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("records", "valid_orders", "priced_orders", "revenue")]
     )
+    return rows.join(sums).select("rows", "records", "valid_orders", "priced_orders", "revenue")
