@@ -31,7 +31,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: A space before a character that is surely not white space always begins a piece.
 _SURE_SPLIT = re.compile(r" (?=\S)")
 #: Encoded stretches of text that a worker remembers before it starts afresh.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 #: Longer stretches are not remembered.
 LONG = 64
 
@@ -231,7 +231,8 @@ def decoder(spark: SparkSession, vocabulary: str | None = None) -> Callable[[Col
         flat = ids.flatten().to_numpy()
         ends = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])
         size = np.concatenate([[0], np.cumsum(np.array(bpe.lengths)[flat])])
-        parts = [pa.array(size[ends].astype(np.int32)).buffers()[1], pa.py_buffer(bpe.decode(flat.tolist()))]
+        rows = [bpe.decode(flat[a:b].tolist()) for a, b in pairwise(ends)]
+        parts = [pa.array(size[ends].astype(np.int32)).buffers()[1], pa.py_buffer(b"".join(rows))]
         return pa.Array.from_buffers(pa.binary(), len(ids), [ids.is_valid().buffers()[1], *parts])
 
     return decode
