@@ -218,7 +218,8 @@ def encoder(spark: SparkSession, vocabulary: str | None = None) -> Callable[[Col
             return out
         return pa.ListArray.from_arrays(out.offsets, out.values, mask=pa.array([t is None for t in plain]))
 
-    return encode
+    # Else Spark encodes again wherever another function uses the ids.
+    return encode.asNondeterministic()
 
 
 def decoder(spark: SparkSession, vocabulary: str | None = None) -> Callable[[Column], Column]:
