@@ -7,6 +7,10 @@ to right by the longest token that fits its neighbour, stepping back to a shorte
 where no continuation fits. Longest tokens come from an automaton over the vocabulary
 (``pyahocorasick`` holds text, so each byte stands for the Latin-1 character of the same
 number); whether two tokens fit is worked out once per pair and remembered.
+
+Most pieces need no step back: the longest tokens, taken one after another, all fit. So
+the new words of a text go through the automaton together, and only the pieces in which
+two tokens don't fit are encoded one by one.
 """
 
 from __future__ import annotations
@@ -15,7 +19,8 @@ import base64
 import os
 import re
 from collections.abc import Callable
-from itertools import pairwise
+from functools import cached_property, lru_cache
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
@@ -30,10 +35,15 @@ from logweave.sources.tables import read_table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space before a character that is surely not white space always begins a piece.
 _SURE_SPLIT = re.compile(r" (?=\S)")
-#: Encoded stretches of text that a worker remembers before it starts afresh.
-REMEMBERED = 1 << 17
-#: Longer stretches are not remembered.
-LONG = 64
+#: Bytes of words that a worker remembers the ids of before it starts afresh. With its
+#: ids, a word takes some twenty times its own length.
+REMEMBERED = 1 << 21
+#: Pairs of tokens that it remembers.
+REMEMBERED_PAIRS = 1 << 19
+#: Pieces with steps back that it remembers: the same word comes with other punctuation.
+REMEMBERED_PIECES = 1 << 17
+#: Never part of UTF-8 text, so it can stand between pieces.
+BORDER = 0xFF
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -43,6 +53,18 @@ def read_ranks(path: str) -> list[bytes]:
     return [ranked[i] for i in range(len(ranked))]
 
 
+class _Fits(dict):
+    """Whether two tokens fit, worked out when first asked for."""
+
+    def __init__(self, work_out: Callable[[int, int], bool], n_tokens: int):
+        self.work_out, self.n_tokens = work_out, n_tokens
+
+    def __missing__(self, pair: int) -> bool:
+        """``pair`` is ``left * n_tokens + right``."""
+        self[pair] = found = self.work_out(*divmod(pair, self.n_tokens))
+        return found
+
+
 class ByteBpe:
     """Encoder and decoder for one vocabulary, whose ids are ranks (a lower rank merges
     earlier) and which holds every single byte."""
@@ -52,15 +74,23 @@ class ByteBpe:
         self.ranks = {token: i for i, token in enumerate(tokens)}
         self.lengths = [len(token) for token in tokens]
         self.pieces = regex.compile(split).findall
-        self.automaton = ahocorasick.Automaton()
-        for i, token in enumerate(tokens):
-            self.automaton.add_word(token.decode("latin-1"), i)
-        self.automaton.make_automaton()
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.border = self.ranks[bytes([BORDER])]
+        self.fits = _Fits(self._fit, len(tokens))
         self.growth: dict[int, tuple[list[int], list[int]] | None] = {}
         self.shorter: dict[int, int] = {}
         self.known: dict[str, bytes] = {}
-        self.known_pieces: dict[str, bytes] = {}
+        self.known_bytes = 0
+        self.stepped = lru_cache(REMEMBERED_PIECES)(self.encode_piece)
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds tokens in bytes. Only encoding needs it."""
+        found = ahocorasick.Automaton()
+        for i, token in enumerate(self.tokens):
+            if BORDER not in token or len(token) == 1:
+                found.add_word(token.decode("latin-1"), i)
+        found.make_automaton()
+        return found
 
     def merged(self, piece: bytes, below: int) -> list[int]:
         """Merge the pair of lowest rank until none under ``below`` is left. For the
@@ -85,18 +115,12 @@ class ByteBpe:
             self.growth[token] = found
         return self.growth[token]
 
-    def fit(self, left: int, right: int) -> bool:
+    def _fit(self, left: int, right: int) -> bool:
         """Whether merging the bytes of two tokens gives those tokens. With -1 as
         ``left``: whether merges ever build the token ``right``.
 
         Merges come in order of rank, so both tokens grow independently until a pair
         across their border has a lower rank than the next step of either side."""
-        if len(self.fits) > 4 * REMEMBERED:
-            self.fits.clear()
-        self.fits[left, right] = found = self._fit(left, right)
-        return found
-
-    def _fit(self, left: int, right: int) -> bool:
         if self.grown(right) is None or left < 0:
             return self.grown(right) is not None
         never = len(self.tokens)
@@ -130,7 +154,7 @@ class ByteBpe:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        lengths, fits, fit = self.lengths, self.fits, self.fit
+        lengths, fits, n_tokens = self.lengths, self.fits, len(self.tokens)
         longest = [-1] * (len(piece) + 1)
         for end, token in self.automaton.iter(piece.decode("latin-1")):
             longest[end + 1 - lengths[token]] = token  # later matches from here are longer
@@ -140,10 +164,8 @@ class ByteBpe:
         while at < len(piece):
             while token >= 0:
                 after = at + lengths[token]
-                if after not in dead:
-                    fitting = fits.get((last, token))
-                    if fit(last, token) if fitting is None else fitting:
-                        break
+                if after not in dead and fits[last * n_tokens + token]:
+                    break
                 token = self.next_shorter(token)
             if token >= 0:
                 out.append(token)
@@ -155,35 +177,58 @@ class ByteBpe:
                 last = out[-1] if out else -1
         return out
 
-    def _stretch(self, text: str) -> bytes:
-        """The ids of a stretch, packed. Its pieces are remembered too: the same word comes
-        with other punctuation."""
-        packed = []
-        for piece in self.pieces(text):
-            found = self.known_pieces.get(piece)
-            if found is None:
-                found = np.array(self.encode_piece(piece.encode()), np.int32).tobytes()
-                if len(piece) <= LONG:
-                    self.known_pieces[piece] = found
-            packed.append(found)
-        return b"".join(packed)
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in a row, and where each piece ends among them."""
+        if not pieces:
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
+        row = (bytes([BORDER]).join(pieces) + bytes([BORDER])).decode("latin-1")
+        ids = np.array([token for _, token in self.automaton.iter_long(row)], np.int64)
+        borders = np.flatnonzero(ids == self.border)
+        starts = np.concatenate([[0], borders[:-1] + 1])
+        # A piece that is a token is that token; in all others, neighbours have to fit.
+        left = np.concatenate([[-1], ids[:-1]])
+        left[starts] = -1
+        single = borders - starts == 1
+        asked = ids != self.border
+        asked[starts[single]] = False
+        pairs = (left * len(self.tokens) + ids)[asked]
+        misfit = np.zeros(len(ids), bool)
+        misfit[asked] = ~np.fromiter(map(self.fits.__getitem__, pairs.tolist()), bool, len(pairs))
+        ends = borders - np.arange(len(borders))
+        ids = ids.astype(np.int32)
+        if not misfit.any():
+            return ids[ids != self.border], ends
+        parts, done = [], 0
+        sizes = borders - starts
+        for i in np.unique(np.searchsorted(borders, np.flatnonzero(misfit))).tolist():
+            again = np.array(self.stepped(pieces[i]), np.int32)
+            parts += [ids[done : starts[i]], again]
+            done, sizes[i] = borders[i], len(again)
+        ids = np.concatenate([*parts, ids[done:]])
+        return ids[ids != self.border], np.cumsum(sizes)
+
+    def _stretches(self, stretches: list[str]) -> list[bytes]:
+        """The ids of each stretch of text, packed."""
+        pieces = [self.pieces(x) for x in stretches]
+        ids, ends = self.encode_pieces([x.encode() for x in chain.from_iterable(pieces)])
+        ends = np.concatenate([[0], ends])[np.cumsum([0, *map(len, pieces)])] * ids.itemsize
+        packed = ids.tobytes()
+        return [packed[a:b] for a, b in pairwise(ends.tolist())]
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, by stretches up to the next word: most are known."""
-        known, ids = self.known, []
-        if len(known) > REMEMBERED:
+        known = self.known
+        if self.known_bytes > REMEMBERED:
             known.clear()
-            self.known_pieces.clear()
-        space = ""
-        for word in _SURE_SPLIT.split(text):
-            found = known.get(word) if space else None
-            if found is None:
-                found = self._stretch(space + word)
-                if space and len(word) <= LONG:
-                    known[word] = found
-            ids.append(found)
-            space = " "
-        return np.frombuffer(b"".join(ids), np.int32)
+            self.known_bytes = 0
+        if len(self.fits) > REMEMBERED_PAIRS:
+            self.fits.clear()
+        first, *words = _SURE_SPLIT.split(text)
+        new = list(set(words).difference(known))
+        found = self._stretches([first, *[" " + word for word in new]])
+        known.update(zip(new, found[1:], strict=True))
+        self.known_bytes += sum(map(len, new))
+        return np.frombuffer(found[0] + b"".join(map(known.__getitem__, words)), np.int32)
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -197,12 +242,6 @@ def _on_worker(tokens: list[bytes], made: dict = {}) -> ByteBpe:
     return made[key]
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
-    ends = np.concatenate([[0], np.cumsum([len(a) for a in arrays], dtype=np.int64)])
-    values = np.concatenate(arrays) if arrays else np.zeros(0, np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
-
-
 def encoder(spark: SparkSession, vocabulary: str | None = None) -> Callable[[Column], Column]:
     """A function from a text column to its token ids (``array<int>``; null for null).
     ``vocabulary`` is a ``.tiktoken`` file on the driver; it defaults to
@@ -211,12 +250,13 @@ def encoder(spark: SparkSession, vocabulary: str | None = None) -> Callable[[Col
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        bpe = _on_worker(tokens.value)
-        plain = texts.to_pylist()
-        out = _lists([bpe.encode(t or "") for t in plain])
-        if None not in plain:
-            return out
-        return pa.ListArray.from_arrays(out.offsets, out.values, mask=pa.array([t is None for t in plain]))
+        bpe, ids, ends = _on_worker(tokens.value), bytearray(), [0]
+        for text in texts:
+            ids += bpe.encode(text.as_py() or "").tobytes()
+            ends.append(len(ids) // 4)
+        values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)])
+        parts = [texts.is_valid().buffers()[1], pa.array(ends, pa.int32()).buffers()[1]]
+        return pa.Array.from_buffers(pa.list_(pa.int32()), len(texts), parts, children=[values])
 
     # Else Spark encodes again wherever another function uses the ids.
     return encode.asNondeterministic()
@@ -228,13 +268,13 @@ def decoder(spark: SparkSession, vocabulary: str | None = None) -> Callable[[Col
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        bpe = _on_worker(tokens.value)
-        flat = ids.flatten().to_numpy()
-        ends = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])
-        size = np.concatenate([[0], np.cumsum(np.array(bpe.lengths)[flat])])
-        rows = [bpe.decode(flat[a:b].tolist()) for a, b in pairwise(ends)]
-        parts = [pa.array(size[ends].astype(np.int32)).buffers()[1], pa.py_buffer(b"".join(rows))]
-        return pa.Array.from_buffers(pa.binary(), len(ids), [ids.is_valid().buffers()[1], *parts])
+        bpe, text, ends = _on_worker(tokens.value), bytearray(), [0]
+        for row in ids:
+            if row.is_valid:
+                text += bpe.decode(row.values.to_numpy().tolist())
+            ends.append(len(text))
+        parts = [ids.is_valid().buffers()[1], pa.array(ends, pa.int32()).buffers()[1], pa.py_buffer(text)]
+        return pa.Array.from_buffers(pa.binary(), len(ids), parts)
 
     return decode
 
