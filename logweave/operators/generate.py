@@ -46,6 +46,19 @@ def uniform_int(seq: Column, salt: str, low: int, high: int, seed: int) -> Colum
     return (F.pmod(F.xxhash64(F.lit(seed), F.lit(salt), seq), F.lit(high - low + 1)) + low).cast("int")
 
 
+def draw_uuid(seq: Column, salt: str, seed: int) -> Column:
+    """A random-looking (version 4) UUID for row ``seq``."""
+    digest = F.sha2(F.concat_ws(":", F.lit(seed), F.lit(salt), seq.cast("string")), 256)
+    return F.concat_ws(
+        "-",
+        F.substring(digest, 1, 8),
+        F.substring(digest, 9, 4),
+        F.concat(F.lit("4"), F.substring(digest, 14, 3)),
+        F.concat(F.lit("8"), F.substring(digest, 18, 3)),
+        F.substring(digest, 21, 12),
+    )
+
+
 def generate_records(spark, n: int, spec: dict[str, tuple], seed: int) -> DataFrame:
     """A table of ``n`` synthetic rows (``seq`` 0..n-1 plus one column per spec):
 
@@ -64,16 +77,7 @@ def generate_records(spark, n: int, spec: dict[str, tuple], seed: int) -> DataFr
         elif kind[0] == "sequence":
             rows = rows.withColumn(name, F.col("seq") + F.lit(kind[1]))
         elif kind[0] == "uuid":
-            digest = F.sha2(F.concat_ws(":", F.lit(seed), F.lit(name), F.col("seq").cast("string")), 256)
-            uuid = F.concat_ws(
-                "-",
-                F.substring(digest, 1, 8),
-                F.substring(digest, 9, 4),
-                F.concat(F.lit("4"), F.substring(digest, 14, 3)),
-                F.concat(F.lit("8"), F.substring(digest, 18, 3)),
-                F.substring(digest, 21, 12),
-            )
-            rows = rows.withColumn(name, uuid)
+            rows = rows.withColumn(name, draw_uuid(F.col("seq"), name, seed))
         else:
             raise ValueError(f"unknown column spec {kind[0]!r}")
     return rows

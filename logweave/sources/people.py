@@ -108,7 +108,7 @@ def decode_json_people(records: DataFrame, keep: list[str] | None = None) -> Dat
     parsed = live.withColumn("__p", parse_json_object(text)).withColumn(
         "readable",
         F.coalesce(
-            F.is_valid_utf8(text) & F.col("__p").isNotNull() & F.col("__p._corrupt").isNull(),
+            F.is_valid_utf8(text) & F.col("__p").isNotNull() & F.col("__p._corrupt").isNull() & is_one_value(text),
             F.lit(False),
         ),
     )

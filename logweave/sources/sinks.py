@@ -81,20 +81,21 @@ def sink_path(spark: SparkSession, name: str) -> str:
     return f"{warehouse_root(spark)}/logweave/{table_name(name)}"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Idempotent per-batch write: replaces the ``batch_id=<n>`` partition only."""
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
-        .parquet(path)
+        .format(fmt)
+        .save(path)
     )
 
 
-def read_batches(spark: SparkSession, path: str, schema_ddl: str | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema_ddl: str | None = None, fmt: str = "parquet") -> DataFrame:
     """All batches written by ``write_batch`` under ``path``, with their ``batch_id``."""
     reader = spark.read
     if schema_ddl:
         reader = reader.schema(schema_ddl + ", batch_id BIGINT")
-    return reader.parquet(path)
+    return reader.format(fmt).load(path)

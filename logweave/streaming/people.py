@@ -20,6 +20,7 @@ from logweave.sources.people import (
     PEOPLE_JSON_COLUMNS,
     decode_avro_people,
     decode_json_people,
+    decode_technologists,
     split_readable,
 )
 from logweave.sources.sinks import read_batches, write_batch
@@ -91,3 +92,41 @@ def avro_consume_job(spark: SparkSession, tables_dir: str, max_files: int | None
         spark, tables_dir, "people_avro_consume", AVRO_TOPICS, decode_avro_people, PEOPLE_AVRO_COLUMNS,
         AVRO_PEOPLE_DDL, max_files,
     )
+
+
+TECHNOLOGIST_DDL = "partition INT, offset BIGINT, firstName STRING, lastName STRING, title STRING"
+
+
+def technologist_sink_job(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+    """Add a JSON document to the technologists collection for every new record. Earlier
+    documents are never rewritten. Each batch also stores how many values it skipped
+    because they can't be decoded."""
+    name = "technologist_sink"
+    stream = read_table_stream(spark, tables_dir, "people_log", max_files)
+    records = stream.where("topic = 'technologists'").dropDuplicates(["partition", "offset"])
+    documents, skipped = (output_path(spark, name + part, tables_dir) for part in ("", "_skipped"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_technologists(batch).persist()
+        found = decoded.where("ok").select("partition", "offset", "firstName", "lastName", "title")
+        write_batch(found, documents, batch_id, "json")
+        write_batch(decoded.agg(F.count_if(~F.col("ok")).alias("skipped")), skipped, batch_id)
+        decoded.unpersist()
+
+    run_until_caught_up(records.writeStream.foreachBatch(process), checkpoint_path(spark, name, tables_dir))
+    return read_batches(spark, documents, TECHNOLOGIST_DDL, "json").drop("batch_id")
+
+
+def people_archive_job(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+    """Keep every record of the people topics, as it is, in a table by topic and day."""
+    name = "people_archive"
+    stream = read_table_stream(spark, tables_dir, "people_log", max_files)
+    # Dates follow UTC, whatever the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))
+    records = stream.dropDuplicates(["topic", "partition", "offset"]).withColumn("day", day)
+    archive = output_path(spark, name, tables_dir)
+    run_until_caught_up(
+        records.writeStream.format("parquet").partitionBy("topic", "day"), checkpoint_path(spark, name, tables_dir), archive
+    )
+    schema = "partition INT, offset BIGINT, timestamp TIMESTAMP, key BINARY, value BINARY, topic STRING, day DATE"
+    return spark.read.schema(schema).parquet(archive).select("topic", "day", "partition", "offset", "timestamp", "key", "value")
