@@ -2,29 +2,34 @@
 the fact's time.
 
 Spark has no as-of join, so the lookup side is first turned into disjoint
-validity intervals per key (``changelog.effective_versions``) and the facts are
-joined to the interval containing their time:
-
-* When the interval table is proven small (its changelog has at most
-  ``broadcast_limit`` rows, checked with a bounded count), it is broadcast and
-  every fact finds its interval without a shuffle of the facts.
-* Otherwise the intervals are cut at time-bucket boundaries and the join runs
-  as a sort-merge join on ``(key, bucket)`` plus the range condition. A hot key
-  is then spread over its buckets, each fact is compared only with the versions
-  of its own bucket, and adaptive execution can still split an oversized
-  bucket of facts.
+validity intervals per key (``changelog.effective_versions``). The intervals are cut
+at the borders of time buckets and facts join them on ``(key, bucket)`` plus the range
+condition, so a fact is compared with the few versions of its own bucket however many
+its key has. Buckets are as narrow as the versions of an average key are close, which
+keeps the cut table within ``1 + PER_VERSION`` rows a version.
+
+The plan is the same at every size; only a table that is proven small is broadcast,
+so that the facts stay where they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.operators.changelog import effective_versions
 
 DEFAULT_BROADCAST_LIMIT = 2_000_000
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
-DEFAULT_BUCKET_SECONDS = 86_400
+#: Buckets per version of an average key.
+PER_VERSION = 4
+
+
+def _bytes(df: DataFrame) -> Column:
+    """The size of a row, measured as its JSON text."""
+    return F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
 
 
 def fits_broadcast(df: DataFrame, limit: int, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
@@ -33,8 +38,7 @@ def fits_broadcast(df: DataFrame, limit: int, max_bytes: int = DEFAULT_BROADCAST
     hands on two numbers."""
     if limit <= 0:
         return False
-    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_bytes(df)).alias("b")).first()
     return stats["n"] <= limit and (stats["b"] or 0) <= max_bytes
 
 
@@ -45,8 +49,35 @@ def broadcast_if_small(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> D
     return F.broadcast(df) if fits_broadcast(df, limit) else df
 
 
-def _bucket(ts, seconds: int):
-    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
+class _Buckets(NamedTuple):
+    """Equal stretches of time from the first version of a changelog to its last. All
+    later times belong to the last bucket, since nothing changes any more."""
+
+    start: int
+    width: int
+    last: int
+
+    def of(self, time: Column) -> Column:
+        return F.least(F.floor((F.unix_micros(time) - self.start) / self.width), F.lit(self.last))
+
+
+def _measured(changelog: DataFrame, limit: int) -> tuple[_Buckets, bool]:
+    """The buckets for a changelog, and whether its cut intervals fit a broadcast."""
+    time = F.unix_micros("timestamp")
+    stats = changelog.agg(
+        F.count("key").alias("versions"),
+        F.count_distinct("key").alias("keys"),
+        F.sum(_bytes(changelog)).alias("bytes"),
+        F.min(time).alias("first"),
+        F.max(time).alias("last"),
+    ).first()
+    if not stats.versions or stats["first"] is None:
+        return _Buckets(0, 1, 0), limit > 0
+    buckets = PER_VERSION * stats.versions // stats["keys"]
+    width = (stats["last"] - stats["first"]) // buckets + 1
+    rows = (1 + PER_VERSION) * stats.versions
+    small = rows <= limit and (1 + PER_VERSION) * stats.bytes <= DEFAULT_BROADCAST_BYTES
+    return _Buckets(stats["first"], width, buckets - 1), small
 
 
 def asof_lookup(
@@ -57,18 +88,20 @@ def asof_lookup(
     how: str = "inner",
     prefix: str = "v_",
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Join each fact to the changelog version in effect at ``fact_time``.
 
     Adds ``<prefix>offset`` and ``<prefix>value`` (the version's offset and value;
     a null value means the key was deleted). With ``how="inner"`` facts without
     any version by their time are dropped; with ``how="left"`` they are kept
-    with nulls.
+    with nulls. ``facts`` may be a stream.
     """
-    small = fits_broadcast(changelog, broadcast_limit)
+    buckets, small = _measured(changelog, broadcast_limit)
+    # Without an end, an interval reaches the last bucket: ``least`` skips nulls.
+    until = buckets.of(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND"))
     versions = effective_versions(changelog, small=small).select(
         F.col("key").alias("__k"),
+        F.explode(F.sequence(buckets.of(F.col("valid_from")), until)).alias("__b"),
         F.col("valid_from").alias("__from"),
         F.col("valid_to").alias("__to"),
         F.col("offset").alias(f"{prefix}offset"),
@@ -76,25 +109,6 @@ def asof_lookup(
     )
     t = F.col(fact_time)
     in_range = (t >= F.col("__from")) & (F.col("__to").isNull() | (t < F.col("__to")))
-    if small:
-        joined = facts.join(F.broadcast(versions), (F.col(fact_key) == F.col("__k")) & in_range, how)
-        return joined.drop("__k", "__from", "__to")
-
-    # Open-ended intervals end where the facts end: one scalar subquery, no collect.
-    last_fact = facts.select(F.max(t)).scalar()
-    to_excl = F.coalesce(F.col("__to"), last_fact + F.expr("INTERVAL 1 MICROSECOND"))
-    cut = versions.withColumn(
-        "__b",
-        F.explode(
-            F.sequence(
-                _bucket(F.col("__from"), bucket_seconds),
-                F.greatest(
-                    _bucket(F.col("__from"), bucket_seconds),
-                    _bucket(to_excl - F.expr("INTERVAL 1 MICROSECOND"), bucket_seconds),
-                ),
-            )
-        ),
-    )
-    keyed = facts.withColumn("__fb", _bucket(t, bucket_seconds))
-    cond = (F.col(fact_key) == F.col("__k")) & (F.col("__fb") == F.col("__b")) & in_range
-    return keyed.join(cut, cond, how).drop("__k", "__from", "__to", "__b", "__fb")
+    same = (F.col(fact_key) == F.col("__k")) & (buckets.of(t) == F.col("__b"))
+    joined = facts.join(F.broadcast(versions) if small else versions, same & in_range, how)
+    return joined.drop("__k", "__b", "__from", "__to")

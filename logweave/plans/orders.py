@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.draw import DEFAULT_PROBABILITY, DEFAULT_SEED, is_valid_order
 from logweave.functions.times import millis_to_timestamp
+from logweave.operators.aggregates import filter_valid, reduce_by_key
 from logweave.operators.asof import DEFAULT_BROADCAST_LIMIT, asof_lookup, fits_broadcast
 from logweave.operators.changelog import distinct_records, latest_per_key, table_snapshot
 from logweave.operators.ordered import running_sum, session_starts
@@ -53,7 +54,7 @@ def valid_records(orders: DataFrame, rule: Column | None = None) -> DataFrame:
     """Distinct order records that pass validation. The filter runs before the
     de-duplication, which is equivalent because copies share their id."""
     flag = rule if rule is not None else is_valid_order("id")
-    return distinct_records(orders.filter(flag))
+    return distinct_records(filter_valid(orders, flag))
 
 
 def price_orders(orders: DataFrame, product_changelog: DataFrame, how: str = "inner") -> DataFrame:
@@ -118,9 +119,7 @@ def customer_revenue(
 
 
 def totals_with_names(priced: DataFrame, customer_changelog: DataFrame) -> DataFrame:
-    totals = priced.groupBy(F.col("customerId").alias("id")).agg(
-        F.sum("revenue").cast("long").alias("revenue")
-    )
+    totals = reduce_by_key(priced.select(F.col("customerId").alias("id"), "revenue"), "id", "revenue")
     return totals.join(live_customers(customer_changelog), "id", "inner").select(
         "id", "name", "revenue"
     )

@@ -12,54 +12,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType
 
 from logweave.functions.draw import is_valid_order
 from logweave.functions.times import millis_to_timestamp
-from logweave.operators.asof import DEFAULT_BROADCAST_LIMIT, fits_broadcast
-from logweave.operators.changelog import effective_versions
 from logweave.operators.records import ORDER_COLUMNS
+from logweave.operators.streams import dedupe_deliveries, stream_running_total
 from logweave.plans.order_reports import ORDER_IDENTITY
-from logweave.plans.orders import live_customers, live_products, validated_log
+from logweave.plans.orders import live_customers, live_products, price_orders, validated_log
 from logweave.schemas import ORDER_CREATED
 from logweave.sources.sinks import read_batches, write_batch
 from logweave.sources.tables import read_table, read_table_stream
 from logweave.streaming.common import checkpoint_path, output_path, run_until_caught_up
+from logweave.streaming.tables import store_changes, stored_table
 
 DEDUPE_HORIZON = "24 hours"
 WINDOW_LATENESS = "2 hours"
+LIVE_TOTALS = (
+    StructType()
+    .add("id", "long")
+    .add("customer", StructType().add("name", "string"))
+    .add("revenue", "long")
+    .add("as_of", "long")
+)
 
 
 def order_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     return read_table_stream(spark, tables_dir, "order_created", max_files)
 
 
-def price_stream(orders: DataFrame, product_changelog: DataFrame) -> DataFrame:
-    """Stream-static as-of pricing: each order takes the product version in
-    effect at its timestamp. The version intervals are broadcast when the
-    changelog is proven small, else joined per batch."""
-    small = fits_broadcast(product_changelog, DEFAULT_BROADCAST_LIMIT)
-    versions = effective_versions(product_changelog, small=small).filter(F.col("value").isNotNull()).select(
-        F.col("key").alias("__k"),
-        F.col("valid_from").alias("__from"),
-        F.col("valid_to").alias("__to"),
-        F.col("value.price").alias("price"),
-    )
-    if small:
-        versions = F.broadcast(versions)
-    t = F.col("timestamp")
-    cond = (
-        (F.col("productId") == F.col("__k"))
-        & (t >= F.col("__from"))
-        & (F.col("__to").isNull() | (t < F.col("__to")))
-    )
-    return (
-        orders.join(versions, cond, "inner")
-        .withColumn("revenue", F.col("productQty").cast("long") * F.col("price").cast("long"))
-        .drop("__k", "__from", "__to")
-    )
-
-
 # ------------------------------------------------------------ validation
 
 
@@ -69,7 +50,7 @@ def order_validation_stream_job(
     """Validation service as a stream: every distinct order, flag recomputed,
     appended to the validated log through the exactly-once file sink."""
     name = "order_validation_stream"
-    records = order_stream(spark, tables_dir, max_files).dropDuplicates(["partition", "offset"])
+    records = dedupe_deliveries(order_stream(spark, tables_dir, max_files), ["partition", "offset"])
     path = output_path(spark, name, tables_dir)
     run_until_caught_up(
         validated_log(records).writeStream.format("parquet"),
@@ -98,12 +79,9 @@ def customer_revenue_stream_job(
     name = "customer_revenue_stream"
     products = read_table(spark, tables_dir, "product_changelog")
     valid = order_stream(spark, tables_dir, max_files).filter(is_valid_order("id"))
-    records = valid.dropDuplicates(["partition", "offset"])
-    totals = (
-        price_stream(records, products)
-        .groupBy(F.col("customerId").alias("id"))
-        .agg(F.sum("revenue").cast("long").alias("revenue"))
-    )
+    records = dedupe_deliveries(valid, ["partition", "offset"])
+    priced = price_orders(records, products).select(F.col("customerId").alias("id"), "revenue")
+    totals = stream_running_total(priced, "id", "revenue", "revenue")
     path = output_path(spark, name, tables_dir)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
@@ -118,49 +96,45 @@ def customer_revenue_stream_job(
     return latest.join(customers, "id", "inner").select("id", "name", "revenue")
 
 
+def _merged_revenue(parts: DataFrame) -> DataFrame:
+    """Add up what batches earned per customer, under the name of the last of them."""
+    return parts.groupBy("id").agg(
+        F.max_by("customer", "as_of").alias("customer"), F.sum("revenue").alias("revenue"), F.max("as_of").alias("as_of")
+    )
+
+
 def live_lookup_job(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     """Streaming revenue whose product and customer lookups use the tables as
     they stand when each batch runs (a product change affects later orders
     only). Each batch re-reads both changelogs, prices its orders at the then
-    current prices, adds the batch's sums to the totals stored after the
-    previous batch, and writes the changed totals under its batch id -- a
-    replayed batch recomputes from the same previous totals, so it is
-    idempotent. Returns the last total per customer."""
+    current prices and stores what every customer in it added. Returns the total per
+    customer, named as of the last batch with an order of theirs; customers who were
+    deleted by then have no row."""
     name = "customer_revenue_live_lookup"
     valid = order_stream(spark, tables_dir, max_files).filter(is_valid_order("id"))
-    records = valid.dropDuplicates(["partition", "offset"])
-    totals_path = output_path(spark, name + "_totals", tables_dir)
-    out_path = output_path(spark, name, tables_dir)
+    records = dedupe_deliveries(valid, ["partition", "offset"])
+    path = output_path(spark, name, tables_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         products = live_products(read_table(spark, tables_dir, "product_changelog"))
+        customers = live_customers(read_table(spark, tables_dir, "customer_changelog"))
+        customers = customers.select("id", F.struct("name").alias("customer"))  # a live customer may lack a name
+        earned = F.col("productQty").cast("long") * F.col("current_price").cast("long")
         sums = (
             batch.join(products, "productId", "inner")
             .groupBy(F.col("customerId").alias("id"))
-            .agg(F.sum(F.col("productQty").cast("long") * F.col("current_price").cast("long")).alias("add"))
+            .agg(F.sum(earned).alias("revenue"))
         )
-        try:
-            stored = read_batches(spark, totals_path, "id BIGINT, revenue BIGINT")
-            before = latest_batch_rows(stored.filter(F.col("batch_id") < batch_id), "id", ["revenue"])
-        except AnalysisException:
-            before = spark.createDataFrame([], "id BIGINT, revenue BIGINT")
-        changed = sums.join(before, "id", "left").select(
-            "id", (F.coalesce(F.col("revenue"), F.lit(0)) + F.col("add")).cast("long").alias("revenue")
+        added = sums.join(customers, "id", "left").select(
+            "id", "customer", "revenue", F.lit(batch_id).cast("long").alias("as_of")
         )
-        write_batch(changed, totals_path, batch_id)
-        customers = live_customers(read_table(spark, tables_dir, "customer_changelog"))
-        stored_now = read_batches(spark, totals_path, "id BIGINT, revenue BIGINT").filter(
-            F.col("batch_id") == batch_id
-        )
-        named = stored_now.drop("batch_id").join(customers, "id", "inner").select("id", "name", "revenue")
-        write_batch(named, out_path, batch_id)
+        store_changes(added, path, batch_id, _merged_revenue)
 
     run_until_caught_up(
         records.writeStream.foreachBatch(process), checkpoint_path(spark, name, tables_dir)
     )
-    return latest_batch_rows(
-        read_batches(spark, out_path, "id BIGINT, name STRING, revenue BIGINT"), "id", ["name", "revenue"]
-    )
+    totals = stored_table(spark, path, LIVE_TOTALS, _merged_revenue)
+    return totals.filter(F.col("customer").isNotNull()).select("id", "customer.name", "revenue")
 
 
 # ------------------------------------------------- bounded-state streams
@@ -175,9 +149,7 @@ def order_dedupe_stream_job(
     long before it reached the log is passed on like any other."""
     name = "order_dedupe_stream"
     stream = order_stream(spark, tables_dir, max_files)
-    deduped = stream.withWatermark("timestamp", DEDUPE_HORIZON).dropDuplicatesWithinWatermark(
-        ORDER_IDENTITY
-    )
+    deduped = dedupe_deliveries(stream, ORDER_IDENTITY, "timestamp", DEDUPE_HORIZON)
     path = output_path(spark, name, tables_dir)
     run_until_caught_up(
         deduped.writeStream.format("parquet"),
@@ -202,7 +174,7 @@ def watermarked_tumbling_job(
     )
     records = timed.dropDuplicatesWithinWatermark(["partition", "offset"])
     windows = (
-        price_stream(records, products)
+        price_orders(records, products)
         .groupBy("customerId", F.window("event_time", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").cast("long").alias("revenue"))
         .select(
@@ -248,7 +220,7 @@ def flow_metrics_stream_job(
     def measure(batch: DataFrame, batch_id: int) -> None:
         kept = batch.persist()
         flagged = kept.withColumn("__valid", is_valid_order("id"))
-        priced = price_stream(flagged.filter("__valid"), products)
+        priced = price_orders(flagged.filter("__valid"), products)
         counts = flagged.agg(
             F.count(F.lit(1)).alias("records"), F.count_if("__valid").alias("valid_orders")
         )
@@ -263,7 +235,7 @@ def flow_metrics_stream_job(
     run_until_caught_up(
         delivered.writeStream.foreachBatch(pass_on), checkpoint_path(spark, name + "_rows", tables_dir)
     )
-    records = order_stream(spark, tables_dir, max_files).dropDuplicates(["partition", "offset"])
+    records = dedupe_deliveries(order_stream(spark, tables_dir, max_files), ["partition", "offset"])
     run_until_caught_up(
         records.writeStream.foreachBatch(measure), checkpoint_path(spark, name, tables_dir)
     )

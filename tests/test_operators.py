@@ -32,10 +32,28 @@ def test_bucketed_asof_equals_broadcast(spark, request, scale):
     facts = _orders(spark, folder).dropDuplicates(["partition", "offset"])
     products = read_table(spark, folder, "product_changelog")
     small = asof_lookup(facts, products, "productId", how="left")
-    large = asof_lookup(facts, products, "productId", how="left", broadcast_limit=0, bucket_seconds=3600)
+    large = asof_lookup(facts, products, "productId", how="left", broadcast_limit=0)
     assert rows_of_spark(large) == rows_of_spark(small)
-    plan = large._jdf.queryExecution().optimizedPlan().toString()
-    assert "__fb" in plan and "__b" in plan  # joined on (key, time bucket)
+    for joined in (small, large):
+        assert "__b" in joined._jdf.queryExecution().optimizedPlan().toString()  # joined on (key, time bucket)
+
+
+def test_asof_with_one_product_that_changes_all_the_time(spark):
+    """30,000 versions of one key, one of another, facts before, between and after them."""
+    from logweave.operators.asof import _measured
+
+    second = lambda c: F.timestamp_seconds(F.lit(1_700_000_000) + c)
+    versions = spark.range(30_000).select(F.lit(1).cast("long").alias("key"), "id").union(spark.range(1).selectExpr("2L", "30000L"))
+    changes = versions.select("key", F.col("id").alias("offset"), F.struct(F.col("id").alias("price")).alias("value"), second(2 * (F.col("id") % 30_000)).alias("timestamp"))
+    facts = spark.range(-10, 70_000, 7).select(F.col("id").alias("at"), (1 + F.col("id") % 2).alias("productId"), second(F.col("id")).alias("timestamp"))
+    buckets, small = _measured(changes, 2_000_000)
+    assert small and changes.groupBy("key", buckets.of(F.col("timestamp"))).count().agg(F.max("count")).first()[0] <= 2
+    for limit in (2_000_000, 0):
+        found = {r["at"]: r.v_offset for r in asof_lookup(facts, changes, "productId", how="left", broadcast_limit=limit).collect()}
+        for at, offset in found.items():
+            one = min(at // 2, 29_999) if at >= 0 else None
+            assert offset == (one if at % 2 == 0 else 30_000 if at >= 0 else None)
+        assert len(found) == facts.count()
 
 
 def test_running_sum_equals_plain_window(spark, sf0001):

@@ -3,6 +3,7 @@ and a restart, with redelivered copies landing in different batches."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -11,7 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from helpers import rows_of_spark
+from logweave.functions.draw import is_valid_order
 from logweave.plans import changelogs, orders
+from logweave.schemas import TABLES
 from logweave.streaming import people as people_stream
 from logweave.streaming import revenue, tables
 
@@ -104,6 +107,49 @@ def test_live_lookup_prices_at_current_tables(spark, sf0001):
     assert rows_of_spark(result) == rows_of_spark(expected)
 
 
+def test_live_lookup_follows_changing_tables(spark):
+    """Prices, names and customers that change between batches (all made up)."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    at = lambda n: dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=n)
+
+    def write(table: str, rows: list[tuple]) -> None:
+        spark.createDataFrame(rows, TABLES[table]).coalesce(1).write.parquet(os.path.join(folder, f"{table}.parquet"), mode="append")
+
+    def record(table: str, **given) -> tuple:
+        return tuple(given.get(field.name) for field in TABLES[table])
+
+    valid = [r.id for r in spark.range(1000).filter(is_valid_order("id")).limit(3).collect()]
+    order = lambda i, customer: record("order_created", partition=0, offset=i, timestamp=at(i), id=valid[i], customerId=customer, productId=1, productQty=1, createdMs=0)
+    change = lambda table, key, offset, **value: record(table, key=key, offset=offset, partition=0, timestamp=at(offset), value=value or None)
+    write("product_changelog", [change("product_changelog", 1, 0, name="pen", price=10)])
+    write("customer_changelog", [change("customer_changelog", k, k, name=n) for k, n in ((1, "Ada"), (2, "Bo"))])
+    write("order_created", [order(0, 1), order(1, 2)])
+    first = revenue.live_lookup_job(spark, folder)
+    assert {tuple(r) for r in first.collect()} == {(1, "Ada", 10), (2, "Bo", 10)}
+    write("product_changelog", [change("product_changelog", 1, 1, name="pen", price=25)])
+    write("customer_changelog", [change("customer_changelog", 1, 3, name="Eve")])
+    write("order_created", [order(2, 1)])
+    second = revenue.live_lookup_job(spark, folder)
+    assert {tuple(r) for r in second.collect()} == {(1, "Eve", 35), (2, "Bo", 10)}
+
+
+@pytest.mark.parametrize("full_every", [2, 3])
+def test_stored_changes_merge_and_replay(spark, monkeypatch, full_every):
+    from logweave.operators.changelog import latest_per_key
+
+    monkeypatch.setattr(tables, "FULL_EVERY", full_every)
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "table")
+    expected: dict[int, int] = {}
+    for batch in range(7):
+        rows = [(key, batch) for key in range(batch, batch + 3)]
+        expected |= dict(rows)
+        changes = spark.createDataFrame(rows, "key long, offset long")
+        for _ in range(2):  # the second time is a replay
+            tables.store_changes(changes, path, batch, latest_per_key)
+        stored = tables.stored_table(spark, path, changes.schema, latest_per_key)
+        assert {r.key: r.offset for r in stored.collect()} == expected
+
+
 def test_people_consumers_resume_without_loss_or_repeats(spark, odd):
     folder, parts = stream_folder(odd, "people_log", [])
     publish(parts[:1])
