@@ -37,7 +37,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _SURE_SPLIT = re.compile(r" (?=\S)")
 #: Bytes of words that a worker remembers the ids of before it starts afresh. With its
 #: ids, a word takes some twenty times its own length.
-REMEMBERED = 1 << 21
+REMEMBERED = 1 << 22
 #: Pairs of tokens that it remembers.
 REMEMBERED_PAIRS = 1 << 19
 #: Pieces with steps back that it remembers: the same word comes with other punctuation.
@@ -242,6 +242,26 @@ def _on_worker(tokens: list[bytes], made: dict = {}) -> ByteBpe:
     return made[key]
 
 
+def _encoded(bpe: ByteBpe, texts: pa.Array) -> pa.Array:
+    ids, ends = bytearray(), [0]
+    for text in texts:
+        ids += bpe.encode(text.as_py() or "").tobytes()
+        ends.append(len(ids) // 4)
+    values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)])
+    parts = [texts.is_valid().buffers()[1], pa.array(ends, pa.int32()).buffers()[1]]
+    return pa.Array.from_buffers(pa.list_(pa.int32()), len(texts), parts, children=[values])
+
+
+def _decoded(bpe: ByteBpe, ids: pa.Array) -> pa.Array:
+    text, ends = bytearray(), [0]
+    for row in ids:
+        if row.is_valid:
+            text += bpe.decode(row.values.to_numpy().tolist())
+        ends.append(len(text))
+    parts = [ids.is_valid().buffers()[1], pa.array(ends, pa.int32()).buffers()[1], pa.py_buffer(text)]
+    return pa.Array.from_buffers(pa.binary(), len(ids), parts)
+
+
 def encoder(spark: SparkSession, vocabulary: str | None = None) -> Callable[[Column], Column]:
     """A function from a text column to its token ids (``array<int>``; null for null).
     ``vocabulary`` is a ``.tiktoken`` file on the driver; it defaults to
@@ -250,13 +270,7 @@ def encoder(spark: SparkSession, vocabulary: str | None = None) -> Callable[[Col
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        bpe, ids, ends = _on_worker(tokens.value), bytearray(), [0]
-        for text in texts:
-            ids += bpe.encode(text.as_py() or "").tobytes()
-            ends.append(len(ids) // 4)
-        values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)])
-        parts = [texts.is_valid().buffers()[1], pa.array(ends, pa.int32()).buffers()[1]]
-        return pa.Array.from_buffers(pa.list_(pa.int32()), len(texts), parts, children=[values])
+        return _encoded(_on_worker(tokens.value), texts)
 
     # Else Spark encodes again wherever another function uses the ids.
     return encode.asNondeterministic()
@@ -268,17 +282,26 @@ def decoder(spark: SparkSession, vocabulary: str | None = None) -> Callable[[Col
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        bpe, text, ends = _on_worker(tokens.value), bytearray(), [0]
-        for row in ids:
-            if row.is_valid:
-                text += bpe.decode(row.values.to_numpy().tolist())
-            ends.append(len(text))
-        parts = [ids.is_valid().buffers()[1], pa.array(ends, pa.int32()).buffers()[1], pa.py_buffer(text)]
-        return pa.Array.from_buffers(pa.binary(), len(ids), parts)
+        return _decoded(_on_worker(tokens.value), ids)
 
     return decode
 
 
+def round_trip(spark: SparkSession, vocabulary: str | None = None) -> Callable[[Column], Column]:
+    """A function from a text column to a struct of its token ids (``ids``) and the bytes
+    that these decode to (``decoded``), both null for null. One worker does both, so that
+    the ids don't travel back to a second one."""
+    tokens = _shipped(spark, vocabulary)
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        bpe = _on_worker(tokens.value)
+        ids = _encoded(bpe, texts)
+        return pa.StructArray.from_arrays([ids, _decoded(bpe, ids)], ["ids", "decoded"])
+
+    return both.asNondeterministic()
+
+
 def _shipped(spark: SparkSession, vocabulary: str | None):
     """The vocabulary, read once on the driver; under 1 MB for 50,000 tokens."""
     return spark.sparkContext.broadcast(read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
@@ -293,11 +316,11 @@ def encode_texts(docs: DataFrame, text_col: str = "text", out_col: str = "token_
 
 def encoding_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: tokens, and digests of the ids and of the bytes they decode to."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = encode_texts(docs).withColumn("bytes", decoder(spark)(F.col("token_ids")))
-    return encoded.select(
+    text = F.coalesce("text", F.lit(""))
+    found = read_table(spark, tables_dir, "documents").select("doc_id", round_trip(spark)(text).alias("found"))
+    return found.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("bytes", 256).alias("decoded_sha256"),
+        F.size("found.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )

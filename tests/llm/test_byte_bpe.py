@@ -7,9 +7,10 @@ import random
 
 import pytest
 import tiktoken
+from pyspark.sql import Row
 
 from llm.rows import corpus, frame
-from logweave.llm.byte_bpe import SPLIT, ByteBpe, decoder, encode_texts, read_ranks
+from logweave.llm.byte_bpe import SPLIT, ByteBpe, decoder, encode_texts, read_ranks, round_trip
 
 PIECES = [" ", "  ", "\n", "\t", "\x1c", "\x85", "　", " ", "a", "the", "ing", "S", "'s", "'ll", "é", "\U0001f600"]
 PIECES += ["1", "12", "%", "!!", "́", "ß", " \n", "​", "\x00", "zx", "Qu", "aaaa"]
@@ -48,6 +49,8 @@ def test_columns(spark, both, vocabulary):
     out = encode_texts(frame(spark, rows), vocabulary=vocabulary)
     assert out.columns == ["doc_id", "lang", "source", "n_chars", "token_ids"]
     got = out.withColumn("bytes", decoder(spark, vocabulary)("token_ids")).collect()
+    again = frame(spark, rows).select("doc_id", round_trip(spark, vocabulary)("text").alias("r")).select("doc_id", "r.*").collect()
+    assert sorted(map(repr, again)) == sorted(repr(Row(doc_id=r.doc_id, ids=r.token_ids, decoded=r.bytes)) for r in got)
     text = {r[0]: r[1] for r in rows}
     for r in got:
         if text[r.doc_id] is None:
