@@ -1,12 +1,12 @@
 """Near-duplicate documents by a multi-index over MinHash signatures.
 
-A document is the set of its five-word shingles. Of each of 56 random orders of all
+A document is the set of its five-word shingles. Of each of many random orders of all
 shingles, its signature keeps 16 bits of the first shingle; two documents agree in about
-as many symbols as their sets overlap. The signature is cut into 8 chunks of 7 symbols.
-If two signatures differ in at most 15 symbols, then by the pigeonhole principle some
-chunk differs in at most one, so both documents have a key in common when every document
-is listed under each chunk with any one symbol left out. Documents of 85 % overlap have
-no common key in fewer than one case of 20,000.
+as many symbols as their sets overlap. The signature is cut into chunks of 7 symbols, and
+every document is listed under each chunk with any one symbol left out. If some chunk of
+two signatures differs in at most one symbol, both documents have a key in common. The
+lower the overlap that links documents, the more chunks there are (8 for 85 %, 12 for
+80 %), so that linked documents have no common key in at most one case of 20,000.
 
 Keys only say where to look. Documents joined by common keys form neighbourhoods, and
 within each the full sets are compared:
@@ -19,7 +19,8 @@ within each the full sets are compared:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,17 +33,28 @@ from logweave.llm.staging import staged
 from logweave.sources.tables import read_table
 
 SHINGLE = 5
-CHUNKS, CHUNK = 8, 7
+CHUNK = 7
 SYMBOL_BITS = 16
+#: Share of the documents with just the least overlap that may have no common key.
+MISSED = 1 / 20_000
 #: Least overlap of linked documents, in percent of the union of their shingles.
 PERCENT = 85
 #: A block of a neighbourhood has about so many documents and shingles at most.
 BLOCK_DOCS, BLOCK_SHINGLES = 1024, 1 << 20
 
-_random = np.random.default_rng(977)
-_FACTORS = _random.integers(1, 2**63, CHUNKS * CHUNK, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_PLACES = _random.integers(1, 2**63, (CHUNKS, CHUNK), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_OMITTED = _random.integers(1, 2**63, (CHUNKS, CHUNK), dtype=np.uint64)
+
+def _odd(random: np.random.Generator, *shape: int) -> np.ndarray:
+    return random.integers(1, 2**63, shape, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+_WORD_FACTORS = _odd(np.random.default_rng(977), SHINGLE - 1)
+
+
+def chunks_for(percent: int) -> int:
+    """The chunks that documents of ``percent`` overlap need for a common key."""
+    same = percent / 100
+    differs = 1 - same**CHUNK - CHUNK * same ** (CHUNK - 1) * (1 - same)
+    return math.ceil(math.log(MISSED) / math.log(differs)) if differs > MISSED else 1
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -55,37 +67,43 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
                 yield np.unique(runs[first : end - SHINGLE + 1])
             elif end > first:
                 few = block.hashes[first:end]
-                yield words.mixed(np.array([np.sum(few * _FACTORS[: len(few)], dtype=np.uint64) + np.uint64(len(few))], np.uint64))
+                yield words.mixed(np.array([np.sum(few * _WORD_FACTORS[: len(few)], dtype=np.uint64) + np.uint64(len(few))], np.uint64))
             else:
                 yield np.zeros(0, np.uint64)
 
 
-def _signature(shingles: np.ndarray) -> np.ndarray:
-    least = np.full(len(_FACTORS), 2**64 - 1, np.uint64)
+def _signature(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    least = np.full(len(factors), 2**64 - 1, np.uint64)
     for i in range(0, len(shingles), 4096):
-        np.minimum(least, (shingles[i : i + 4096, None] * _FACTORS).min(axis=0), out=least)
+        np.minimum(least, (shingles[i : i + 4096, None] * factors).min(axis=0), out=least)
     return least
 
 
-def _keys(signatures: np.ndarray) -> np.ndarray:
-    """For each signature, the key of every chunk with every symbol left out."""
-    symbols = (words.mixed(signatures) & np.uint64(2**SYMBOL_BITS - 1)).reshape(-1, CHUNKS, CHUNK)
-    parts = (symbols + np.uint64(1)) * _PLACES
-    return words.mixed(parts.sum(axis=2, keepdims=True, dtype=np.uint64) - parts + _OMITTED).reshape(len(signatures), -1)
+def _prints(chunks: int) -> Callable[[pa.Array], pa.Array]:
+    random = np.random.default_rng(977)
+    factors, places = _odd(random, chunks * CHUNK), _odd(random, chunks, CHUNK)
+    omitted = random.integers(1, 2**63, (chunks, CHUNK), dtype=np.uint64)
+
+    def keys_of(signatures: np.ndarray) -> np.ndarray:
+        """For each signature, the key of every chunk with every symbol left out."""
+        symbols = (words.mixed(signatures) & np.uint64(2**SYMBOL_BITS - 1)).reshape(-1, chunks, CHUNK)
+        parts = (symbols + np.uint64(1)) * places
+        return words.mixed(parts.sum(axis=2, keepdims=True, dtype=np.uint64) - parts + omitted).reshape(len(signatures), -1)
 
+    def prints(texts: pa.Array) -> pa.Array:
+        """Size, a 128-bit digest and the keys of each text's shingle set."""
+        n, d1, d2 = (np.zeros(len(texts), t) for t in (np.int64, np.uint64, np.uint64))
+        signatures = np.zeros((len(texts), len(factors)), np.uint64)
+        for i, shingles in enumerate(shingle_sets(texts)):
+            n[i] = len(shingles)
+            d1[i] = shingles.sum(dtype=np.uint64)
+            d2[i] = words.mixed(shingles).sum(dtype=np.uint64)
+            signatures[i] = _signature(shingles, factors)
+        keys = keys_of(signatures).view(np.int64)
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * keys.shape[1]), pa.array(keys.reshape(-1)))
+        return pa.StructArray.from_arrays([pa.array(n), pa.array(d1.view(np.int64)), pa.array(d2.view(np.int64)), lists], ["n", "d1", "d2", "keys"])
 
-def _prints(texts: pa.Array) -> pa.Array:
-    """Size, a 128-bit digest and the keys of each text's shingle set."""
-    n, d1, d2 = (np.zeros(len(texts), t) for t in (np.int64, np.uint64, np.uint64))
-    signatures = np.zeros((len(texts), len(_FACTORS)), np.uint64)
-    for i, shingles in enumerate(shingle_sets(texts)):
-        n[i] = len(shingles)
-        d1[i] = shingles.sum(dtype=np.uint64)
-        d2[i] = words.mixed(shingles).sum(dtype=np.uint64)
-        signatures[i] = _signature(shingles)
-    keys = _keys(signatures).view(np.int64)
-    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * keys.shape[1]), pa.array(keys.reshape(-1)))
-    return pa.StructArray.from_arrays([pa.array(n), pa.array(d1.view(np.int64)), pa.array(d2.view(np.int64)), lists], ["n", "d1", "d2", "keys"])
+    return prints
 
 
 def _packed_sets(texts: pa.Array) -> pa.Array:
@@ -146,7 +164,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
     Null texts and texts without words have no shingles and link with nothing. Rows with
     the same id count as one document; a row without an id has no component and is kept.
     Ids are whole numbers. An empty table gives no rows."""
-    fingerprint = F.arrow_udf(_prints, "struct<n:bigint,d1:bigint,d2:bigint,keys:array<bigint>>")
+    fingerprint = F.arrow_udf(_prints(chunks_for(percent)), "struct<n:bigint,d1:bigint,d2:bigint,keys:array<bigint>>")
     packed_set = F.arrow_udf(_packed_sets, "binary")
     prints = staged(docs.select(F.col(id_col).cast("long").alias("id"), fingerprint(text_col).alias("p")).select("id", "p.*"), "near-prints")
     digest = ["n", "d1", "d2"]

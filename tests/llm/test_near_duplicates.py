@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from llm.rows import LOWER, WORD, corpus, frame
 from logweave.llm import near_duplicates as near
 from logweave.llm.components import connected_components
@@ -63,6 +65,24 @@ def test_components(spark, monkeypatch, seed, block_docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, (_, c) in expected.items() if i == c)
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_least_overlap_has_a_common_key(percent):
+    """Of 20,000 pairs of signatures that agree in just ``percent`` of their symbols on
+    average, about one has no chunk with at most one difference."""
+    chunks = near.chunks_for(percent)
+    differ = np.random.default_rng(3).random((20_000, chunks, near.CHUNK)) >= percent / 100
+    assert ((differ.sum(axis=2) > 1).all(axis=1)).sum() <= 5
+
+
+def test_corpus_links_from_80_percent(spark):
+    """Replacing one word of 60 leaves 51 of 61 shingles in common, 83.6 %."""
+    text = [f"w{i}" for i in range(60)]
+    other = [*text[:30], "new", *text[31:]]
+    docs = frame(spark, [(1, " ".join(text), "en", "a", 0), (2, " ".join(other), "en", "a", 0)])
+    assert [r.doc_id for r in corpus_pipeline.near_dedup(spark, docs, "").collect()] == [1]
+    assert near.drop_near_duplicates(docs).count() == 2
+
+
 def test_tables_without_links(spark):
     assert near.near_duplicates(frame(spark, [])).collect() == []
     rows = [(1, None, None, None, None), (2, "", None, None, 0), (3, " ", None, None, 1), (None, "a b", None, None, 3)]
