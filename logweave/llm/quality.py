@@ -24,9 +24,9 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: A group with fewer documents than this is judged by the next larger one.
 MIN_GROUP = 200
-#: Limits lie this many times the spread (upper quartile less the median) above the
-#: median, and at least ``SLACK`` above it. Neither moves while less than a quarter of a
-#: group is junk.
+#: Limits lie this many times the spread (median less the lower quartile) above the
+#: median, and at least ``SLACK`` above it. Junk has high values, so it does not widen the
+#: spread while less than half of a group is junk.
 SPREADS = 8.0
 SYMBOLS = "#*$%&|<>"
 
@@ -115,7 +115,7 @@ def _limits(measured: DataFrame) -> DataFrame:
             .otherwise(F.col(f"o.{k}"))
         )
         middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-        spread = F.kll_sketch_get_quantile_double(sketch, F.lit(0.75)) - middle
+        spread = middle - F.kll_sketch_get_quantile_double(sketch, F.lit(0.25))
         return (middle + F.greatest(SPREADS * spread, F.lit(SLACK[k]))).alias(k)
 
     return staged(

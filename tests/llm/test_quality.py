@@ -46,6 +46,17 @@ def test_limits_follow_language_and_source(spark):
     assert {r[0] for r in rows} - {r.doc_id for r in out.collect()} == {2000, 2001, 3001}
 
 
+def test_junk_of_a_source_does_not_excuse_itself(spark):
+    """Made-up junk, 0.5 to 3 symbols a word, in 40 % of a source's documents."""
+    rng = random.Random(11)
+    junk = lambda: prose(rng, 5) + " %%%%%%" * rng.randint(11, 110)
+    rows = [(i, junk() if i % 5 < 2 else prose(rng, 5), "en", "s", 0) for i in range(400)]
+    # Counted by the symbols, as repeated words alone also reject a text.
+    rows = [(i, " ".join(f"{w}{k}" if "%" in w else w for k, w in enumerate(t.split())), *rest) for i, t, *rest in rows]
+    kept = {r.doc_id for r in keep_good(frame(spark, rows)).collect()}
+    assert kept == {i for i in range(400) if i % 5 >= 2}
+
+
 def test_tables_with_nothing_to_keep(spark):
     assert judge(frame(spark, []), ["doc_id"]).collect() == []
     assert keep_good(frame(spark, [])).collect() == []
