@@ -4,9 +4,10 @@ A few fixed rules reject what no language writes (``base_failed``). The other li
 are not constants: prose in one language or from one source has longer words or more
 symbols than prose elsewhere. Quantile sketches of every measure are built per
 language and source. They merge, so tasks sketch what they read, the sketches of a
-group are merged wherever they were made, and a group too small to judge by itself
-borrows the sketch of its language or of the whole corpus. A document is rejected when
-a measure lies far outside what is usual in its group.
+group are merged wherever they were made. A source with few documents in a language is
+judged by the limits of that language. A language with few documents is judged by its own
+limits or those of the whole corpus, whichever are looser, as rare does not mean bad. A
+document is rejected when a measure lies far outside what is usual in its group.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from logweave.sources.tables import read_table
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: A group with fewer documents than this is judged by the next larger one.
+#: A group with fewer documents than this is not judged by its own limits alone.
 MIN_GROUP = 200
 #: Limits lie this many times the spread (median less the lower quartile) above the
 #: median, and at least ``SLACK`` above it. Junk has high values, so it does not widen the
@@ -108,15 +109,17 @@ def _limits(measured: DataFrame) -> DataFrame:
     by_lang = merged(sketches.groupBy("lang"))
     overall = merged(sketches)  # one row
 
+    def limit_of(group: str, k: str) -> Column:
+        quantile = lambda q: F.kll_sketch_get_quantile_double(F.col(f"{group}.{k}"), F.lit(q))
+        return quantile(0.5) + F.greatest(SPREADS * (quantile(0.5) - quantile(0.25)), F.lit(SLACK[k]))
+
     def limit(k: str) -> Column:
-        sketch = (
-            F.when(F.col("g.n") >= MIN_GROUP, F.col(f"g.{k}"))
-            .when(F.col("l.n") >= MIN_GROUP, F.col(f"l.{k}"))
-            .otherwise(F.col(f"o.{k}"))
+        return (
+            F.when(F.col("g.n") >= MIN_GROUP, limit_of("g", k))
+            .when(F.col("l.n") >= MIN_GROUP, limit_of("l", k))
+            .otherwise(F.greatest(limit_of("l", k), limit_of("o", k)))
+            .alias(k)
         )
-        middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-        spread = middle - F.kll_sketch_get_quantile_double(sketch, F.lit(0.25))
-        return (middle + F.greatest(SPREADS * spread, F.lit(SLACK[k]))).alias(k)
 
     return staged(
         sketches.alias("g")

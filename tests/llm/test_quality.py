@@ -57,6 +57,16 @@ def test_junk_of_a_source_does_not_excuse_itself(spark):
     assert kept == {i for i in range(400) if i % 5 >= 2}
 
 
+def test_clean_texts_of_a_rare_language_stay(spark):
+    """Long words are usual in the rare languages; made-up junk in one of them is not."""
+    rng = random.Random(12)
+    rows = [(i, prose(rng, 5), "common", "s", 0) for i in range(400)]
+    rows += [(1000 + i, prose(rng, 20), "rare", f"s{i % 3}", 0) for i in range(20)] + [(2000, prose(rng, 20), "single", "s", 0)]
+    rows += [(3000, prose(rng, 20) + " %%%%%%" * 60, "rare", "s1", 0), (3001, prose(rng, 60), "rare", "s2", 0)]
+    kept = {r.doc_id for r in keep_good(frame(spark, rows)).collect()}
+    assert {r[0] for r in rows} - kept == {3000, 3001}
+
+
 def test_tables_with_nothing_to_keep(spark):
     assert judge(frame(spark, []), ["doc_id"]).collect() == []
     assert keep_good(frame(spark, [])).collect() == []
