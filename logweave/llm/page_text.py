@@ -33,7 +33,7 @@ from logweave.sources.tables import read_table
 RUN, PAGES = 8, 3
 
 #: Elements whose content is not text.
-HIDDEN = "script style noscript template iframe object svg canvas head title select datalist audio video".split()
+HIDDEN = "script style noscript template iframe object svg canvas title select datalist audio video".split()
 #: Elements that hold parts of a page other than its text.
 CHROME = set("nav header footer aside form menu dialog button".split())
 MAIN = {"article", "main"}

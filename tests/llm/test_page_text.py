@@ -33,6 +33,8 @@ line.<p>Third <i>one</i>.</p><aside>no</aside><div id="user-comments"><p>no</p><
         ("<article>", ""),
         ("<article>a < b and <3 c</article>", "a < b and <3 c"),
         ("<article>open <script>no", "open"),
+        ("<html><head><meta charset=utf-8><title>no</title><style>no</style><body><article>kept</article>", "kept"),
+        ("<head><title>no</title><p>kept", "kept"),
     ],
 )
 def test_markup(spark, page, text):
