@@ -37,7 +37,8 @@ HIDDEN = "script style noscript template iframe object svg canvas title select d
 #: Elements that hold parts of a page other than its text.
 CHROME = set("nav header footer aside form menu dialog button".split())
 MAIN = {"article", "main"}
-#: Words in a class, id or role that mark such parts as well.
+#: Words in a class, id or role that mark such parts as well, unless they hold an article:
+#: "has-sidebar" may stand on the element around everything.
 CHROME_WORDS = set(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie
     cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted
@@ -60,9 +61,29 @@ _HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
 ARTICLE, OPEN, OTHER = 0, 1, 2
 
 
-def _is_chrome(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in CHROME:
-        return not (in_article and tag == "header")  # an article's own heading
+class _Part:
+    """Where a text stands. A part that only its class marks as something else lies in the
+    part ``around`` it, and is of the same kind once it turns out to hold an article."""
+
+    def __init__(self, own: int, tag: str = "", around: _Part | None = None) -> None:
+        self.own, self.tag, self.around, self.holds_article = own, tag, around, False
+        self.unmarked: _Part = around.unmarked if around else self
+
+    def lift_marks(self) -> None:
+        part = self
+        while part.around and not part.holds_article:
+            part.holds_article = True
+            part = part.around
+
+    @property
+    def kind(self) -> int:
+        part = self
+        while part.around and part.holds_article:
+            part = part.around
+        return part.own
+
+
+def _is_marked(tag: str, attributes: str) -> bool:
     if not attributes or tag in ("html", "body"):
         return False
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
@@ -71,10 +92,14 @@ def _is_chrome(tag: str, attributes: str, in_article: bool) -> bool:
 
 def page_blocks(page: str) -> list[tuple[int, str]]:
     """The blocks of text of a page in order, each with its kind: in an article, open, or
-    in another part of the page."""
-    out: list[tuple[int, str]] = []
+    in another part of the page.
+
+    An article in another one is a comment or a related text, so it lifts no mark. One that
+    its own class marks counts if the page has no other."""
+    out: list[tuple[_Part, str]] = []
     text: list[str] = []
-    inside: list[tuple[str, int]] = [("", OPEN)]
+    inside: list[tuple[str, _Part]] = [("", _Part(OPEN))]
+    has_article, marked_articles = False, []
 
     def end_block() -> None:
         joined = " ".join(html.unescape("".join(text)).split())
@@ -97,23 +122,37 @@ def page_blocks(page: str) -> list[tuple[int, str]]:
             depth = next((i for i in range(len(inside) - 1, 0, -1) if inside[i][0] == tag), 0)
             # An unclosed element ends with the one around it, but never takes an article along.
             if depth and (tag not in INLINE or all(x in INLINE for x, _ in inside[depth:])):
-                if tag in INLINE and inside[depth][1] != inside[-1][1]:
+                if tag in INLINE and inside[depth][1] is not inside[-1][1]:
                     end_block()
                 del inside[depth:]
             continue
         if tag in SELF_ENDING and inside[-1][0] == tag:
             inside.pop()
-        kind = inside[-1][1]
-        if kind != OTHER and _is_chrome(tag, m[4], kind == ARTICLE):
+        part = inside[-1][1]
+        usual = part.unmarked
+        if usual.own == OTHER or (tag == "header" and usual.own == ARTICLE):  # an article's own heading
+            pass
+        elif tag in CHROME:
+            part = _Part(OTHER, tag)
+        elif tag != "main" and _is_marked(tag, m[4]):
             if tag in INLINE:
                 end_block()
-            kind = OTHER
-        elif kind == OPEN and tag in MAIN:
-            kind = ARTICLE
-        inside.append((tag, kind))
+            if tag == "article" and part is usual and usual.tag != "article":
+                part = _Part(OTHER, tag, _Part(ARTICLE, tag))
+                marked_articles.append(part)
+            else:
+                part = _Part(OTHER, tag, part)
+        elif tag in MAIN and usual.tag != "article":
+            part.lift_marks()
+            part = _Part(ARTICLE, tag)
+            has_article |= tag == "article"
+        inside.append((tag, part))
     text.append(page[at:])
     end_block()
-    return out
+    if not has_article:
+        for part in marked_articles:
+            part.lift_marks()
+    return [(part.kind, block) for part, block in out]
 
 
 def _parsed(pages: pa.Array) -> pa.Array:

@@ -54,5 +54,21 @@ def test_repeated_open_text_of_a_host_is_removed(spark):
     assert {out[6], out[7], out[8]} == {notice}
 
 
+@pytest.mark.parametrize(
+    "page,text",
+    [
+        ("<div class='content-sidebar-wrap'>no<article>a</article><div class='sidebar'>no</div></div>", "a"),
+        ("<div class='has-sidebar'><div id='nav-left'><main class='has-sidebar'>a</main></div><nav>no</nav></div>", "a"),
+        ("<main><div class='has-sidebar'><h1>a</h1><article>b<div class='ad'>no</div></article></div></main>", "a b"),
+        ("<article>a<div class='related'><article>no</article></div></article>", "a"),
+        ("<article>a</article><div id='comments'><article class='comment'>no</article></div><article class='ad'>no</article>", "a"),
+        ("<p>no</p><article class='post tag-social'>a</article>", "a"),
+        ("<aside><article>no</article></aside><p>a</p><div class='menu'>no</div>", "a"),
+    ],
+)
+def test_classes_mark_only_what_holds_no_article(spark, page, text):
+    assert texts(spark, [("http://h/1", page)])[0] == text
+
+
 def test_no_pages(spark):
     assert texts(spark, []) == {}
