@@ -4,7 +4,7 @@ Markup settles most of a page: what stands in an article is its text, and what s
 menus, footers, adverts, forms or comments is not. Text outside both is open. A site
 repeats its own boilerplate, so open text is judged by a suffix array of the host: the
 token streams of all its pages are laid end to end, suffixes that begin with the same run
-of tokens stand side by side, and a run that several pages have is boilerplate. The open
+of tokens stand side by side, and a run that several different pages have is boilerplate. The open
 tokens that such runs cover are removed and the unique ones stay.
 
 The suffix array of a host with very many pages is itself distributed. Only the first
@@ -29,7 +29,7 @@ from logweave.llm import words
 from logweave.llm.staging import staged
 from logweave.sources.tables import read_table
 
-#: Tokens in a run, and pages of a host that must share it.
+#: Tokens in a run, and different pages of a host that must share it.
 RUN, PAGES = 8, 3
 
 #: Elements whose content is not text.
@@ -203,20 +203,23 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     Character references are decoded, white space within a block becomes one space, and
     blocks are joined by one space in page order. A page with an ``article`` or ``main``
     element has the text in it, without the parts that are marked as something else. On
-    other pages, open text stays unless at least ``PAGES`` pages of the host share runs of
-    ``RUN`` tokens that cover it. A null or empty page has an empty text.
+    other pages, open text stays unless at least ``PAGES`` different pages of the host share
+    runs of ``RUN`` tokens that cover it. A null or empty page has an empty text.
 
-    A page without a readable host belongs to the host "". Rows with the same id count as
-    one page of their host. An empty table gives no rows."""
+    A page without a readable host belongs to the host "". Copies of a page, equal in
+    their article or else in their open text, count as one page of their host. An empty table gives no rows."""
     parse: Callable[[str], Column] = F.arrow_udf(_parsed, "struct<text:string,open:array<string>,runs:array<bigint>>")
     resolve = F.arrow_udf(_resolved, "string")
     host = F.lower(F.coalesce(F.regexp_extract(url_col, _HOST, 1), F.lit("")))
+    # Copies of a page have the same text of their own; a page without any is known by the rest.
+    own_text = F.coalesce("p.text", F.array_join("p.open", " "))
+    content = F.when(own_text != "", F.xxhash64(own_text)).otherwise(F.xxhash64("p.runs")).alias("content")
     parsed = staged(
-        pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), parse(html_col).alias("p")).select("id", "url", "host", "p.*"),
+        pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), parse(html_col).alias("p")).select("id", "url", "host", "p.*", content),
         "page-parts",
     )
-    suffixes = parsed.select("host", "id", F.explode("runs").alias("run"))
-    shared = suffixes.groupBy("host", "run", "id").agg(F.lit(1).alias("one")).groupBy("host", "run").agg(F.count("one").alias("pages"))
+    suffixes = parsed.select("host", "content", F.explode("runs").alias("run"))
+    shared = suffixes.groupBy("host", "run", "content").agg(F.lit(1).alias("one")).groupBy("host", "run").agg(F.count("one").alias("pages"))
     shared = staged(shared.where(F.col("pages") >= PAGES).select("host", "run"), "page-boilerplate")
     doubtful = parsed.where("open IS NOT NULL")
     covered = (

@@ -70,5 +70,14 @@ def test_classes_mark_only_what_holds_no_article(spark, page, text):
     assert texts(spark, [("http://h/1", page)])[0] == text
 
 
+def test_copies_of_a_page_are_no_boilerplate(spark):
+    notice = "all pages of this site carry the very same notice at their end"
+    story = "a story without any markup that is longer than one run of tokens"
+    pages = [("http://h/a", f"<div>{story}</div><div>{notice}</div>")] * 4 + [("http://h/b", f"<p>other</p><p>{notice}</p>")] * 2
+    assert set(texts(spark, pages).values()) == {f"{story} {notice}", f"other {notice}"}
+    out = texts(spark, [*pages, ("http://h/c", f"<p>third</p><p>{notice}</p>")])
+    assert set(out.values()) == {story, "other", "third"}
+
+
 def test_no_pages(spark):
     assert texts(spark, []) == {}
