@@ -2,8 +2,9 @@
 
 Patterns find what is written in full: addresses with a domain, phone numbers with a
 country code. People also write the same number without its code further down, or an
-address without its "@". Those mentions are hard to tell from other numbers by
-themselves, but easy once the full form stands in the same document.
+address without its "@". Some write no full form at all. Such mentions are hard to tell
+from other numbers by themselves, but easier the more often a document repeats them, and
+easy once the full form stands in it.
 
 The field has a node for every stretch of a text that could be personal data (anything
 with digits or an address sign; all other words are certain not to be). Its label depends
@@ -13,7 +14,7 @@ skip links make the graph loopy, so labels come from loopy message passing, run
 texts of a batch together as whole-array operations.
 
 The weights are learned from the corpus: pattern matches are the examples, shown both as
-they are and in the short form in which they may be repeated. Whatever the field adds never
+they are and in the shorter forms in which they may be written. Whatever the field adds never
 touches a span that a pattern found.
 """
 
@@ -42,8 +43,22 @@ _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
-#: A stretch: digits with the signs that numbers are grouped by, or a word with "@".
-_STRETCH = re.compile(r"\+?\(?[0-9][0-9().\x20-]*[0-9]|[^\x20\x09-\x0D]*(?:@|\[at\]|\(at\))[^\x20\x09-\x0D]*")
+#: The address sign, also as a word in brackets.
+_SIGN = re.compile(r"@|\x20?[\[(][Aa][Tt][\])]\x20?")
+#: An address with a domain, whatever its sign.
+_ADDRESS = re.compile(rf"[A-Za-z0-9._%+-]+(?:{_SIGN.pattern})[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+#: A stretch: digits with the signs that numbers are grouped by; in a text with an address
+#: sign also an address, or a word with the sign.
+_NUMBER = re.compile(r"\+?\(?[0-9][0-9().\x20-]*[0-9]")
+_STRETCH = re.compile(rf"{_ADDRESS.pattern}|{_NUMBER.pattern}|[^\x20\x09-\x0D]*(?:{_SIGN.pattern})[^\x20\x09-\x0D]*")
+#: A date, with the hour that may follow, or two years.
+_DATE = re.compile(
+    r"(?:1[0-9]|20)[0-9]{2}[-.\x20](?:(?:1[0-9]|20)[0-9]{2}|[01]?[0-9][-.\x20][0-3]?[0-9](?:\x20[0-9]{1,2})?)"
+    r"|[0-3]?[0-9][-.\x20][01]?[0-9][-.\x20](?:1[0-9]|20)[0-9]{2}(?:\x20[0-9]{1,2})?"
+)
+#: How the field sees a number: in full, without its sign and country code, or without any
+#: code.
+FULL, NATIONAL, BARE = range(3)
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -85,28 +100,34 @@ class Stretch(NamedTuple):
     keys: list[str]
 
 
-def _describe(text: str, start: int, end: int, bare: bool) -> tuple[list[str], list[str]]:
-    """Features and keys of a stretch. ``bare`` shows a number without its sign and its
-    codes, as it is often repeated."""
-    if bare:
+def _describe(text: str, start: int, end: int, form: int) -> tuple[list[str], list[str]]:
+    """Features and keys of a stretch, as it would be in a shorter ``form``."""
+    if form != FULL and not _IP.fullmatch(text, start, end):
         groups = [m.start() for m in _DIGITS.finditer(text, start, end)]
-        start = max((g for g in groups if sum(map(str.isdigit, text[g:end])) >= 7), default=start)
+        if form == BARE:
+            start = max((g for g in groups if sum(map(str.isdigit, text[g:end])) >= 7), default=start)
+        elif text[start] == "+" and len(groups) > 1:
+            start = groups[1]
     found = text[start:end]
-    digits = "".join(_DIGITS.findall(found))
-    before = _WORD.findall(text[max(0, start - 24) : start])[-1:]
-    features = ["always", f"digits {min(len(digits), 20)}", f"groups {min(len(_DIGITS.findall(found)), 6)}", f"dots {min(found.count('.'), 4)}"]
-    features += [f"after {w.lower()}" for w in before]
-    if not bare:
-        features += [f"has {c}" for c in "+@" if c in found]
-    if "@" in found or "at)" in found or "at]" in found:
-        name = re.split(r"@|\[at\]|\(at\)", found)[0].lower().strip("(<\"'")
-        return features, [f"name {name}"] if len(name) > 2 else []
+    before = [f"after {w.lower()}" for w in _WORD.findall(text[max(0, start - 24) : start])[-1:]]
+    sign = _SIGN.search(found)
+    if sign:
+        shape = "address" if _ADDRESS.fullmatch(found) else "part of an address"
+        name = found[: sign.start()].lower().strip("(<\"'")
+        return [shape, *before], [f"name {name}"] if len(name) > 2 else []
+    groups = _DIGITS.findall(found)
+    digits = "".join(groups)
+    features = ["always", f"digits {min(len(digits), 20)}", f"groups {min(len(groups), 6)}", f"dots {min(found.count('.'), 4)}", *before]
+    if form == FULL and "+" in found:
+        features.append("has +")
     # The same number with or without codes ends in the same seven digits.
     return features, [f"ends {digits[-7:]}"] if len(digits) >= 7 else []
 
 
-def stretches(text: str, spans: list[Span], bare: bool = False) -> list[Stretch]:
-    """The nodes of a text: spans that patterns found, and open stretches between them."""
+def stretches(text: str, spans: list[Span], form: int = FULL) -> list[Stretch]:
+    """The nodes of a text: spans that patterns found, and open stretches between them.
+    A date, and a number as long as a card's that fails its check, are known to be none
+    unless they resemble a match."""
     taken = sorted((s.start, s.end, s.kind + 1) for s in spans)
     nodes, end = [], 0
     for start, stop, label in taken:
@@ -114,10 +135,13 @@ def stretches(text: str, spans: list[Span], bare: bool = False) -> list[Stretch]
             nodes.append((start, stop, label))
             end = stop
     known = np.array([n[:2] for n in nodes]).reshape(-1, 2)
-    for m in _STRETCH.finditer(text):
+    for m in (_STRETCH if _SIGN.search(text) else _NUMBER).finditer(text):
         if not ((known[:, 0] < m.end()) & (known[:, 1] > m.start())).any():
             nodes.append((*m.span(), -1))
-    return [Stretch(start, stop, label, *_describe(text, start, stop, bare)) for start, stop, label in sorted(nodes)]
+    found = [Stretch(start, stop, label, *_describe(text, start, stop, form)) for start, stop, label in sorted(nodes)]
+    full = {key for n in found if n.label > 0 for key in n.keys}
+    other = lambda x: _DATE.fullmatch(x) or 16 <= sum(map(str.isdigit, x)) <= 19
+    return [n._replace(label=0) if n.label < 0 and full.isdisjoint(n.keys) and other(text[n.start : n.end]) else n for n in found]
 
 
 class Field(NamedTuple):
@@ -136,12 +160,13 @@ class Field(NamedTuple):
 def _edges(docs: list[list[Stretch]]) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of nodes, numbered through all documents, and whether a pair is a skip link.
     Each stretch is linked to the last one before it that has the same key, so a number
-    repeated n times adds n links."""
+    repeated n times adds n links. Neighbours that repeat each other have a skip link only."""
     pairs, skips, offset = [], [], 0
     for nodes in docs:
         last: dict[str, int] = {}
         for i, node in enumerate(nodes, offset):
-            if i > offset and node.start - nodes[i - offset - 1].end < 80:
+            before = nodes[i - offset - 1]
+            if i > offset and node.start - before.end < 80 and set(node.keys).isdisjoint(before.keys):
                 pairs.append((i - 1, i))
                 skips.append(False)
             for key in node.keys:
@@ -186,15 +211,15 @@ def train(texts: list[str]) -> Field:
     """Learn the weights from texts in which patterns find personal data.
 
     Feature weights are those of a logistic regression over all stretches, each seen in full
-    and in the short form. Pair weights are log ratios of how often two labels meet
+    and in the shorter forms. Pair weights are log ratios of how often two labels meet
     on a link to how often they would by chance."""
     examples, labels, docs = [], [], []
     for text in texts:
         spans = pattern_spans(text)
         full = {key for n in stretches(text, spans) if n.label > 0 for key in n.keys}
-        for bare in (False, True):
+        for form in (FULL, NATIONAL, BARE):
             # What resembles a match may be a mention of it: no example of either.
-            nodes = [n._replace(label=max(n.label, 0)) for n in stretches(text, spans, bare) if n.label > 0 or full.isdisjoint(n.keys)]
+            nodes = [n._replace(label=max(n.label, 0)) for n in stretches(text, spans, form) if n.label > 0 or full.isdisjoint(n.keys)]
             examples += [n.features for n in nodes]
             labels += [n.label for n in nodes]
         docs.append(nodes)
@@ -235,18 +260,18 @@ def train(texts: list[str]) -> Field:
 def find_spans(field: Field, texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
     """For each text, the spans of the patterns and those that the field adds.
 
-    An added span shares a key with a full form of its kind and is not shorter than seven
-    digits or three letters: the field alone, without a repetition, adds nothing."""
+    The field must be sure of an added span, which has at least seven digits or a name of
+    three letters. Spans that repeat or resemble each other make it surer, and a full form
+    in the text surest, but none is needed."""
     based = [pattern_spans(t) for t in texts]
-    nodes = [stretches(t, spans) if spans else [] for t, spans in zip(texts, based, strict=True)]
+    nodes = [stretches(t, spans) for t, spans in zip(texts, based, strict=True)]
     chances = label_probabilities(field, nodes)
     out, i = [], 0
     for spans, doc in zip(based, nodes, strict=True):
-        full = {(key, n.label) for n in doc if n.label > 0 for key in n.keys}
         added = []
         for node in doc:
             label = int(chances[i].argmax())
-            if node.label < 0 and label and chances[i, label] >= CERTAINTY and any((key, label) in full for key in node.keys):
+            if node.label < 0 and label and chances[i, label] >= CERTAINTY and node.keys:
                 added.append(Span(label - 1, node.start, node.end))
             i += 1
         out.append((spans, added))

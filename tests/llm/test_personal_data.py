@@ -57,6 +57,27 @@ def test_held_out_mentions():
     assert all(s.kind == 3 for _, added in found for s in added)
 
 
+def test_mentions_without_a_full_form():
+    """Trained on made-up texts with full forms, the field finds others where there is none."""
+    made = [f"{t} Or write to {'abcdefgh'[i % 8]}.smith{i}@mail.example.com." for i, (t, _, _) in enumerate(letters(random.Random(8)))]
+    field = train(made)
+    repeated = {
+        "call (415) 555-2748": ("phone", "(415) 555-2748"),
+        "then we said 555-2748": ("phone", "555-2748"),
+        "write to jane.doe[at]mail.example.com": ("email", "jane.doe[at]mail.example.com"),
+        "or jane.doe (at) example.com": ("email", "jane.doe (at) example.com"),
+        "on 2024-10-12": None,
+        "from 1999-2004": None,
+        "order 7567553925670233": None,
+        "ask @jane": None,
+    }
+    for text, wanted in repeated.items():
+        text = f"{text} and then, " * 3
+        ((based, added),) = find_spans(field, [text])
+        assert based == []
+        assert [(("email", "ip", "card", "phone")[s.kind], text[s.start : s.end]) for s in added] == ([wanted] * 3 if wanted else [])
+
+
 def test_columns_and_odd_rows(spark):
     rows = corpus(9) + [(1000 + i, t, None, None, 0) for i, t in enumerate(ODD_TEXTS)]
     rows += [(2000 + i, t, None, None, 0) for i, (t, _, _) in enumerate(letters(random.Random(7))[:40])]
