@@ -4,8 +4,9 @@ bounded-horizon de-duplication and watermarked hourly revenue.
 Order records are read as a stream from the order log's files. Redelivered
 copies may arrive in different batches, so the unbounded jobs de-duplicate
 positions in streaming state (no watermark: for them no order is ever late;
-use the RocksDB state store provider when that state is large). The
-horizon-bounded jobs use an event-time watermark so their state stays small.
+use the RocksDB state store provider when that state is large). Hourly revenue uses an
+event-time watermark so that its state stays small; bounded de-duplication looks up what
+it wrote within its horizon and needs no state.
 """
 
 from __future__ import annotations
@@ -144,19 +145,35 @@ def order_dedupe_stream_job(
     spark: SparkSession, tables_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """Remove retried copies of an order (same identity) that are appended within
-    the de-duplication horizon of each other; the watermark lets the state of
-    older identities expire. It follows the append time, so an order that was created
-    long before it reached the log is passed on like any other."""
-    name = "order_dedupe_stream"
-    stream = order_stream(spark, tables_dir, max_files)
-    deduped = dedupe_deliveries(stream, ORDER_IDENTITY, "timestamp", DEDUPE_HORIZON)
+    the de-duplication horizon of each other. Each batch is compared with the orders
+    written so far, of which only those appended within the horizon of its own are read.
+    No order is too late: one that is read long after newer ones is passed on as well."""
+    name = "order_dedupe_stream_batches"
     path = output_path(spark, name, tables_dir)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ORDER_CREATED.fields)
+    horizon = F.expr(f"INTERVAL {DEDUPE_HORIZON}")
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        kept = dedupe_deliveries(batch, ORDER_IDENTITY).persist()
+        new = kept
+        if batch_id > 0:
+            span = kept.agg(F.unix_micros(F.min("timestamp")).alias("first"), F.unix_micros(F.max("timestamp")).alias("last")).first()
+            written = read_batches(batch.sparkSession, path, columns).where(F.col("batch_id") < batch_id)
+            if span["first"] is not None:
+                first, last = (F.timestamp_micros(F.lit(span[k])) for k in ("first", "last"))
+                written = written.where(F.col("timestamp").between(first - horizon, last + horizon))
+            same = F.col("w.timestamp").between(F.col("n.timestamp") - horizon, F.col("n.timestamp") + horizon)
+            for c in ORDER_IDENTITY:
+                same &= F.col(f"n.{c}").eqNullSafe(F.col(f"w.{c}"))
+            new = kept.alias("n").join(written.alias("w"), same, "left_anti")
+        write_batch(new, path, batch_id)
+        kept.unpersist()
+
     run_until_caught_up(
-        deduped.writeStream.format("parquet"),
+        order_stream(spark, tables_dir, max_files).writeStream.foreachBatch(pass_on),
         checkpoint_path(spark, name, tables_dir),
-        path,
     )
-    return spark.read.schema(ORDER_CREATED).parquet(path)
+    return read_batches(spark, path, columns).drop("batch_id")
 
 
 def watermarked_tumbling_job(

@@ -52,6 +52,16 @@ def test_orders_that_arrive_long_after_their_creation_are_kept(spark):
     assert sorted(r.id for r in out.collect()) == [1, 2, 3]
 
 
+def test_orders_appended_long_before_the_newest_ones_are_kept(spark):
+    """Files cut by partition: a later one holds orders, and copies, appended days earlier."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for part, rows in enumerate([[order(1, 40, 40), order(2, 90, 90)], [order(3, 100, 100)], [order(4, 41, 41), order(1, 40, 42), order(3, 100, 101)]]):
+        frame = spark.createDataFrame(rows, TABLES["order_created"])
+        frame.coalesce(1).write.parquet(os.path.join(folder, f"order_created-{part}.parquet"))
+    out = revenue.order_dedupe_stream_job(spark, folder, max_files=1)
+    assert sorted(r.id for r in out.collect()) == [1, 2, 3, 4]
+
+
 def test_only_one_json_object_counts(spark):
     good = ['{"id":"1"}', ' {"a":{"b":[1,2]}}\n', "{}"]
     bad = ["{'id':'1'}", '{"id":NaN}', '{"id":"1"} junk', '{"id":"1"}{"id":"2"}', '{"a":1},{"b":2}', '{"a":1},"b":{"c":1}', "[1]", "1", "", "{bad"]
