@@ -16,8 +16,10 @@ import pyarrow as pa
 #: Texts are handled in blocks of about this many bytes; a longer text is a block.
 BLOCK_BYTES = 1 << 21
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, 9, 10, 11, 12, 13]] = True
+#: Bytes that separate words: white space, or all of ASCII but letters and digits.
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, 9, 10, 11, 12, 13]] = True
+PUNCTUATION = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 #: A byte that begins a code point.
 _LEADS = np.arange(256) & 0xC0 != 0x80
 
@@ -75,7 +77,7 @@ def _one_array(texts: pa.Array | pa.ChunkedArray) -> pa.Array:
     return texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
 
 
-def blocks(texts: pa.Array, fold_case: bool) -> Iterator[Words]:
+def blocks(texts: pa.Array, fold_case: bool, separators: np.ndarray = SPACE) -> Iterator[Words]:
     """The words of an Arrow string column in blocks of neighbouring rows. Null counts
     as empty. With ``fold_case``, A-Z hash like a-z."""
     texts = _one_array(texts).cast(pa.large_string())
@@ -92,7 +94,7 @@ def blocks(texts: pa.Array, fold_case: bool) -> Iterator[Words]:
         stop = min(stop, len(texts))
         raw = all_bytes[ends[row] : ends[stop]]
         edges = ends[row : stop + 1] - ends[row]
-        inside = ~_SPACE[raw]
+        inside = ~separators[raw]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
         borders = edges[1:-1][edges[1:-1] < len(raw)]
