@@ -1,15 +1,18 @@
 """As-of lookups: attach to each fact the version of a key that was in effect at
 the fact's time.
 
-Spark has no as-of join, so the lookup side is first turned into disjoint
-validity intervals per key (``changelog.effective_versions``). The intervals are cut
-at the borders of time buckets and facts join them on ``(key, bucket)`` plus the range
-condition, so a fact is compared with the few versions of its own bucket however many
-its key has. Buckets are as narrow as the versions of an average key are close, which
-keeps the cut table within ``1 + PER_VERSION`` rows a version.
-
-The plan is the same at every size; only a table that is proven small is broadcast,
-so that the facts stay where they are.
+Spark has no as-of join. Two plans give the same result:
+
+* ``asof_merge`` lays facts and versions of a key out in one order of time and carries the
+  last version along, in two levels, so that neither a hot key nor one with very many
+  versions is read by a single task. Its work grows with the number of rows, however
+  versions are spread over keys and time.
+* A changelog that is proven small is broadcast, so that the facts stay where they are: it
+  is turned into disjoint validity intervals per key (``changelog.effective_versions``),
+  cut at the borders of time buckets, and facts join them on ``(key, bucket)`` plus the
+  range condition. That is only done if no bucket holds more than a few versions of a key.
+
+Streams, which can't be sorted, always use the second plan.
 """
 
 from __future__ import annotations
@@ -20,11 +23,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.operators.changelog import effective_versions
+from logweave.operators.ordered import running_max
 
 DEFAULT_BROADCAST_LIMIT = 2_000_000
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 #: Buckets per version of an average key.
 PER_VERSION = 4
+#: Versions of a key in a bucket that a fact is compared with at most, unless it is streamed.
+MOST_COMPARED = 32
+#: Times are scanned in blocks of a minute.
+BLOCK_MICROS = 60_000_000
 
 
 def _bytes(df: DataFrame) -> Column:
@@ -80,6 +88,33 @@ def _measured(changelog: DataFrame, limit: int) -> tuple[_Buckets, bool]:
     return _Buckets(stats["first"], width, buckets - 1), small
 
 
+def asof_merge(facts: DataFrame, versions: DataFrame, keys: list[str], at: str, block: int, out: str = "version") -> DataFrame:
+    """``facts`` with ``out``, the largest ``version`` of the same keys whose ``at`` is not
+    after the fact's, or null.
+
+    ``versions`` has the columns ``keys``, ``at`` and ``version`` (of any type that has an
+    order). ``at`` is a whole number; rows are scanned in blocks of ``block`` of it. Facts
+    without a key or an ``at`` have no version."""
+    complete = F.lit(True)
+    for c in (*keys, at):
+        complete &= F.col(c).isNotNull()
+    version = versions.schema["version"].dataType
+    rows = facts.where(complete).select(*keys, at, F.struct("*").alias("__fact"), F.lit(None).cast(version).alias("__version"))
+    known = versions.where(complete).select(*keys, at, F.lit(None).cast(rows.schema["__fact"].dataType).alias("__fact"), F.col("version").alias("__version"))
+    both = rows.union(known).withColumn("__b", F.floor(F.col(at) / block))
+    found = running_max(both, keys, "__b", at, F.col("__version"), out).where(F.col("__fact").isNotNull())
+    return found.select("__fact.*", out).union(facts.where(~complete).withColumn(out, F.lit(None).cast(version)))
+
+
+def _merged_lookup(facts: DataFrame, changelog: DataFrame, key: str, time: str, how: str, prefix: str) -> DataFrame:
+    versions = changelog.select(F.col("key").alias("__k"), F.unix_micros("timestamp").alias("__at"), F.struct("offset", "value").alias("version"))
+    timed = facts.withColumns({"__k": F.col(key), "__at": F.unix_micros(F.col(time))})
+    found = asof_merge(timed, versions, ["__k"], "__at", BLOCK_MICROS, "__latest")
+    if how == "inner":
+        found = found.where(F.col("__latest").isNotNull())
+    return found.select(*facts.columns, F.col("__latest.offset").alias(f"{prefix}offset"), F.col("__latest.value").alias(f"{prefix}value"))
+
+
 def asof_lookup(
     facts: DataFrame,
     changelog: DataFrame,
@@ -97,6 +132,10 @@ def asof_lookup(
     with nulls. ``facts`` may be a stream.
     """
     buckets, small = _measured(changelog, broadcast_limit)
+    if not facts.isStreaming:
+        crowded = changelog.groupBy("key", buckets.of(F.col("timestamp"))).count().where(F.col("count") > MOST_COMPARED)
+        if not small or not crowded.isEmpty():
+            return _merged_lookup(facts, changelog, fact_key, fact_time, how, prefix)
     # Without an end, an interval reaches the last bucket: ``least`` skips nulls.
     until = buckets.of(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND"))
     versions = effective_versions(changelog, small=small).select(

@@ -260,3 +260,24 @@ def test_broadcast_guard_checks_rows_and_bytes(spark):
     assert not fits_broadcast(wide, 0)
     hinted = broadcast_if_small(wide, 100).join(spark.range(10), "id")
     assert "BroadcastExchange" in hinted._jdf.queryExecution().executedPlan().toString()
+
+
+def test_asof_with_all_versions_of_a_product_among_many_others(spark, monkeypatch):
+    """One product has nearly all versions, in a burst; thousands have one each."""
+    from logweave.operators import asof
+
+    second = lambda c: F.timestamp_seconds(F.lit(1_700_000_000) + c)
+    busy = spark.range(4_000).select(F.lit(0).cast("long").alias("key"), "id", (F.col("id") / 100).alias("at"))
+    quiet = spark.range(1, 5_000).select(F.col("id").alias("key"), F.lit(9_999).cast("long"), (F.col("id") * 50).cast("double"))
+    changes = busy.union(quiet).select("key", F.col("id").alias("offset"), F.struct(F.col("id").alias("price")).alias("value"), second(F.col("at")).alias("timestamp"))
+    facts = spark.range(2_000).select("id", F.when(F.col("id") % 50 == 0, None).otherwise(0).cast("long").alias("productId"), second(F.col("id") / 40 - 5).alias("timestamp"))
+    compared = []
+    merged = asof._merged_lookup
+    monkeypatch.setattr(asof, "_merged_lookup", lambda *given: compared.append(1) or merged(*given))
+    for how in ("left", "inner"):
+        found = {r.id: r.v_offset for r in asof_lookup(facts, changes, "productId", how=how).collect()}
+        for i in range(2_000):
+            offset = min(int((i / 40 - 5) * 100 + 1e-6), 3_999) if i % 50 and i >= 200 else None
+            assert found.get(i) == offset, i
+        assert len(found) == (2_000 if how == "left" else 1_764)
+    assert len(compared) == 2
