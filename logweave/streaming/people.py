@@ -1,8 +1,7 @@
 """Continuous consumers of the people topics.
 
 Each consumer reads the people log as a stream, keeps one record per log
-position (a redelivered copy in a later batch is dropped by streaming state),
-skips tombstones, writes readable records to its people table and unreadable
+position (see ``logweave.streaming.deliveries``), skips tombstones, writes readable records to its people table and unreadable
 ones, with their position, to a quarantine table. Both writes replace only the
 batch's own partition, so a batch replayed after a failure is written once;
 progress is in the checkpoint, so a restart resumes where it stopped.
@@ -26,6 +25,7 @@ from logweave.sources.people import (
 from logweave.sources.sinks import read_batches, write_batch
 from logweave.sources.tables import read_table_stream
 from logweave.streaming.common import checkpoint_path, output_path, run_until_caught_up
+from logweave.streaming.deliveries import PEOPLE_LOG, first_deliveries
 
 JSON_TOPICS = ["people.basic.python", "people.basic.java"]
 AVRO_TOPICS = ["people.avro.python", "people.avro.java"]
@@ -56,14 +56,13 @@ def consume(
 ) -> DataFrame:
     """Run a people consumer until it has caught up; returns its people table."""
     stream = read_table_stream(spark, tables_dir, "people_log", max_files)
-    records = stream.filter(F.col("topic").isin(*topics)).dropDuplicates(
-        ["topic", "partition", "offset"]
-    )
+    records = stream.filter(F.col("topic").isin(*topics))
     people_path = output_path(spark, name, tables_dir)
     quarantine_path = output_path(spark, name + "_quarantine", tables_dir)
+    read_path = output_path(spark, name + "_read", tables_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode(batch).persist()
+        decoded = decode(first_deliveries(batch, read_path, batch_id, PEOPLE_LOG)).persist()
         people, quarantine = split_readable(decoded, columns)
         write_batch(people, people_path, batch_id)
         write_batch(quarantine, quarantine_path, batch_id)
@@ -103,11 +102,11 @@ def technologist_sink_job(spark: SparkSession, tables_dir: str, max_files: int |
     because they can't be decoded."""
     name = "technologist_sink"
     stream = read_table_stream(spark, tables_dir, "people_log", max_files)
-    records = stream.where("topic = 'technologists'").dropDuplicates(["partition", "offset"])
-    documents, skipped = (output_path(spark, name + part, tables_dir) for part in ("", "_skipped"))
+    records = stream.where("topic = 'technologists'")
+    documents, skipped, read = (output_path(spark, name + part, tables_dir) for part in ("", "_skipped", "_read"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_technologists(batch).persist()
+        decoded = decode_technologists(first_deliveries(batch, read, batch_id)).persist()
         found = decoded.where("ok").select("partition", "offset", "firstName", "lastName", "title")
         write_batch(found, documents, batch_id, "json")
         write_batch(decoded.agg(F.count_if(~F.col("ok")).alias("skipped")), skipped, batch_id)

@@ -1,34 +1,36 @@
 """Continuous order jobs: validation, the running revenue table, live lookups,
 bounded-horizon de-duplication and watermarked hourly revenue.
 
-Order records are read as a stream from the order log's files. Redelivered
-copies may arrive in different batches, so the unbounded jobs de-duplicate
-positions in streaming state (no watermark: for them no order is ever late;
-use the RocksDB state store provider when that state is large). Hourly revenue uses an
-event-time watermark so that its state stays small; bounded de-duplication looks up what
-it wrote within its horizon and needs no state.
+Order records are read as a stream from the order log's files. Redelivered copies may
+arrive in different batches, so jobs remember the offsets they have read, as ranges (see
+``logweave.streaming.deliveries``); for them no order is ever late. Hourly revenue uses an
+event-time watermark so that its state stays small; bounded de-duplication keeps when it
+last saw each order within its horizon.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from logweave.functions.draw import is_valid_order
 from logweave.functions.times import millis_to_timestamp
+from logweave.operators.changelog import latest_per_key
 from logweave.operators.records import ORDER_COLUMNS
-from logweave.operators.streams import dedupe_deliveries, stream_running_total
 from logweave.plans.order_reports import ORDER_IDENTITY
 from logweave.plans.orders import live_customers, live_products, price_orders, validated_log
 from logweave.schemas import ORDER_CREATED
 from logweave.sources.sinks import read_batches, write_batch
 from logweave.sources.tables import read_table, read_table_stream
 from logweave.streaming.common import checkpoint_path, output_path, run_until_caught_up
+from logweave.streaming.deliveries import first_deliveries
 from logweave.streaming.tables import store_changes, stored_table
+from logweave.streaming.totals import TOTALS, newest_totals
 
 DEDUPE_HORIZON = "24 hours"
 WINDOW_LATENESS = "2 hours"
+ORDER_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ORDER_CREATED.fields)
 LIVE_TOTALS = (
     StructType()
     .add("id", "long")
@@ -49,50 +51,45 @@ def order_validation_stream_job(
     spark: SparkSession, tables_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """Validation service as a stream: every distinct order, flag recomputed,
-    appended to the validated log through the exactly-once file sink."""
-    name = "order_validation_stream"
-    records = dedupe_deliveries(order_stream(spark, tables_dir, max_files), ["partition", "offset"])
-    path = output_path(spark, name, tables_dir)
+    appended to the validated log once."""
+    name = "order_validation_stream_batches"
+    path, read = (output_path(spark, name + part, tables_dir) for part in ("", "_read"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_batch(validated_log(first_deliveries(batch, read, batch_id)), path, batch_id)
+
     run_until_caught_up(
-        validated_log(records).writeStream.format("parquet"),
+        order_stream(spark, tables_dir, max_files).writeStream.foreachBatch(publish),
         checkpoint_path(spark, name, tables_dir),
-        path,
     )
-    return spark.read.parquet(path).select(*ORDER_COLUMNS)
+    return read_batches(spark, path, "key BINARY, " + ORDER_DDL).select(*ORDER_COLUMNS)
 
 
 # ------------------------------------------------- running revenue table
 
 
-def latest_batch_rows(batches: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Last emitted row per key across the batches of an update sink."""
-    latest = F.max_by(F.struct(*columns), F.col("batch_id")).alias("__r")
-    return batches.groupBy(key).agg(latest).select(key, *[f"__r.{c}" for c in columns])
-
-
 def customer_revenue_stream_job(
     spark: SparkSession, tables_dir: str, max_files: int | None = None
 ) -> DataFrame:
-    """Streaming flagship: a running revenue total per customer in streaming
-    state, emitting in each batch only the totals that changed, written idempotently
-    per batch. Returns the revenue table: the last total per customer, named from the
-    customer table as it stands now."""
-    name = "customer_revenue_stream"
+    """Streaming flagship: a running revenue total per customer. Each batch adds what its
+    orders earned and stores only the totals that changed. Returns the revenue table: the
+    last total per customer, named from the customer table as it stands now."""
+    name = "customer_revenue_totals"
     products = read_table(spark, tables_dir, "product_changelog")
-    valid = order_stream(spark, tables_dir, max_files).filter(is_valid_order("id"))
-    records = dedupe_deliveries(valid, ["partition", "offset"])
-    priced = price_orders(records, products).select(F.col("customerId").alias("id"), "revenue")
-    totals = stream_running_total(priced, "id", "revenue", "revenue")
-    path = output_path(spark, name, tables_dir)
+    path, read = (output_path(spark, name + part, tables_dir) for part in ("", "_read"))
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("id", "revenue"), path, batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        priced = price_orders(first_deliveries(batch, read, batch_id, where=is_valid_order("id")), products)
+        earned = priced.groupBy(F.col("customerId").alias("id")).agg(F.count("*").alias("updates"), F.sum("revenue").alias("revenue"))
+        before = stored_table(batch.sparkSession, path, TOTALS, newest_totals, batch_id).alias("b")
+        total = lambda c: (F.col(f"e.{c}") + F.coalesce(F.col(f"b.{c}"), F.lit(0))).alias(c)
+        changed = earned.alias("e").join(before, F.col("e.id") == F.col("b.id"), "left").select("e.id", total("updates"), total("revenue"))
+        store_changes(changed, path, batch_id, newest_totals)
 
     run_until_caught_up(
-        totals.writeStream.outputMode("update").foreachBatch(emit),
-        checkpoint_path(spark, name, tables_dir),
+        order_stream(spark, tables_dir, max_files).writeStream.foreachBatch(add), checkpoint_path(spark, name, tables_dir)
     )
-    latest = latest_batch_rows(read_batches(spark, path, "id BIGINT, revenue BIGINT"), "id", ["revenue"])
+    latest = stored_table(spark, path, TOTALS, newest_totals)
     customers = live_customers(read_table(spark, tables_dir, "customer_changelog"))
     return latest.join(customers, "id", "inner").select("id", "name", "revenue")
 
@@ -107,22 +104,28 @@ def _merged_revenue(parts: DataFrame) -> DataFrame:
 def live_lookup_job(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     """Streaming revenue whose product and customer lookups use the tables as
     they stand when each batch runs (a product change affects later orders
-    only). Each batch re-reads both changelogs, prices its orders at the then
-    current prices and stores what every customer in it added. Returns the total per
-    customer, named as of the last batch with an order of theirs; customers who were
-    deleted by then have no row."""
-    name = "customer_revenue_live_lookup"
-    valid = order_stream(spark, tables_dir, max_files).filter(is_valid_order("id"))
-    records = dedupe_deliveries(valid, ["partition", "offset"])
-    path = output_path(spark, name, tables_dir)
+    only). Orders and both changelogs feed one query: a batch first brings its stored
+    tables up to date with the changes that arrived, then prices its orders with them, so
+    no changelog is read twice. Returns the total per customer, named as of the last batch
+    with an order of theirs; customers who were deleted by then have no row."""
+    name = "customer_revenue_live_tables"
+    path, read, *stored = (output_path(spark, name + part, tables_dir) for part in ("", "_read", "_products", "_customers"))
+    sources = ("order_created", "product_changelog", "customer_changelog")
+    streams = [read_table_stream(spark, tables_dir, source, max_files) for source in sources]
+    columns = lambda n: [(F.struct("*") if i == n else F.lit(None).cast(s.schema)).alias(sources[i]) for i, s in enumerate(streams)]
+    joined = streams[0].select(*columns(0)).union(streams[1].select(*columns(1))).union(streams[2].select(*columns(2)))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        products = live_products(read_table(spark, tables_dir, "product_changelog"))
-        customers = live_customers(read_table(spark, tables_dir, "customer_changelog"))
-        customers = customers.select("id", F.struct("name").alias("customer"))  # a live customer may lack a name
+        kept = batch.persist()
+        rows = lambda source: kept.where(F.col(source).isNotNull()).select(f"{source}.*")
+        for source, table in zip(sources[1:], stored, strict=True):
+            store_changes(latest_per_key(rows(source)), table, batch_id, latest_per_key)
+        now = [stored_table(batch.sparkSession, t, s.schema, latest_per_key, batch_id + 1) for t, s in zip(stored, streams[1:], strict=True)]
+        customers = live_customers(now[1]).select("id", F.struct("name").alias("customer"))  # a live customer may lack a name
         earned = F.col("productQty").cast("long") * F.col("current_price").cast("long")
         sums = (
-            batch.join(products, "productId", "inner")
+            first_deliveries(rows("order_created"), read, batch_id, where=is_valid_order("id"))
+            .join(live_products(now[0]), "productId", "inner")
             .groupBy(F.col("customerId").alias("id"))
             .agg(F.sum(earned).alias("revenue"))
         )
@@ -130,10 +133,9 @@ def live_lookup_job(spark: SparkSession, tables_dir: str, max_files: int | None
             "id", "customer", "revenue", F.lit(batch_id).cast("long").alias("as_of")
         )
         store_changes(added, path, batch_id, _merged_revenue)
+        kept.unpersist()
 
-    run_until_caught_up(
-        records.writeStream.foreachBatch(process), checkpoint_path(spark, name, tables_dir)
-    )
+    run_until_caught_up(joined.writeStream.foreachBatch(process), checkpoint_path(spark, name, tables_dir))
     totals = stored_table(spark, path, LIVE_TOTALS, _merged_revenue)
     return totals.filter(F.col("customer").isNotNull()).select("id", "customer.name", "revenue")
 
@@ -141,39 +143,44 @@ def live_lookup_job(spark: SparkSession, tables_dir: str, max_files: int | None
 # ------------------------------------------------- bounded-state streams
 
 
+def last_appended(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*ORDER_IDENTITY).agg(F.max("last").alias("last"))
+
+
 def order_dedupe_stream_job(
     spark: SparkSession, tables_dir: str, max_files: int | None = None
 ) -> DataFrame:
-    """Remove retried copies of an order (same identity) that are appended within
-    the de-duplication horizon of each other. Each batch is compared with the orders
-    written so far, of which only those appended within the horizon of its own are read.
-    No order is too late: one that is read long after newer ones is passed on as well."""
-    name = "order_dedupe_stream_batches"
-    path = output_path(spark, name, tables_dir)
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ORDER_CREATED.fields)
+    """Remove retried copies of an order: a record is one if the same order (same identity)
+    was appended at most the de-duplication horizon before it, itself a copy or not. The
+    result is the same however the log is split into batches, as long as they follow its
+    order of time. No order is too late: one that is read after newer ones passes, unless
+    the last record of the same order lies within the horizon on either side. Orders that
+    were last seen longer before a batch than the horizon are forgotten."""
+    name = "order_dedupe_horizon"
+    path, state = (output_path(spark, name + part, tables_dir) for part in ("", "_last"))
+    identity = order_stream(spark, tables_dir).select(*ORDER_IDENTITY).schema
+    known = StructType([*identity, StructField("last", TimestampType())])
     horizon = F.expr(f"INTERVAL {DEDUPE_HORIZON}")
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
-        kept = dedupe_deliveries(batch, ORDER_IDENTITY).persist()
-        new = kept
-        if batch_id > 0:
-            span = kept.agg(F.unix_micros(F.min("timestamp")).alias("first"), F.unix_micros(F.max("timestamp")).alias("last")).first()
-            written = read_batches(batch.sparkSession, path, columns).where(F.col("batch_id") < batch_id)
-            if span["first"] is not None:
-                first, last = (F.timestamp_micros(F.lit(span[k])) for k in ("first", "last"))
-                written = written.where(F.col("timestamp").between(first - horizon, last + horizon))
-            same = F.col("w.timestamp").between(F.col("n.timestamp") - horizon, F.col("n.timestamp") + horizon)
-            for c in ORDER_IDENTITY:
-                same &= F.col(f"n.{c}").eqNullSafe(F.col(f"w.{c}"))
-            new = kept.alias("n").join(written.alias("w"), same, "left_anti")
-        write_batch(new, path, batch_id)
-        kept.unpersist()
+        before = stored_table(batch.sparkSession, state, known, last_appended, batch_id)
+        same = F.lit(True)
+        for c in ORDER_IDENTITY:
+            same &= F.col(f"n.{c}").eqNullSafe(F.col(f"b.{c}"))
+        in_turn = Window.partitionBy(*ORDER_IDENTITY).orderBy("timestamp", "partition", "offset")
+        rows = batch.withColumn("__previous", F.lag("timestamp").over(in_turn))
+        rows = rows.alias("n").join(before.alias("b"), same, "left").select("n.*", F.col("b.last").alias("__last"))
+        near = lambda other: F.coalesce(F.col("timestamp").between(F.col(other) - horizon, F.col(other) + horizon), F.lit(False))
+        write_batch(rows.where(~near("__previous") & ~near("__last")).drop("__previous", "__last"), path, batch_id)
+        oldest = batch.agg(F.min("timestamp").alias("t")).select(F.unix_micros(F.col("t") - horizon)).first()[0] or 0
+        recent = lambda rows: last_appended(rows.where(F.unix_micros("last") >= oldest))
+        store_changes(recent(batch.withColumn("last", F.col("timestamp"))), state, batch_id, recent)
 
     run_until_caught_up(
         order_stream(spark, tables_dir, max_files).writeStream.foreachBatch(pass_on),
         checkpoint_path(spark, name, tables_dir),
     )
-    return read_batches(spark, path, columns).drop("batch_id")
+    return read_batches(spark, path, ORDER_DDL).drop("batch_id")
 
 
 def watermarked_tumbling_job(
@@ -229,13 +236,14 @@ def flow_metrics_stream_job(
     name = "order_flow_metrics"
     products = read_table(spark, tables_dir, "product_changelog")
     rows_path = output_path(spark, name + "_rows", tables_dir)
+    read_path = output_path(spark, name + "_read", tables_dir)
     metrics_path = output_path(spark, name, tables_dir)
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, rows_path, batch_id)
 
     def measure(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.persist()
+        kept = first_deliveries(batch, read_path, batch_id).persist()
         flagged = kept.withColumn("__valid", is_valid_order("id"))
         priced = price_orders(flagged.filter("__valid"), products)
         counts = flagged.agg(
@@ -252,9 +260,9 @@ def flow_metrics_stream_job(
     run_until_caught_up(
         delivered.writeStream.foreachBatch(pass_on), checkpoint_path(spark, name + "_rows", tables_dir)
     )
-    records = dedupe_deliveries(order_stream(spark, tables_dir, max_files), ["partition", "offset"])
     run_until_caught_up(
-        records.writeStream.foreachBatch(measure), checkpoint_path(spark, name, tables_dir)
+        order_stream(spark, tables_dir, max_files).writeStream.foreachBatch(measure),
+        checkpoint_path(spark, name, tables_dir),
     )
     rows = read_batches(spark, rows_path, "partition INT").agg(F.count(F.lit(1)).alias("rows"))
     metrics = read_batches(

@@ -27,7 +27,10 @@ Merge = Callable[[DataFrame], DataFrame]
 
 def stored_table(spark: SparkSession, path: str, schema: StructType, merge: Merge, before: int | None = None) -> DataFrame:
     """The table after the last stored batch, or after the last one before batch ``before``.
-    ``merge`` reduces rows of several batches to one per key."""
+    ``merge`` reduces rows of several batches to one per key. Before the first batch, it is
+    empty."""
+    if before == 0:
+        return spark.createDataFrame([], schema)
     stored = spark.read.schema(StructType([*schema, StructField("batch_id", LongType())])).parquet(path)
     if before is None:
         before = (stored.agg(F.max("batch_id")).first()[0] or 0) + 1

@@ -208,6 +208,36 @@ def test_bounded_dedupe_keeps_every_identity_once(spark, odd):
     assert got == rows_of_spark(order_reports.dedupe_orders_job(spark, odd).select(*identity))
 
 
+def test_bounded_dedupe_does_not_depend_on_the_batches(spark):
+    """Copies 20 hours apart each, and one 30 hours after the last (all made up)."""
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    hours = [0, 20, 40, 70, 71, 130]
+    order = {"customerId": 1, "productId": 1, "productQty": 1, "createdMs": 0, "partition": 0, "valid": False}
+    schema = TABLES["order_created"]
+    rows = [(h, {**order, "id": i, "offset": 10 * h + i, "timestamp": start + dt.timedelta(hours=h)}) for h in hours for i in range(2)]
+    found = []
+    for batches in ([hours], [[h] for h in hours], [hours[:3], hours[3:]]):
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        for batch in batches:
+            part = [tuple(r[f.name] for f in schema) for h, r in rows if h in batch]
+            spark.createDataFrame(part, schema).coalesce(1).write.parquet(os.path.join(folder, "order_created.parquet"), mode="append")
+            out = revenue.order_dedupe_stream_job(spark, folder)
+        found.append(sorted(r.offset for r in out.collect()))
+    assert found == [[0, 1, 700, 701, 1300, 1301]] * 3
+
+
+def test_a_stream_reads_no_other_table(spark, sf0001):
+    from logweave.sources.tables import read_table, read_table_stream
+
+    folder, parts = stream_folder(sf0001, "people_log", [])
+    publish(parts)
+    shutil.copy(os.path.join(sf0001, "people_log.parquet"), os.path.join(folder, "people_log_old.parquet"))
+    seen = []
+    query = read_table_stream(spark, folder, "people_log").writeStream.foreachBatch(lambda b, i: seen.append(b.count()))
+    query.option("checkpointLocation", tempfile.mkdtemp(prefix="run-", dir="/tmp")).trigger(availableNow=True).start().awaitTermination()
+    assert sum(seen) == read_table(spark, sf0001, "people_log").count()
+
+
 def test_streaming_sessions_match_batch_sessions(spark, sf0001):
     """On a stream, sessions come from Spark's session_window; with every
     session closed they equal the batch two-level result."""
