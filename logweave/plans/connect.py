@@ -5,6 +5,7 @@ that produce synthetic technologists and orders shaped like the real feeds."""
 from __future__ import annotations
 
 import random
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 from logweave.functions.murmur2 import default_partition
 from logweave.operators.changelog import distinct_records
 from logweave.operators.generate import draw_from, indexed_options, uniform_int
+from logweave.operators.ranges import BLOCK
 from logweave.plans.orders import live_customers, live_products
-from logweave.sources.people import TECHNOLOGIST, avro_value, decode_technologists, parse_json_object
+from logweave.sources.appends import append_records, log_of
+from logweave.sources.people import TECHNOLOGIST, avro_value, decode_technologists, is_one_value, parse_json_object
 from logweave.sources.sinks import publish_table
-from logweave.sources.tables import read_table
+from logweave.sources.tables import read_table, table_path
 
 SEPARATOR = "|"
 TECHNOLOGIST_TOPIC = "technologists"
@@ -44,7 +47,7 @@ def console_people(records: DataFrame) -> DataFrame:
     """Read each value as a person: top-level ``id``, ``name``, ``title`` of a
     JSON object, all null when the value is not a JSON object."""
     parsed = records.withColumn("__p", parse_json_object(F.col("value")))
-    is_object = F.col("__p").isNotNull() & F.col("__p._corrupt").isNull()
+    is_object = F.col("__p").isNotNull() & F.col("__p._corrupt").isNull() & is_one_value(F.col("value"))
     return parsed.select(
         "line_no",
         "key",
@@ -111,19 +114,26 @@ def generate_technologists(decoded: DataFrame, n: int, seed: int) -> DataFrame:
     return rows.select("seq", F.col("lastName").alias("key"), "firstName", "lastName", "title")
 
 
-def technologist_generate_job(spark: SparkSession, tables_dir: str, seed: int | None = None) -> DataFrame:
-    """Generate as many technologists as the feed holds and publish them as the
-    ``technologists_generated`` log keyed by lastName (Avro schema 4 values)."""
+def technologist_generate_job(spark: SparkSession, tables_dir: str, seed: int | None = None, run: str | None = None) -> DataFrame:
+    """Generate as many technologists as the feed holds and append them to the
+    ``technologists`` topic of the people log, keyed by lastName (Avro schema 4 values),
+    from where its offsets end. Each call appends once;
+    a call that repeats the ``run`` of an earlier one returns what that appended."""
     docs = technologist_documents(read_table(spark, tables_dir, "people_log")).filter("ok")
     n = docs.count()
     seed = random.randrange(1 << 30) if seed is None else seed
     generated = generate_technologists(docs, n, seed)
-    log = generated.withColumn("key_bytes", F.encode("key", "UTF-8")).withColumn(
-        "value",
-        avro_value(4, TECHNOLOGIST, [F.col("firstName"), F.col("lastName"), F.col("title")]),
-    ).withColumn("partition", default_partition(F.col("key_bytes"), 3))
-    published = publish_table(log, "technologists_generated", ["seq"])
-    return published.select("seq", "key", "firstName", "lastName", "title")
+    records = generated.select(
+        "*",
+        F.lit(TECHNOLOGIST_TOPIC).alias("topic"),
+        default_partition(F.encode("key", "UTF-8"), 3).alias("partition"),
+        F.current_timestamp().alias("timestamp"),
+        avro_value(4, TECHNOLOGIST, [F.col("firstName"), F.col("lastName"), F.col("title")]).alias("value"),
+    )
+    log, table = log_of(tables_dir, "people_log"), table_path(tables_dir, "people_log")
+    block = F.floor(F.col("seq") / BLOCK)
+    appended = append_records(records, log, run or uuid.uuid4().hex, ["seq"], block, ("topic", "partition"), table)
+    return appended.select("seq", "key", "firstName", "lastName", "title")
 
 
 def generate_orders(

@@ -20,6 +20,7 @@ from logweave.operators.offsets import (
 )
 from logweave.operators.ordered import running_max
 from logweave.operators.records import ORDER_COLUMNS
+from logweave.operators.partitioning import hot_keys
 from logweave.schemas import CUSTOMER_TOPIC, ORDER_TOPIC, PRODUCT_TOPIC
 from logweave.sources.sinks import publish_table
 from logweave.sources.tables import read_table
@@ -231,3 +232,18 @@ def consumer_lag_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lag after every commit of every group, against the log as it stood then."""
     positions = log_positions(_read(spark, tables_dir, "order_created"), _read(spark, tables_dir, "people_log"))
     return lag_history(_read(spark, tables_dir, "consumer_offsets"), positions)
+
+
+def keyed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``topic`` and ``key`` of every record with a key in the people and order logs; orders
+    are keyed by their customer's id in decimal."""
+    people = _read(spark, tables_dir, "people_log").select("topic", "partition", "offset", "key")
+    customer = F.col("customerId").cast("string").cast("binary").alias("key")
+    orders = _read(spark, tables_dir, "order_created").select(F.lit(ORDER_TOPIC).alias("topic"), "partition", "offset", customer)
+    records = distinct_records(people.union(orders), ("topic", "partition", "offset"))
+    return records.where(F.col("key").isNotNull()).select("topic", "key")
+
+
+def hot_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys with at least one percent of a topic's records, which overload their partition."""
+    return hot_keys(keyed_records(spark, tables_dir))

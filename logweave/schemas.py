@@ -32,6 +32,8 @@ ORDER_CREATED = StructType(
     ]
 )
 
+ORDER_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ORDER_CREATED)
+
 PRODUCT_VALUE = StructType(
     [
         StructField("id", LongType()),

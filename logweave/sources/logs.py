@@ -1,4 +1,4 @@
-"""Reading, replaying and appending keyed logs.
+"""Reading and replaying keyed logs.
 
 A log is read as the envelope ``key, value, topic, partition, offset,
 timestamp`` -- the columns Spark's Kafka source produces -- from Parquet
@@ -93,11 +93,3 @@ def log_replay(
             F.col("__end").isNull() | (F.col("offset") < F.col("__end"))
         ).drop("__end")
     return out
-
-
-def log_append(df: DataFrame, table: str, key: str, key_type: str = "binary") -> None:
-    """Append keyed records to catalog table ``table`` (created on first use),
-    with ``key`` encoded as bytes. An append is not idempotent: streaming
-    writers should use ``logweave.sources.sinks.write_batch`` instead."""
-    out = df.withColumn("key", encode_key(F.col(key), key_type))
-    out.write.mode("append").format("parquet").saveAsTable(table)

@@ -20,7 +20,7 @@ from logweave.operators.changelog import latest_per_key
 from logweave.operators.records import ORDER_COLUMNS
 from logweave.plans.order_reports import ORDER_IDENTITY
 from logweave.plans.orders import live_customers, live_products, price_orders, validated_log
-from logweave.schemas import ORDER_CREATED
+from logweave.schemas import ORDER_DDL
 from logweave.sources.sinks import read_batches, write_batch
 from logweave.sources.tables import read_table, read_table_stream
 from logweave.streaming.common import checkpoint_path, output_path, run_until_caught_up
@@ -30,7 +30,6 @@ from logweave.streaming.totals import TOTALS, newest_totals
 
 DEDUPE_HORIZON = "24 hours"
 WINDOW_LATENESS = "2 hours"
-ORDER_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ORDER_CREATED.fields)
 LIVE_TOTALS = (
     StructType()
     .add("id", "long")

@@ -16,9 +16,10 @@ import brute
 from helpers import rows_of_spark
 from logweave.operators.asof import asof_lookup
 from logweave.operators.changelog import table_snapshot
+from logweave.operators import partitioning
 from logweave.operators.maintenance import log_compact
 from logweave.operators.ordered import running_sum, session_starts
-from logweave.plans import changelogs, connect, order_reports, orders
+from logweave.plans import changelogs, connect, logs, order_reports, orders
 from logweave.sources.tables import read_table
 
 
@@ -281,3 +282,26 @@ def test_asof_with_all_versions_of_a_product_among_many_others(spark, monkeypatc
             assert found.get(i) == offset, i
         assert len(found) == (2_000 if how == "left" else 1_764)
     assert len(compared) == 2
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_hot_keys_against_exact_counts(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    exact = defaultdict(Counter)
+    for r in logs.keyed_records(spark, folder).collect():
+        exact[r.topic][bytes(r.key)] += 1
+    found = {(r.topic, bytes(r.key)): (r.records, r.keyed_records) for r in logs.hot_keys_job(spark, folder).collect()}
+    for topic, counts in exact.items():
+        n = counts.total()
+        for key, count in counts.items():
+            assert (topic, key) in found or count < 0.01 * n
+    for (topic, key), (records, n) in found.items():
+        assert n == exact[topic].total() and exact[topic][key] >= 0.009 * n
+        assert abs(records - exact[topic][key]) <= 0.001 * n
+
+
+def test_hot_keys_among_very_many(spark, monkeypatch):
+    """200,000 keys, far more than the sketch keeps; key 7 has 5 % of the records."""
+    keys = spark.range(200_000).select(F.when(F.col("id") % 20 == 0, 7).otherwise(F.col("id")).cast("string").cast("binary").alias("key"))
+    (hot,) = partitioning.hot_keys(keys.withColumn("topic", F.lit("t"))).collect()
+    assert bytes(hot.key) == b"7" and abs(hot.records - 10_001) <= 200
