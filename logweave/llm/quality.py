@@ -92,8 +92,8 @@ def _ratios(m: Column) -> dict[str, Column]:
     }
 
 
-def _base_failed(m: Column) -> Column:
-    return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
+def _base_failed(m: Column, min_words: int = MIN_WORDS) -> Column:
+    return (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
 
 
 def _limits(measured: DataFrame) -> DataFrame:
@@ -150,23 +150,27 @@ def judge(
     return _judged(measured, _limits(measured)).select("d.id.*", "d.m.*", "base_failed", "kept")
 
 
-def _judged(measured: DataFrame, limits: DataFrame) -> DataFrame:
+def _judged(measured: DataFrame, limits: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     group = F.col("d.lang").eqNullSafe(F.col("l.lang")) & F.col("d.source").eqNullSafe(F.col("l.source"))
     m = F.col("d.m")
     within = F.lit(True)
     for name, ratio in _ratios(m).items():
         within &= ratio <= F.col(f"l.{name}")
-    # A group without limits has no row that passes the fixed rules.
+    # A group without limits has no row that passes the fixed rules, unless they take short texts.
     return (
         measured.alias("d")
         .join(limits.alias("l"), group, "left")
-        .withColumn("base_failed", _base_failed(m))
-        .withColumn("kept", ~_base_failed(m) & F.coalesce(within, F.lit(False)))
+        .withColumn("base_failed", _base_failed(m, min_words))
+        .withColumn("kept", ~F.col("base_failed") & F.coalesce(within, F.lit(min_words < MIN_WORDS)))
     )
 
 
-def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
-    """The rows of ``docs`` that ``judge`` keeps, with their columns.
+def keep_good(
+    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source", min_words: int = MIN_WORDS
+) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with their columns. With fewer
+    ``min_words``, short texts stay as well if they are within the limits, which texts of
+    usual length set.
 
     Texts are measured twice, once for the limits and once for the verdict, so that
     they never move between machines."""
@@ -174,7 +178,7 @@ def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", s
     limits = _limits(staged(light(docs), "quality-measures"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     measured = docs.select(row, F.col(lang_col).alias("lang"), F.col(source_col).alias("source"), measure(F.col(text_col)).alias("m"))
-    return _judged(measured, limits).where("kept").select("d.row.*")
+    return _judged(measured, limits, min_words).where("kept").select("d.row.*")
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,6 +67,18 @@ def test_clean_texts_of_a_rare_language_stay(spark):
     assert {r[0] for r in rows} - kept == {3000, 3001}
 
 
+def test_short_texts_stay_on_request(spark):
+    """Made-up junk goes however short it is."""
+    rng = random.Random(13)
+    rows = [(i, prose(rng, 5), "en", "s", 0) for i in range(300)]
+    short = [(1000 + i, " ".join(prose(rng, 5).split()[: 1 + i]), "en", "s", 0) for i in range(40)]
+    short += [(2000, "a few words", "only", "short", 0)]
+    junk = [(3000, "%%% ### a b %%%", "en", "s", 0), (3001, "same same same same same same", "en", "s", 0), (3002, " ", "en", "s", 0), (3003, None, "en", "s", 0)]
+    kept = lambda n: {r.doc_id for r in keep_good(frame(spark, rows + short + junk), min_words=n).collect()}
+    assert kept(1) == {r[0] for r in rows + short}
+    assert kept(50) == {r[0] for r in rows}
+
+
 def test_tables_with_nothing_to_keep(spark):
     assert judge(frame(spark, []), ["doc_id"]).collect() == []
     assert keep_good(frame(spark, [])).collect() == []
