@@ -35,7 +35,7 @@ RUN, PAGES = 8, 3
 #: Elements whose content is not text.
 HIDDEN = "script style noscript template iframe object svg canvas title select datalist audio video".split()
 #: Elements that hold parts of a page other than its text.
-CHROME = set("nav header footer aside form menu dialog button".split())
+CHROME = set("nav header footer aside menu dialog button".split())
 MAIN = {"article", "main"}
 #: Words in a class, id or role that mark such parts as well, unless they hold an article:
 #: "has-sidebar" may stand on the element around everything.
@@ -50,9 +50,11 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 #: Elements that end when the next one of their kind begins.
 SELF_ENDING = set("p li dt dd tr td th option".split())
 
+#: What follows a tag's name. A quote that isn't closed is an ordinary sign.
+_REST = r"(?![^\s/>])(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+"
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(HIDDEN) + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(" + "|".join(HIDDEN) + r")" + _REST + r">.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([A-Za-z][^\s/>]*+)(" + _REST + r")>|<[!?/][^>]*>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -62,8 +64,9 @@ ARTICLE, OPEN, OTHER = 0, 1, 2
 
 
 class _Part:
-    """Where a text stands. A part that only its class marks as something else lies in the
-    part ``around`` it, and is of the same kind once it turns out to hold an article."""
+    """Where a text stands. A form, or a part that only its class marks as something else,
+    lies in the part ``around`` it, and is of the same kind once it turns out to hold an
+    article."""
 
     def __init__(self, own: int, tag: str = "", around: _Part | None = None) -> None:
         self.own, self.tag, self.around, self.holds_article = own, tag, around, False
@@ -107,6 +110,9 @@ def page_blocks(page: str) -> list[tuple[int, str]]:
             out.append((inside[-1][1], joined))
         text.clear()
 
+    # A tag that the page ends in is none; browsers drop it too.
+    last = page.rfind(">") + 1
+    page = page[:last] + re.split("<[A-Za-z/]", page[last:], maxsplit=1)[0]
     at = 0
     for m in _MARKUP.finditer(page):
         text.append(page[at : m.start()])
@@ -134,6 +140,8 @@ def page_blocks(page: str) -> list[tuple[int, str]]:
             pass
         elif tag in CHROME:
             part = _Part(OTHER, tag)
+        elif tag == "form":  # some sites put one around the whole page
+            part = _Part(OTHER, tag, part)
         elif tag != "main" and _is_marked(tag, m[4]):
             if tag in INLINE:
                 end_block()

@@ -21,7 +21,9 @@ touches a span that a pattern found.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,28 +31,32 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.llm.line_dedup import WHITE_SPACE
 from logweave.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 #: Documents with personal data whose pattern matches train the field, at most.
 TRAINING_DOCUMENTS = 2000
+#: Longer documents don't train the field (code points).
+TRAINING_CHARS = 20_000
 #: How sure the field must be of a span it adds.
 CERTAINTY = 0.9
 ROUNDS = 10
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+#: What may stand before an address sign, and the domain after it.
+_LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+# A number that fails at its first digit fails at the others too.
+_IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
+_PLAIN_SIGN = re.compile("@")
 #: The address sign, also as a word in brackets.
 _SIGN = re.compile(r"@|\x20?[\[(][Aa][Tt][\])]\x20?")
-#: An address with a domain, whatever its sign.
-_ADDRESS = re.compile(rf"[A-Za-z0-9._%+-]+(?:{_SIGN.pattern})[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-#: A stretch: digits with the signs that numbers are grouped by; in a text with an address
-#: sign also an address, or a word with the sign.
+#: Digits with the signs that numbers are grouped by.
 _NUMBER = re.compile(r"\+?\(?[0-9][0-9().\x20-]*[0-9]")
-_STRETCH = re.compile(rf"{_ADDRESS.pattern}|{_NUMBER.pattern}|[^\x20\x09-\x0D]*(?:{_SIGN.pattern})[^\x20\x09-\x0D]*")
+_SPACES = re.compile(r"[\x20\x09-\x0D]")
 #: A date, with the hour that may follow, or two years.
 _DATE = re.compile(
     r"(?:1[0-9]|20)[0-9]{2}[-.\x20](?:(?:1[0-9]|20)[0-9]{2}|[01]?[0-9][-.\x20][0-3]?[0-9](?:\x20[0-9]{1,2})?)"
@@ -73,11 +79,27 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def _addresses(text: str, signs: re.Pattern) -> Iterator[tuple[int, int, int]]:
+    """Start, sign and end of every address with a domain, from left to right. Each is found
+    from its sign outward, so that time grows with the length of the text alone."""
+    end = sign_before = 0
+    for sign in signs.finditer(text):
+        since = max(end, sign_before)
+        sign_before = sign.end()
+        if sign.start() < since:
+            continue
+        start = since + len(text[since : sign.start()].rstrip(_LOCAL))
+        domain = _DOMAIN.match(text, sign.end()) if start < sign.start() else None
+        if domain:
+            end = domain.end()
+            yield start, sign.start(), end
+
+
 def pattern_spans(text: str) -> list[Span]:
     """What the patterns find, by kind and place. Kinds may overlap."""
     out = []
     if "@" in text:
-        out += [Span(0, *m.span()) for m in _EMAIL.finditer(text)]
+        out += [Span(0, start, end) for start, _, end in _addresses(text, _PLAIN_SIGN)]
     if _DIGITS.search(text):
         out += [Span(1, *m.span()) for m in _IP.finditer(text) if all(len(x.lstrip("0")) <= 3 and int(x.lstrip("0") or 0) <= 255 for x in m[0].split("."))]
         for m in _CARD.finditer(text):
@@ -105,14 +127,20 @@ def _describe(text: str, start: int, end: int, form: int) -> tuple[list[str], li
     if form != FULL and not _IP.fullmatch(text, start, end):
         groups = [m.start() for m in _DIGITS.finditer(text, start, end)]
         if form == BARE:
-            start = max((g for g in groups if sum(map(str.isdigit, text[g:end])) >= 7), default=start)
+            n_digits = 0
+            for group in reversed(list(_DIGITS.finditer(text, start, end))):
+                n_digits += len(group[0])
+                if n_digits >= 7:
+                    start = group.start()
+                    break
         elif text[start] == "+" and len(groups) > 1:
             start = groups[1]
     found = text[start:end]
     before = [f"after {w.lower()}" for w in _WORD.findall(text[max(0, start - 24) : start])[-1:]]
     sign = _SIGN.search(found)
     if sign:
-        shape = "address" if _ADDRESS.fullmatch(found) else "part of an address"
+        whole = next(_addresses(found, _SIGN), None)
+        shape = "address" if whole and whole[::2] == (0, len(found)) else "part of an address"
         name = found[: sign.start()].lower().strip("(<\"'")
         return [shape, *before], [f"name {name}"] if len(name) > 2 else []
     groups = _DIGITS.findall(found)
@@ -124,6 +152,22 @@ def _describe(text: str, start: int, end: int, form: int) -> tuple[list[str], li
     return features, [f"ends {digits[-7:]}"] if len(digits) >= 7 else []
 
 
+def _signed(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses with a domain, and other words with an address sign."""
+    whole = {sign: (start, end) for start, sign, end in _addresses(text, _SIGN)}
+    done = 0
+    for sign in _SIGN.finditer(text):
+        if sign.start() < done:
+            continue
+        start, end = whole.get(sign.start(), (-1, -1))
+        if start < 0:
+            start = max(done, *(text.rfind(c, done, sign.start()) + 1 for c in WHITE_SPACE))
+            after = _SPACES.search(text, sign.end())
+            end = after.start() if after else len(text)
+        done = end
+        yield start, end
+
+
 def stretches(text: str, spans: list[Span], form: int = FULL) -> list[Stretch]:
     """The nodes of a text: spans that patterns found, and open stretches between them.
     A date, and a number as long as a card's that fails its check, are known to be none
@@ -134,10 +178,13 @@ def stretches(text: str, spans: list[Span], form: int = FULL) -> list[Stretch]:
         if start >= end:
             nodes.append((start, stop, label))
             end = stop
-    known = np.array([n[:2] for n in nodes]).reshape(-1, 2)
-    for m in (_STRETCH if _SIGN.search(text) else _NUMBER).finditer(text):
-        if not ((known[:, 0] < m.end()) & (known[:, 1] > m.start())).any():
-            nodes.append((*m.span(), -1))
+    for found in (_signed(text), (m.span() for m in _NUMBER.finditer(text))):
+        starts, ends = [n[0] for n in nodes], [n[1] for n in nodes]
+        for start, stop in found:
+            before = bisect_left(starts, stop) - 1
+            if before < 0 or ends[before] <= start:
+                nodes.append((start, stop, -1))
+        nodes.sort()
     found = [Stretch(start, stop, label, *_describe(text, start, stop, form)) for start, stop, label in sorted(nodes)]
     full = {key for n in found if n.label > 0 for key in n.keys}
     other = lambda x: _DATE.fullmatch(x) or 16 <= sum(map(str.isdigit, x)) <= 19
@@ -279,18 +326,23 @@ def find_spans(field: Field, texts: list[str]) -> list[tuple[list[Span], list[Sp
 
 
 def _training_texts(docs: DataFrame, text_col: str) -> list[str]:
-    """Texts with an address or a long number, the first ones in a random order that is the
-    same on every run."""
+    """Different texts with an address or a long number, the first ones in a random order
+    that is the same on every run. The place of the last one is found first, so that only
+    the texts up to it leave their tasks, however many there are."""
     text = F.col(text_col)
-    likely = docs.where(text.rlike(r"[A-Za-z0-9]@[A-Za-z0-9]|\+[0-9]|[0-9]{4}")).select(text.alias("text"), F.xxhash64(text).alias("order"))
-    return [r.text for r in likely.orderBy("order").limit(TRAINING_DOCUMENTS).collect()]
+    likely = docs.where(text.rlike(r"[A-Za-z0-9]@[A-Za-z0-9]|\+[0-9]|[0-9]{4}") & (F.length(text) <= TRAINING_CHARS))
+    likely = likely.select(text.alias("text"), F.xxhash64(text).alias("order"))
+    last = likely.select("order").distinct().orderBy("order").limit(TRAINING_DOCUMENTS).agg(F.max("order")).first()[0]
+    first = likely.where(F.col("order") <= last).dropDuplicates(["order"]).collect() if last is not None else []
+    return [r.text for r in sorted(first, key=lambda r: r.order)]
 
 
 def personal_data(docs: DataFrame, text_col: str = "text", field: Field | None = None) -> Column:
     """A column of ``docs`` with two arrays of (``kind``, ``start``, ``end``): ``base``, what
     the patterns find, and ``added``, what the field adds. Places count code points from 0
-    and ``end`` is exclusive. Null and empty texts have none. Without a ``field``, one is
-    trained on at most ``TRAINING_DOCUMENTS`` texts of ``docs``."""
+    and ``end`` is exclusive. Null and empty texts have none, equal texts have the same, and
+    texts of any length are searched whole. Without a ``field``, one is trained on at most
+    ``TRAINING_DOCUMENTS`` texts of ``docs`` with up to ``TRAINING_CHARS`` characters."""
     field = field or train(_training_texts(docs, text_col))
     span = "array<struct<kind:string,start:int,end:int>>"
 

@@ -25,6 +25,10 @@ from logweave.sources.tables import read_table
 
 SHARD_ROWS, QUERY_ROWS, LEAF_ROWS = 8192, 1024, 128
 K = 20
+#: The score of a row that isn't there.
+NONE = np.int64(-(2**63))
+#: Components of vectors lie at most so far from 0; doubles hold all whole numbers up to it.
+FURTHEST = 2**53
 
 
 class BallTree:
@@ -53,16 +57,17 @@ class BallTree:
 
     def search(self, queries: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Scores and ids of the best ``k`` rows for each query but the one with its own id,
-        ties to the smaller id. Scores below ``floor`` may be missing (as minus infinity)."""
+        ties to the smaller id. Scores below ``floor`` may be missing (as ``NONE``)."""
         ids = ids[self.order]
-        best = np.full((len(queries), k), -np.inf)
+        best = np.full((len(queries), k), NONE)
         who = np.full((len(queries), k), np.iinfo(np.int64).max)
         floor = floor.copy()
         length = np.sqrt((queries**2).sum(axis=1))
 
         def bound(node: int) -> np.ndarray:
-            high = queries @ self.nodes[node][0] + self.nodes[node][1] * length
-            return high + 1e-9 * (np.abs(high) + 1)  # rounding must not hide a row
+            centre, radius = self.nodes[node][:2]
+            high = queries @ centre + radius * length
+            return high + 1e-9 * (length * (np.sqrt(centre @ centre) + radius) + 1)  # rounding must not hide a row
 
         todo = [(-np.inf, 0, bound(0))]
         while todo:
@@ -74,19 +79,30 @@ class BallTree:
             if second >= 0:
                 for child in (node + 1, second):
                     high = bound(child)
-                    heapq.heappush(todo, (-float((high - floor)[open_].max()) if np.isfinite(floor[open_]).all() else -float(high[open_].max()), child, high))
+                    heapq.heappush(todo, (-float((high - np.maximum(floor, -FURTHEST))[open_].max()), child, high))
                 continue
-            scores = queries[open_] @ self.rows[start:end].T
-            scores[own[open_][:, None] == ids[start:end]] = -np.inf
+            scores = _products(queries[open_], self.rows[start:end])
+            scores[own[open_][:, None] == ids[start:end]] = NONE
             scores = np.hstack([best[open_], scores])
             names = np.hstack([who[open_], np.broadcast_to(ids[start:end], (len(open_), end - start))])
-            top = np.lexsort((names, -scores))[:, :k]
+            top = np.lexsort((names, ~scores))[:, :k]
             best[open_] = np.take_along_axis(scores, top, 1)
             who[open_] = np.take_along_axis(names, top, 1)
             floor[open_] = np.maximum(floor[open_], best[open_, -1])
         return best, who
 
 
+def _products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Exact inner products of whole numbers; those beyond 64 bits count as the furthest
+    that fit."""
+    products = queries @ rows.T
+    longest = np.sqrt((queries**2).sum(axis=1).max() * (rows**2).sum(axis=1).max())
+    if longest < 2**53:  # every partial sum is a whole number that a double holds
+        return products.astype(np.int64)
+    whole = lambda m: np.array([[int(x) for x in row] for row in m], object)
+    return np.clip(whole(queries) @ whole(rows).T, int(NONE) + 1, 2**63 - 1).astype(np.int64)
+
+
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return np.array(vectors.to_pylist(), np.float64)
 
@@ -96,10 +112,10 @@ def _searched(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         if not len(queries) or not len(rows):
             return pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.int64())})
         own = queries["query_id"].to_numpy()
-        floor = queries["floor"].to_numpy().astype(np.float64)
+        floor = queries["floor"].to_numpy()
         scores, ids = BallTree(_matrix(rows["vector"])).search(_matrix(queries["vector"]), rows["id"].to_numpy(), own, k, floor)
-        found = np.isfinite(scores) & (scores >= floor[:, None])
-        return pa.table({"query_id": np.repeat(own, found.sum(axis=1)), "id": ids[found], "score": scores[found].astype(np.int64)})
+        found = (scores > NONE) & (scores >= floor[:, None])
+        return pa.table({"query_id": np.repeat(own, found.sum(axis=1)), "id": ids[found], "score": scores[found]})
 
     return search
 
@@ -108,13 +124,14 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = K, id_col:
     """The ``k`` rows with the highest inner product for every row that ``is_query``
     selects, without the row itself: ``query_id``, ``rank`` (from 1), ``id``, ``score``.
 
-    ``vector_col`` holds arrays of whole numbers whose products stay below 2^53, so scores
-    are exact. Ties go to the smaller id; with fewer than ``k`` other rows, all are returned.
+    ``vector_col`` holds arrays of whole numbers, so scores are exact; components beyond 2^53
+    and scores beyond 64 bits count as the furthest that fit. Ties go to the smaller id; with fewer than ``k`` other rows, all are returned.
     Rows whose id or vector is null, empty or has a null in it take no part, nor do
     vectors of another length than most. Ids are unique."""
     vector = F.col(vector_col)
+    near = lambda x: F.greatest(F.least(x, F.lit(FURTHEST)), F.lit(-FURTHEST))
     rows = vectors.where(F.col(id_col).isNotNull() & (F.size(vector) > 0) & ~F.exists(vector, lambda x: x.isNull()))
-    rows = staged(rows.select(F.col(id_col).cast("long").alias("id"), vector.cast("array<int>").alias("vector"), is_query.alias("asks")), "search-vectors")
+    rows = staged(rows.select(F.col(id_col).cast("long").alias("id"), F.transform(vector, near).cast("array<bigint>").alias("vector"), is_query.alias("asks")), "search-vectors")
     width = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
     rows = rows.where(F.size("vector") == (width.width if width else 0))
     shards = max(1, -(-rows.count() // SHARD_ROWS))
@@ -129,7 +146,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = K, id_col:
 
     # Every block searches its home shard, then the others from the k-th score on.
     at_home = F.col("shard") == F.pmod("block", F.lit(shards))
-    none = F.lit(-(2**62)).cast("long")
+    none = F.lit(int(NONE) + 1).cast("long")
     first = staged(meet(queries.withColumns({"shard": F.col("home"), "floor": none}), stored.where(at_home)), "search-home")
     floors = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).otherwise(none).alias("floor"))
     asked = queries.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", none))

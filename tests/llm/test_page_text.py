@@ -35,6 +35,10 @@ line.<p>Third <i>one</i>.</p><aside>no</aside><div id="user-comments"><p>no</p><
         ("<article>open <script>no", "open"),
         ("<html><head><meta charset=utf-8><title>no</title><style>no</style><body><article>kept</article>", "kept"),
         ("<head><title>no</title><p>kept", "kept"),
+        ("<article><svg-icon name=x></svg-icon>a<video-player src='b'>b</video-player> c</article>", "a b c"),
+        ("<form><nav>no</nav><article>a<input name=q><form>no</form>b</article>no</form><p>no", "a b"),
+        ("<article><p title=5\">a</p><a href='u>v'>b</a> <b title=it's>c</b></article>", "a b c"),
+        ("<article>a</article" + "<a b=\"" * 50_000, "a"),
     ],
 )
 def test_markup(spark, page, text):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,6 +31,27 @@ def test_patterns(text, kinds):
     assert [("email", "ip", "card", "phone")[s.kind] for s in pattern_spans(text)] == kinds
 
 
+def test_addresses_equal_those_of_the_plain_pattern():
+    """Against the pattern itself, on made-up strings dense with signs and dots."""
+    pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    address = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    rng = random.Random(3)
+    for _ in range(20_000):
+        text = "".join(rng.choices("ab@@.._- 1", k=rng.randint(1, 25)))
+        assert [s[1:] for s in pattern_spans(text) if s.kind == 0] == [m.span() for m in pattern.finditer(text)], text
+        text = "".join(rng.choices("12.. ", k=rng.randint(1, 25)))
+        assert [s[1:] for s in pattern_spans(text) if s.kind == 1] == [m.span() for m in address.finditer(text) if max(map(int, m[0].split("."))) < 256]
+
+
+def test_time_grows_with_the_length_alone():
+    """Long words without a space, as embedded data has, beside an address sign."""
+    field = train([t for t, _, _ in letters(random.Random(6))[:30]])
+    started = time.monotonic()
+    for long in ("a" * 10**6, "1" * 10**6, "a." * 500_000, "@" * 10**5, "a@b " * 10**5, "1 " * 10**5, "+1(" * 10**5, "1-" * 10**5):
+        find_spans(field, [f"{long} and jane@mail.example.com"])
+    assert time.monotonic() - started < 60
+
+
 def letters(rng: random.Random) -> list[tuple[str, int, int]]:
     """Texts with a number or address in full, and for two thirds a later mention without
     its code, at a known place."""

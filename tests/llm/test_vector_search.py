@@ -32,6 +32,16 @@ def test_against_full_sort(spark, monkeypatch, shard_rows, query_rows, leaf_rows
     assert {tuple(r) for r in out} == by_hand(rows, [i for i in rows if i % 10 == 0], 7)
 
 
+def test_large_numbers(spark, tmp_path):
+    rng = random.Random(5)
+    rows = {i: [rng.choice([-1, 1]) * rng.randrange(2**29, 2**30) if i % 3 else rng.randint(-9, 9) for _ in range(5)] for i in range(90)}
+    vectors = spark.createDataFrame(list(rows.items()), "vec_id long, vector array<long>")
+    assert {tuple(r) for r in search.top_inner_products(vectors, F.col("vec_id") % 20 == 0).collect()} == by_hand(rows, range(0, 90, 20), 20)
+    spark.createDataFrame([(0, [1e9, 1.0]), (1, [3e38, -1.0]), (2, [0.5, 0.5])], "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = {(r.vec_id, r.score) for r in search.vector_search_report(spark, str(tmp_path)).collect()}
+    assert found == {(1, 2**63 - 1), (2, 64 * 10**9 * 32 + 64 * 32)}
+
+
 def test_few_rows(spark):
     rows = {0: [1, 2], 1: [3, 4], 20: [5, 6]}
     vectors = spark.createDataFrame(list(rows.items()), "vec_id long, vector array<long>")
