@@ -22,8 +22,9 @@ NEAR_PERCENT = 80
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that break the fixed or the adaptive quality rules."""
-    return keep_good(docs)
+    """Drop documents that break the fixed or the adaptive quality rules. Short ones stay if
+    they break no other, as clean text is of use at any length."""
+    return keep_good(docs, min_words=1)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
