@@ -113,17 +113,18 @@ def _packed_sets(texts: pa.Array) -> pa.Array:
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Common shingles of every two sets. Shingles that only one set has don't count, the
     others are the columns of a 0-1 matrix that is multiplied with itself, part by part."""
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
     values = np.concatenate(sets)
     order = np.argsort(values, kind="stable")
     values, owner = values[order], owner[order]
     new = np.ones(len(values), bool)
     new[1:] = values[1:] != values[:-1]
-    column = np.cumsum(new) - 1
+    column = np.cumsum(new, dtype=np.int32) - 1
     shared = np.bincount(column)[column] > 1
-    owner, column = owner[shared], np.cumsum(new[shared]) - 1
+    owner, column = owner[shared], np.cumsum(new[shared], dtype=np.int32) - 1
+    del values, order, new, shared
     common = np.zeros((len(sets), len(sets)), np.float32)
-    width = 4096
+    width = 2048
     edges = np.searchsorted(column, np.arange(0, (column[-1] if len(column) else -1) + width + 1, width))
     for k, (i, j) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
         part = np.zeros((len(sets), min(width, column[-1] + 1 - k * width)), np.float32)
@@ -138,12 +139,15 @@ def _linked(percent: int):
         ids = rows["node"].to_numpy()
         sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"].to_pylist()]
         size = np.array([len(s) for s in sets])
-        common = _overlaps(sets).astype(np.int64)
-        linked = 100 * common >= percent * (size[:, None] + size - common)
+        common = _overlaps(sets)
+        linked = np.zeros(common.shape, bool)
+        for i in range(len(ids)):  # row by row, as the whole matrix in 64 bits is large
+            both = common[i].astype(np.int64)
+            linked[i] = 100 * both >= percent * (size[i] + size - both)
         np.fill_diagonal(linked, True)
         label = np.arange(len(ids))
         while True:
-            least = np.where(linked, label, len(ids)).min(axis=1)
+            least = np.array([label[row].min() for row in linked])
             least = least[least]
             if (least == label).all():
                 break
