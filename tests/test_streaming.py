@@ -218,10 +218,10 @@ def test_bounded_dedupe_does_not_depend_on_the_batches(spark):
     found = []
     for batches in ([hours], [[h] for h in hours], [hours[:3], hours[3:]]):
         folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        for batch in batches:
+        for batch in batches:  # files are read in the order in which they were written
             part = [tuple(r[f.name] for f in schema) for h, r in rows if h in batch]
             spark.createDataFrame(part, schema).coalesce(1).write.parquet(os.path.join(folder, "order_created.parquet"), mode="append")
-            out = revenue.order_dedupe_stream_job(spark, folder)
+        out = revenue.order_dedupe_stream_job(spark, folder, max_files=1)
         found.append(sorted(r.offset for r in out.collect()))
     assert found == [[0, 1, 700, 701, 1300, 1301]] * 3
 
