@@ -33,10 +33,10 @@ def read_table_stream(
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming read of one table: ``<name>.parquet`` and any ``<name>-part*.parquet``
+    """Streaming read of one table: ``<name>.parquet`` and any ``<name>-*.parquet``
     beside it, each a file or a folder of part files. A file added later is new input. A
     table that isn't there raises the same error as a batch read."""
-    path = os.path.join(tables_dir, f"{name}{{.parquet,-part*.parquet}}")
+    path = os.path.join(tables_dir, f"{name}{{.parquet,-*.parquet}}")
     spark.read.schema(TABLES[name]).parquet(path)
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger is not None:
