@@ -1,4 +1,4 @@
-"""Column-level building blocks. Every function here returns a ``Column`` made of
+"""Column-level building blocks. Every function here returns a ``Column``, but for the partitioner hash made of
 built-in Spark expressions, so it runs inside the JVM and whole-stage codegen."""
 
 from logweave.functions.draw import validity_draw, is_valid_order

@@ -1,4 +1,4 @@
-"""Schema-tagged Avro record values, encoded and decoded with built-in expressions.
+"""Schema-tagged Avro record values, encoded and decoded.
 
 A schema-tagged value is byte 0, the writer schema id as 4 bytes big-endian,
 then the Avro binary body of one record. People records are flat: every field
@@ -8,18 +8,29 @@ by the bytes, and a union is the zig-zag branch index followed by the branch's
 value (nothing for ``null``).
 
 Spark's ``to_avro``/``from_avro`` need the external spark-avro package and do
-not speak the 5-byte header, so values are built and parsed here on the hex
-text of the bytes. Everything stays inside the JVM; no Python runs per row.
+not speak the 5-byte header. Values are built here from the hex text of their bytes,
+inside the JVM. They are read in Arrow batches: where a field begins depends on the
+one before it, and numpy takes that step for all values of a batch at once.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The Python workers then need only numpy and pyarrow, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAX_VARINT_BYTES = 5
+#: Byte 0 and the schema id.
+HEADER_BYTES = 5
 
 
 @dataclass(frozen=True)
@@ -78,33 +89,54 @@ def header_schema_id(value: Column) -> Column:
     return F.when(ok, sid)
 
 
-def _byte_at(hexed: Column, pos: Column) -> Column:
-    return F.conv(F.substr(hexed, pos * 2 + 1, F.lit(2)), 16, 10).cast("long")
-
-
-def _byte_names(prefix: str) -> list[str]:
-    return [f"{prefix}b{i}" for i in range(MAX_VARINT_BYTES)]
-
-
-def _varint_bytes(hexed: str, pos: Column, prefix: str) -> dict[str, Column]:
-    """The up to 5 bytes of a variable-length integer at byte ``pos``."""
-    return {name: _byte_at(F.col(hexed), pos + i) for i, name in enumerate(_byte_names(prefix))}
-
-
-def _varint_value(prefix: str) -> dict[str, Column]:
-    """``<prefix>l`` and ``<prefix>v`` (byte length and value) from the byte
-    columns of ``_varint_bytes``; both null when the integer runs past the data
-    or over 5 bytes."""
-    names = _byte_names(prefix)
-    length = None
-    for i, name in enumerate(names):
-        cond = F.col(name) < F.lit(0x80)
-        length = F.when(cond, F.lit(i + 1)) if length is None else length.when(cond, F.lit(i + 1))
-    value = F.lit(0).cast("long")
-    for i, name in enumerate(names):
-        part = F.shiftleft(F.col(name).bitwiseAND(F.lit(0x7F)), 7 * i)
-        value = value + F.when(length > i, part).otherwise(F.lit(0).cast("long"))
-    return {f"{prefix}l": length, f"{prefix}v": F.when(length.isNotNull(), value)}
+def _varints(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The variable-length integers that begin at ``at`` (still zig-zag mapped), where
+    each ends, and whether it ends within 5 bytes."""
+    number, end, open_ = np.zeros_like(at), at.copy(), np.ones(len(at), bool)
+    for i in range(MAX_VARINT_BYTES):
+        byte = data[np.minimum(at + i, len(data) - 1)].astype(np.int64)
+        number += np.where(open_, (byte & 0x7F) << (7 * i), 0)
+        end += open_
+        open_ &= byte >= 0x80
+    return number, end, ~open_
+
+
+def _slices(data: np.ndarray, start: np.ndarray, length: np.ndarray, present: np.ndarray) -> pa.Array:
+    """``length`` bytes from each ``start``; null where not ``present``."""
+    length = np.where(present, length, 0)
+    ends = np.concatenate([[0], np.cumsum(length)])
+    taken = data[np.repeat(start - ends[:-1], length) + np.arange(ends[-1])]
+    parts = [pa.array(present).buffers()[1], pa.py_buffer(ends), pa.py_buffer(taken)]
+    return pa.Array.from_buffers(pa.large_binary(), len(start), parts).cast(pa.binary())
+
+
+def _record_reader(fields: list[AvroField]) -> Callable[[pa.Array], pa.Array]:
+    def read(values: pa.Array) -> pa.Array:
+        """Whether each value is exactly one record, and the bytes of its fields."""
+        values = values.cast(pa.large_binary())
+        _, offsets, data = values.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1] if len(values) else np.zeros(1, np.int64)
+        # A byte that never ends an integer stands behind the data.
+        data = np.append(np.frombuffer(data or b"", np.uint8), np.uint8(0x80))
+        at, end = bounds[:-1] + HEADER_BYTES, bounds[1:]
+        ok = values.is_valid().to_numpy(zero_copy_only=False) & (at <= end)
+        found = []
+        for field in fields:
+            present = np.ones(len(at), bool)
+            if field.nullable:
+                branch, at, whole = _varints(data, at)
+                ok &= whole & ((branch == 0) | (branch == 2))
+                present = branch == 2
+            size, start, whole = _varints(data, at)
+            after = start + size // 2
+            ok &= ~present | (whole & (size % 2 == 0) & (after <= end))
+            at = np.where(present, after, at)
+            found.append((start, size // 2, present))
+        ok &= at == end
+        columns = [_slices(data, start, size, present & ok) for start, size, present in found]
+        return pa.StructArray.from_arrays([pa.array(ok), *columns], ["ok", *[f.name for f in fields]])
+
+    return read
 
 
 def decode_records(
@@ -116,86 +148,22 @@ def decode_records(
 
     ``schemas`` maps a column prefix to ``(fields, guard)``; each adds
     ``<prefix><field>`` columns and ``<prefix>ok`` (true only when the body is
-    exactly one record of that schema using every byte), decoding only rows
-    where its guard holds. All schemas advance field by field in lock-step,
-    each step one projection for all of them, and positions move through plain
-    columns so the optimizer never re-expands one step inside the next."""
-    cols = {p: (f"{p}_hex", f"{p}_n", f"{p}_pos", f"{p}ok") for p in schemas}
-    out = df
-    first: dict[str, Column] = {}
-    for p, (_, guard) in schemas.items():
-        hx, n, _, _ = cols[p]
-        first[hx] = F.when(guard if guard is not None else F.lit(True), F.hex(F.col(value)))
-        first[n] = F.octet_length(F.col(value)).cast("long")
-    out = out.withColumns(first)
-    out = out.withColumns(
-        {
-            name: expr
-            for p in schemas
-            for name, expr in (
-                (cols[p][2], F.when(F.col(cols[p][0]).isNotNull(), F.lit(5).cast("long"))),
-                (cols[p][3], F.col(cols[p][0]).isNotNull()),
-            )
-        }
-    )
-    temporary: list[str] = []
-    for i in range(max(len(fields) for fields, _ in schemas.values())):
-        active = {p: fields[i] for p, (fields, _) in schemas.items() if i < len(fields)}
-        nullable = {p: f for p, f in active.items() if f.nullable}
-        begins: dict[str, tuple[Column, Column]] = {}
-        if nullable:
-            steps_bytes, steps_value, steps_branch = {}, {}, {}
-            for p, f in nullable.items():
-                hx, _, pos, _ = cols[p]
-                br = f"{p}{f.name}__br_"
-                steps_bytes.update(_varint_bytes(hx, F.col(pos), br))
-                steps_value.update(_varint_value(br))
-            out = out.withColumns(steps_bytes).withColumns(steps_value)
-            for p, f in nullable.items():
-                _, _, pos, ok = cols[p]
-                br, start, null_next = f"{p}{f.name}__br_", f"{p}{f.name}__s", f"{p}{f.name}__nn"
-                bv, bl = F.col(f"{br}v"), F.col(f"{br}l")
-                steps_branch[ok] = F.col(ok) & F.coalesce((bv == 0) | (bv == 2), F.lit(False))
-                steps_branch[start] = F.when(bv == 2, F.col(pos) + bl)
-                steps_branch[null_next] = F.when(bv == 0, F.col(pos) + bl)
-                temporary += _byte_names(br) + [f"{br}v", f"{br}l", start, null_next]
-                begins[p] = (F.col(start), F.col(null_next))
-            out = out.withColumns(steps_branch)
-        for p, f in active.items():
-            if p not in begins:
-                begins[p] = (F.col(cols[p][2]), F.lit(None).cast("long"))
-        steps_bytes, steps_value = {}, {}
-        for p, f in active.items():
-            ln = f"{p}{f.name}__len_"
-            steps_bytes.update(_varint_bytes(cols[p][0], begins[p][0], ln))
-            steps_value.update(_varint_value(ln))
-            temporary += _byte_names(ln) + [f"{ln}v", f"{ln}l"]
-        out = out.withColumns(steps_bytes).withColumns(steps_value)
-        finish: dict[str, Column] = {}
-        for p, f in active.items():
-            hx, n, pos, ok = cols[p]
-            ln = f"{p}{f.name}__len_"
-            begin, after_null = begins[p]
-            lv, ll = F.col(f"{ln}v"), F.col(f"{ln}l")
-            nbytes = F.shiftright(lv, 1)
-            data_start = begin + ll
-            fits = (lv.bitwiseAND(F.lit(1)) == 0) & (data_start + nbytes <= F.col(n))
-            still_ok = F.col(ok) & (begin.isNull() | F.coalesce(fits, F.lit(False)))
-            text = F.unhex(F.substr(F.col(hx), data_start * 2 + 1, nbytes * 2)).cast("string")
-            # A string field that is not UTF-8 makes the record unreadable.
-            still_ok = still_ok & F.coalesce(F.is_valid_utf8(text), F.lit(True))
-            finish[ok] = still_ok
-            finish[f"{p}{f.name}"] = F.when(still_ok & begin.isNotNull(), text)
-            finish[pos] = F.when(still_ok, F.coalesce(data_start + nbytes, after_null))
-        out = out.withColumns(finish)
-    out = out.withColumns(
-        {
-            cols[p][3]: F.coalesce(F.col(cols[p][3]) & (F.col(cols[p][2]) == F.col(cols[p][1])), F.lit(False))
-            for p in schemas
-        }
-    )
-    helpers = [c for p in schemas for c in cols[p][:3]]
-    return out.drop(*helpers, *temporary)
+    exactly one record of that schema using every byte, its strings valid UTF-8),
+    decoding only rows where its guard holds. Fields are null where it is not ok."""
+    records, columns = {}, {}
+    for prefix, (fields, guard) in schemas.items():
+        form = ",".join(["ok boolean", *[f"`{f.name}` binary" for f in fields]])
+        # Else Spark decodes again wherever a later step uses a field.
+        read = F.arrow_udf(_record_reader(fields), f"struct<{form}>").asNondeterministic()
+        record = f"{prefix}_record"
+        records[record] = read(F.col(value) if guard is None else F.when(guard, F.col(value)))
+        texts = {f.name: F.col(record)[f.name].cast("string") for f in fields}
+        ok = F.col(record)["ok"]
+        for text in texts.values():
+            ok = ok & F.coalesce(F.is_valid_utf8(text), F.lit(True))
+        columns[f"{prefix}ok"] = ok
+        columns |= {prefix + name: F.when(ok, text) for name, text in texts.items()}
+    return df.withColumns(records).withColumns(columns).drop(*records)
 
 
 def decode_record(

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.functions.avro import decode_records, header_schema_id
+from logweave.functions.avro import AvroField, decode_records, header_schema_id
 from logweave.functions.json_leaves import json_leaves
 from logweave.functions.keys import title_case
 from logweave.functions.murmur2 import default_partition
@@ -62,6 +62,44 @@ def people_directory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_table(people.where("readable").select(*POSITION, "id", "name", "title"), "people_directory")
 
 
+def schema_compatibility(records: DataFrame, schemas: dict[int, list[AvroField]]) -> DataFrame:
+    """For each topic, the writer schemas found there and every reader schema: how many
+    ``records`` were written, how many are ``readable``, and for how many of these a field
+    is ``defaulted`` because the writer doesn't have it.
+
+    Fields match by exact name. A reader can do without a field only if it may be null, so
+    what counts is which fields a record holds: records are counted by that first."""
+    tagged = records.where("value IS NOT NULL").withColumn("writer_id", header_schema_id(F.col("value")).cast("int"))
+    decoded = decode_records(tagged, "value", {f"s{i}_": (form, F.col("writer_id") == i) for i, form in schemas.items()})
+    names = lambda form: F.array(*[F.lit(f.name) for f in form]).cast("array<string>")
+    of_writer = lambda column: F.coalesce(*[F.when(F.col("writer_id") == i, column(i, form)) for i, form in schemas.items()])
+    held = lambda i, form: F.array_compact(F.array(*[F.when(F.col(f"s{i}_{f.name}").isNotNull(), F.lit(f.name)) for f in form]))
+    kinds = (
+        decoded.where(of_writer(lambda i, form: F.col(f"s{i}_ok")))
+        .groupBy("topic", "writer_id", of_writer(held).alias("held"))
+        .agg(F.count("*").alias("n"))
+        .withColumn("written", of_writer(lambda i, form: names(form)))
+    )
+    readers = [
+        F.struct(F.lit(i).alias("reader_id"), names(form).alias("fields"), names([f for f in form if not f.nullable]).alias("needed"))
+        for i, form in schemas.items()
+    ]
+    readable = F.size(F.array_except("needed", "held")) == 0
+    defaulted = readable & (F.size(F.array_except("fields", "written")) > 0)
+    count = lambda which: F.sum(F.when(which, F.col("n")).otherwise(F.lit(0).cast("long")))
+    return (
+        kinds.select("topic", "writer_id", "held", "written", "n", F.inline(F.array(*readers)))
+        .groupBy("topic", "writer_id", "reader_id")
+        .agg(F.sum("n").alias("records"), count(readable).alias("readable"), count(defaulted).alias("defaulted"))
+    )
+
+
+def people_schema_compatibility_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What consumers with each person schema could read of the stored Avro records."""
+    records = _records(spark, tables_dir).where(~F.col("topic").startswith(JSON_TOPICS))
+    return schema_compatibility(records, {**PERSON_SCHEMAS, TECHNOLOGIST_SCHEMA_ID: TECHNOLOGIST})
+
+
 def schemaless(records: DataFrame) -> DataFrame:
     """The leaves of every live JSON record; null for values that aren't JSON."""
     return records.where("value IS NOT NULL").select(*POSITION, "value", json_leaves("value").alias("leaves"))

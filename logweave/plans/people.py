@@ -3,6 +3,8 @@ over the people topics (keys, partitions, writer formats)."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,22 +72,22 @@ def rejected(drafts: DataFrame) -> DataFrame:
     return drafts.filter(F.col("title").isNull()).withColumn("reason", F.lit("null title"))
 
 
-def _encoded(drafts: DataFrame, topic: str, key: Column, value: Column) -> DataFrame:
+def _encoded(drafts: DataFrame, topic: str, key: Column, value: Column, keep: Sequence[str]) -> DataFrame:
     return drafts.select(
-        "draft_id", "requested_at", F.lit(topic).alias("topic"), key.alias("key"), value.alias("value")
+        "draft_id", "requested_at", F.lit(topic).alias("topic"), key.alias("key"), value.alias("value"), *keep
     )
 
 
-def python_json_values(drafts: DataFrame) -> DataFrame:
+def python_json_values(drafts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Python JSON service: title-cased title, alphanumeric slug key, JSON
     ``{id, name, title}``."""
     ok = accepted(drafts).withColumn("__t", title_case("title"))
     value = json_value({"id": F.col("person_id"), "name": F.col("full_name"), "title": F.col("__t")})
     key = F.encode(slug_alnum(F.col("__t")), "UTF-8")
-    return _encoded(ok, "people.basic.python", key, value)
+    return _encoded(ok, "people.basic.python", key, value, keep)
 
 
-def java_json_values(drafts: DataFrame) -> DataFrame:
+def java_json_values(drafts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Java JSON service: whitespace slug of the raw title as key, JSON
     ``{id, surname, title}`` with the title unchanged."""
     ok = accepted(drafts)
@@ -93,25 +95,25 @@ def java_json_values(drafts: DataFrame) -> DataFrame:
         {"id": F.col("person_id"), "surname": F.col("full_name"), "title": F.col("title")}
     )
     key = F.encode(slug_whitespace("title"), "UTF-8")
-    return _encoded(ok, "people.basic.java", key, value)
+    return _encoded(ok, "people.basic.java", key, value, keep)
 
 
-def python_avro_values(drafts: DataFrame) -> DataFrame:
+def python_avro_values(drafts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Python Avro service: schema-2 records keyed by the alphanumeric slug of
     the title-cased title."""
     ok = accepted(drafts).withColumn("__t", title_case("title"))
     value = avro_value(2, PERSON_V2, [F.col("first_name"), F.col("last_name"), F.col("__t")])
     key = F.encode(slug_alnum(F.col("__t")), "UTF-8")
-    return _encoded(ok, "people.avro.python", key, value)
+    return _encoded(ok, "people.avro.python", key, value, keep)
 
 
-def java_avro_values(drafts: DataFrame) -> DataFrame:
+def java_avro_values(drafts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Java Avro producer: schema-3 (camel-case) records keyed by the joined
     first and last name."""
     ok = accepted(drafts)
     value = avro_value(3, PERSON_CAMEL, [F.col("first_name"), F.col("last_name"), F.col("title")])
     key = F.encode(full_name_key("first_name", "last_name"), "UTF-8")
-    return _encoded(ok, "people.avro.java", key, value)
+    return _encoded(ok, "people.avro.java", key, value, keep)
 
 
 def python_json_records(drafts: DataFrame) -> DataFrame:
@@ -273,24 +275,17 @@ def publish_round_trip(drafts: DataFrame) -> DataFrame:
     camel-case Avro fields do not match the readers' field names) and
     ``titles_changed`` (the consumed title differs from the draft's title, as
     title-casing does). Aggregates only, so no decoded row is filtered."""
-    original = drafts.select(
-        "draft_id",
-        F.col("full_name").alias("d_full"),
-        F.col("first_name").alias("d_first"),
-        F.col("last_name").alias("d_last"),
-        F.col("title").alias("d_title"),
-    )
+    own = {"d_full": "full_name", "d_first": "first_name", "d_last": "last_name", "d_title": "title"}
+    drafts = drafts.withColumns({kept: F.col(field) for kept, field in own.items()})
     formats = [
-        (python_json_values(drafts).unionByName(java_json_values(drafts)), decode_json_people, "json"),
-        (python_avro_values(drafts).unionByName(java_avro_values(drafts)), decode_avro_people, "avro"),
+        ([python_json_values, java_json_values], decode_json_people, "json"),
+        ([python_avro_values, java_avro_values], decode_avro_people, "avro"),
     ]
     outcomes = []
-    keep = ["draft_id", "d_full", "d_first", "d_last", "d_title"]
-    for encoded, decode, fmt in formats:
-        # Each draft stands at its own position; the partitioner plays no part
-        # here. Joining the draft's own fields first also keeps the encoding
-        # and decoding expressions in separate stages.
-        positioned = encoded.join(original, "draft_id").select(
+    keep = list(own)
+    for (python, java), decode, fmt in formats:
+        # Each draft stands at its own position; the partitioner plays no part here.
+        positioned = python(drafts, keep).unionByName(java(drafts, keep)).select(
             "topic",
             F.lit(0).alias("partition"),
             F.col("draft_id").alias("offset"),

@@ -138,8 +138,8 @@ def split_readable(decoded: DataFrame, columns: list[str]) -> tuple[DataFrame, D
     """``(readable rows with columns, quarantined rows with their raw bytes)``.
 
     Persist ``decoded`` first: the split filters sit above the cached rows, so
-    the decoder runs once and its position chain is never inlined into the
-    filter condition by predicate pushdown."""
+    the decoder runs once for both, and never as part of the
+    filter condition."""
     people = decoded.filter(F.col("readable")).select(*columns)
     quarantine = decoded.filter(~F.col("readable")).select(*QUARANTINE_COLUMNS)
     return people, quarantine

@@ -111,3 +111,23 @@ def test_streams_add_nothing_when_they_start_again(spark, folder, records):
         assert len(archive) == len(records)
         assert {position(r): (r.key, r.value) for r in archive} == {position(r): (r["key"], r["value"]) for r in records}
         assert all(r.day == r.timestamp.date() for r in archive)
+
+
+def test_schema_compatibility(spark, folder, records):
+    schemas, expected = {1: V1, 2: V2, 3: V3, 4: TECH}, defaultdict(lambda: [0, 0, 0])
+    for r in records:
+        if r["value"] is None or r["topic"].startswith("people.basic.") or brute.schema_id(r["value"]) not in schemas:
+            continue
+        writer = brute.schema_id(r["value"])
+        held = brute.decode_avro(r["value"], schemas[writer])
+        if held is None:
+            continue
+        for reader, fields in schemas.items():
+            counts = expected[r["topic"], writer, reader]
+            counts[0] += 1
+            if all(nullable or held.get(name) is not None for name, nullable in fields):
+                counts[1] += 1
+                counts[2] += any(name not in held for name, _ in fields)
+    found = {tuple(r)[:3]: list(r)[3:] for r in feeds.people_schema_compatibility_job(spark, folder).collect()}
+    assert found == expected
+    assert all(records == readable and not defaulted for (_, w, r), (records, readable, defaulted) in found.items() if w == r)
