@@ -1,5 +1,6 @@
-"""Column-level building blocks. Every function here returns a ``Column``, but for the partitioner hash made of
-built-in Spark expressions, so it runs inside the JVM and whole-stage codegen."""
+"""Column-level building blocks. Every function here returns a ``Column`` made of
+built-in Spark expressions, which run inside the JVM and whole-stage codegen; only the
+partitioner's hash runs in Arrow batches."""
 
 from logweave.functions.draw import validity_draw, is_valid_order
 from logweave.functions.keys import (

@@ -14,7 +14,7 @@ from logweave.functions.murmur2 import default_partition
 from logweave.operators.changelog import distinct_records
 from logweave.operators.generate import draw_from, draw_uuid, indexed_options
 from logweave.operators.ordered import sequence_numbers
-from logweave.sources.people import PERSON_SCHEMAS, STRICT_JSON, TECHNOLOGIST, TECHNOLOGIST_SCHEMA_ID, is_json_object
+from logweave.sources.people import PERSON_SCHEMAS, TECHNOLOGIST, TECHNOLOGIST_SCHEMA_ID, is_json_object, parse_json_object
 from logweave.sources.sinks import publish_table
 from logweave.sources.tables import read_table
 
@@ -35,7 +35,7 @@ def directory(records: DataFrame) -> DataFrame:
     JSON records hold the name as ``name`` or ``surname``. Avro records hold it whole or
     in two parts, which are joined by a space, and have no id."""
     live = records.where("value IS NOT NULL")
-    fields = F.from_json(F.col("value").cast("string"), "id STRING, name STRING, surname STRING, title STRING", STRICT_JSON)
+    fields = parse_json_object(F.col("value").cast("string"), ("id", "name", "surname", "title"))
     from_json = live.where(F.col("topic").startswith(JSON_TOPICS)).withColumn("p", fields).select(
         *POSITION, "value", "p.id", F.coalesce("p.name", "p.surname").alias("name"), "p.title", is_json_object(F.col("value")).alias("readable")
     )

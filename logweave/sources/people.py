@@ -9,6 +9,8 @@ they are skipped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,11 @@ TECHNOLOGIST = [AvroField("firstName"), AvroField("lastName"), AvroField("title"
 PERSON_SCHEMAS = {1: PERSON_V1, 2: PERSON_V2, 3: PERSON_CAMEL}
 TECHNOLOGIST_SCHEMA_ID = 4
 
-JSON_PERSON_DDL = "id STRING, name STRING, title STRING, `_corrupt` STRING"
+JSON_PERSON_FIELDS = ("id", "name", "title")
+#: A number in JSON text that may have several spellings.
+FRACTION = r":\s*-?[0-9]+[.eE]"
+#: All up to the next number (strings are passed whole), and the number.
+NEXT_NUMBER = r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def json_value(fields: dict[str, Column]) -> Column:
@@ -61,13 +67,25 @@ def is_one_value(text: Column) -> Column:
     return F.coalesce((F.size(element) == 1) & field["_corrupt"].isNull(), F.lit(False))
 
 
-def parse_json_object(text: Column) -> Column:
-    """Struct ``id, name, title, _corrupt`` parsed from JSON text. Fields match
+def parse_json_object(text: Column, fields: Sequence[str] = JSON_PERSON_FIELDS) -> Column:
+    """Struct of ``fields`` and ``_corrupt`` parsed from JSON text. Fields match
     by exact name, unknown fields are ignored, a non-string value keeps its JSON
-    text, and ``_corrupt`` holds the input when it is not a JSON object."""
-    return F.from_json(
-        text, JSON_PERSON_DDL, {**STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt"}
-    )
+    text, and ``_corrupt`` holds the input when it is not a JSON object.
+
+    The parser respells numbers (1.50 becomes 1.5), so texts with fractions are parsed
+    a second time with all numbers made strings."""
+    form = ", ".join(f"`{name}` STRING" for name in [*fields, "_corrupt"])
+    parse = lambda json: F.from_json(json, form, {**STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt"})
+    quoted = F.when(text.rlike(FRACTION), parse(F.regexp_replace(text, NEXT_NUMBER, '$1"$2"')))
+
+    def chosen(both: Column) -> Column:
+        plain, exact = both["plain"], both["exact"]
+        is_number = lambda name: plain[name].isNotNull() & exact[name].rlike("^-?[0-9][0-9.eE+-]*$")
+        values = [F.when(is_number(name), exact[name]).otherwise(plain[name]).alias(name) for name in fields]
+        return F.when(plain.isNotNull(), F.struct(*values, plain["_corrupt"].alias("_corrupt")))
+
+    # An array of one, so that each text is parsed once for all fields.
+    return F.transform(F.array(F.struct(parse(text).alias("plain"), quoted.alias("exact"))), chosen)[0]
 
 
 def is_json_object(value: Column) -> Column:
@@ -137,9 +155,7 @@ def decode_json_people(records: DataFrame, keep: list[str] | None = None) -> Dat
 def split_readable(decoded: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     """``(readable rows with columns, quarantined rows with their raw bytes)``.
 
-    Persist ``decoded`` first: the split filters sit above the cached rows, so
-    the decoder runs once for both, and never as part of the
-    filter condition."""
+    Persist ``decoded`` first, so that the decoder runs once for both."""
     people = decoded.filter(F.col("readable")).select(*columns)
     quarantine = decoded.filter(~F.col("readable")).select(*QUARANTINE_COLUMNS)
     return people, quarantine

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.avro import AvroField, decode_record, schema_tagged_value
 from logweave.plans import orders
+from logweave.plans.connect import console_people
 from logweave.plans.logs import replay_orders
 from logweave.schemas import TABLES
 from logweave.sources.people import is_json_object, key_text
@@ -100,3 +101,24 @@ def test_replay_of_five_thousand_partitions(spark):
         F.lit(START).alias("committed_at"),
     )
     assert replay_orders(log, commits, "revenue").count() == 2500 * 2 + 2500
+
+
+def test_json_values_keep_their_spelling(spark):
+    # Values made up for the test, each with the id that it should give.
+    cases = [
+        ('{"id": 1.50, "name": "a 2.50", "title": "t"}', "1.50"),
+        ('{"name": "quote \\" 3.0", "id": -1E+3, "title": 2.0}', "-1E+3"),
+        ('{"id": "1.50 ", "n": 7.10}', "1.50 "),
+        ('{"id": 12345678901234567890.10}', "12345678901234567890.10"),
+        ('{"id": {"a": 1}, "n": 2.0}', '{"a":1}'),
+        ('{"id": true, "n": 2.0}', "true"),
+        ('{"id": null, "n": 2.0}', None),
+        ('{"id": 01.5}', None),
+        ('{"n": 2.0, "id": 5, "long": "' + "x\\\\1" * 50_000 + '"}', "5"),
+        ("1.50", None),
+        ("", None),
+    ]
+    rows = spark.createDataFrame([(i, "k", text) for i, (text, _) in enumerate(cases)], "line_no int, key string, value string")
+    found = {r.line_no: r for r in console_people(rows).collect()}
+    assert [found[i].id for i in range(len(cases))] == [expected for _, expected in cases]
+    assert (found[0].name, found[1].name, found[1].title) == ("a 2.50", 'quote " 3.0', "2.0")
