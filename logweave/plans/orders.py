@@ -30,6 +30,7 @@ from logweave.operators.asof import DEFAULT_BROADCAST_LIMIT, asof_lookup, fits_b
 from logweave.operators.changelog import distinct_records, latest_per_key, table_snapshot
 from logweave.operators.ordered import running_sum, session_starts
 from logweave.operators.records import ORDER_COLUMNS, long_key
+from logweave.operators.spread import spread
 from logweave.sources.sinks import publish_table
 from logweave.sources.tables import read_table
 
@@ -297,19 +298,19 @@ def revenue_windows(
 ) -> DataFrame:
     """Revenue per customer in epoch-aligned event-time windows ``[start, end)``;
     tumbling when ``slide`` is None, hopping otherwise (an order falls in every
-    window that contains it). Aggregation is partial + final, so skew is harmless."""
-    priced = _event_time_priced(orders, product_changelog, rule)
-    win = F.window("event_time", size) if slide is None else F.window("event_time", size, slide)
+    window that contains it). The number of tasks follows the number of orders and of
+    windows they fall in. A customer's windows are shared out, so a hot one is harmless."""
+    n_orders = orders.count()
+    window = lambda time: F.window(time, size) if slide is None else F.window(time, size, slide)
+    windows_each = orders.sparkSession.range(1).select(window(F.timestamp_seconds("id"))).count()
+    priced = _event_time_priced(spread(orders, n_orders, "partition", "offset"), product_changelog, rule)
+    placed = priced.select("customerId", window("event_time").alias("w"), "revenue").select(
+        "customerId", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "revenue"
+    )
     return (
-        priced.groupBy("customerId", win.alias("w"))
+        spread(placed, n_orders * windows_each, "customerId", "window_start")
+        .groupBy("customerId", "window_start", "window_end")
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").cast("long").alias("revenue"))
-        .select(
-            "customerId",
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "orders",
-            "revenue",
-        )
     )
 
 
