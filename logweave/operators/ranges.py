@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.operators.asof import asof_merge
+from logweave.operators.spread import spread
 
 #: Numbers are scanned in blocks of this size before the blocks are put together.
 BLOCK = 65_536
@@ -24,11 +25,17 @@ def _joined(rows: DataFrame, keys: list[str], apart: int, sums: list[str]) -> Da
     return grouped.agg(F.max("last").alias("last"), *[F.sum(c).cast("long").alias(c) for c in sums]).withColumnRenamed("__begun", "first")
 
 
-def merge_ranges(rows: DataFrame, keys: list[str], apart: int = 1, sums: tuple[str, ...] = (), block: int = BLOCK) -> DataFrame:
+def merge_ranges(
+    rows: DataFrame, keys: list[str], apart: int = 1, sums: tuple[str, ...] = (), block: int = BLOCK, n_rows: int | None = None
+) -> DataFrame:
     """Per key, ranges that overlap or lie at most ``apart`` from each other become one
     (1: next to each other). Columns: ``keys``, ``first``, ``last`` and the totals of
-    ``sums``. Ranges are joined within blocks first, so a key with very many is shared out."""
-    within = _joined(rows.withColumn("__block", F.floor(F.col("first") / block)), [*keys, "__block"], apart, list(sums))
+    ``sums``. Ranges are joined within blocks first, so a key with very many is shared out.
+    With ``n_rows``, about how many ``rows`` there are, the number of tasks follows them."""
+    blocks = rows.withColumn("__block", F.floor(F.col("first") / block))
+    if n_rows is not None:
+        blocks = spread(blocks, n_rows, *keys, "__block")
+    within = _joined(blocks, [*keys, "__block"], apart, list(sums))
     return _joined(within, keys, apart, list(sums)).select(*keys, "first", "last", *sums)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from logweave.operators.ranges import merge_ranges, outside_ranges
+from logweave.operators.spread import spread
 from logweave.sources.sinks import write_batch
 
 ORDER_LOG = ("partition",)
@@ -32,13 +33,16 @@ def first_deliveries(
 ) -> DataFrame:
     """The records of a micro-batch at positions that no earlier batch had, one for each
     position, and of those only the ones that meet ``where``. Positions are told apart by
-    ``log`` and ``offset``; those of the whole batch are remembered under ``path``."""
+    ``log`` and ``offset``; those of the whole batch are remembered under ``path``. The number
+    of tasks follows the size of the batch, as a first one may hold the whole log."""
     keys = list(log)
+    n_rows = batch.count()
     read = batch.select(*keys, F.col("offset").alias("first"), F.col("offset").alias("last"))
-    records = (batch if where is None else batch.where(where)).dropDuplicates([*keys, "offset"])
+    wanted = batch if where is None else batch.where(where)
+    records = spread(wanted, n_rows, *keys, "offset").dropDuplicates([*keys, "offset"])
     if batch_id > 0:
         earlier = read_ranges(batch.sparkSession, path, StructType([batch.schema[k] for k in keys]), batch_id - 1)
         read = read.union(earlier)
         records = outside_ranges(records, earlier, keys, "offset")
-    write_batch(merge_ranges(read, keys), path, batch_id)
+    write_batch(merge_ranges(read, keys, n_rows=n_rows), path, batch_id)
     return records
