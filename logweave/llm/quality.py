@@ -74,9 +74,10 @@ def measure(text: Column) -> Column:
             found["n_words"][block.rows] = np.diff(block.first)
             found["word_chars"][block.rows] = words.per_text(block, block.chars)
             found["n_repeat_words"][block.rows] = _repeated_words(block)
-        plain = texts.to_pylist()
-        found["n_symbols"][:] = [sum(map(t.count, SYMBOLS)) if t else 0 for t in plain]
-        found["n_dup_lines"][:] = [_repeated_lines(t) for t in plain]
+        for i, text in enumerate(texts):
+            if plain := text.as_py():
+                found["n_symbols"][i] = sum(map(plain.count, SYMBOLS))
+                found["n_dup_lines"][i] = _repeated_lines(plain)
         return pa.StructArray.from_arrays([pa.array(x) for x in found.values()], names=list(found))
 
     return counts(text)

@@ -13,8 +13,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-#: Texts are handled in blocks of about this many bytes; a longer text is a block.
-BLOCK_BYTES = 1 << 21
+#: Texts are handled in blocks of about this many bytes; a longer text is a block. The arrays
+#: of a block take some 40 times its size, and a worker keeps what its largest block took.
+BLOCK_BYTES = 1 << 18
 
 #: Bytes that separate words: white space, or all of ASCII but letters and digits.
 SPACE = np.zeros(256, bool)
